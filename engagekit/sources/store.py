@@ -1,18 +1,18 @@
 """Stored tables with all-or-nothing updates.
 
-Parquet folders have no transactions, so a table that jobs replace (a merge
-target, a published report) is kept as immutable numbered versions plus a
-small append-only commit log::
+Parquet folders have no transactions, so tables that jobs replace (a merge
+target, a set of published results) are kept as immutable numbered
+versions plus a small append-only commit log::
 
-    <root>/data/version=<n>/   rows of version n
-    <root>/_log/               one row per committed version
+    <root>/data/version=<n>/<table>/   rows of each table in version n
+    <root>/_log/                       one row per committed version
 
 A version becomes visible only once its log row is appended, which happens
-after its data write succeeded; readers always open the highest logged
-version. A job that fails part-way leaves at most an unlogged folder that no
-reader opens (and that the next attempt overwrites), so the previous version
-stays current. Each version records the id of the batch that produced it,
-which lets stream sinks skip a micro-batch they already committed.
+after all of its tables were written; readers always open the highest
+logged version. A job that fails part-way leaves at most an unlogged folder
+that no reader opens (and that the next attempt overwrites), so the previous
+version stays current. Each version records the id of the batch that
+produced it, so a stream sink can skip a micro-batch it already committed.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None):
+def read_parquet_or_none(spark: SparkSession, path: str,
+                         schema: T.StructType | None = None) -> DataFrame | None:
+    """Open a stored Parquet table, or None when nothing was stored there."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
@@ -41,16 +43,17 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
-class VersionedTable:
-    """A table under ``root`` updated by whole-version commits."""
+class VersionedStore:
+    """A set of named tables under ``root`` replaced together by version commits."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str,
+                 schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
+        self.schemas = schemas or {}
 
     def _log(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
+        return read_parquet_or_none(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
 
     def head(self) -> tuple[int, str | None]:
         """(latest committed version, its batch id); (0, None) before the first commit."""
@@ -64,27 +67,45 @@ class VersionedTable:
         log = self._log()
         if log is None:
             return set()
-        return {r["batch_id"] for r in log.select("batch_id").distinct().collect() if r["batch_id"]}
+        return {r["batch_id"] for r in log.where(F.col("batch_id").isNotNull())
+                .select("batch_id").distinct().collect()}
 
-    def current(self) -> DataFrame:
-        """The latest committed version (an empty frame before the first commit)."""
+    def table(self, name: str) -> DataFrame:
+        """Table ``name`` of the latest committed version (empty before the first commit)."""
         version, _ = self.head()
+        schema = self.schemas.get(name)
         if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/version={version}")
-
-    def commit(self, df: DataFrame, batch_id: str | None = None) -> int:
-        """Write ``df`` as the next version and log it; returns the new version number."""
+            if schema is None:
+                raise LookupError(f"nothing committed under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.root}/data/version={version}/{name}")
+
+    def commit(self, tables: dict[str, DataFrame], batch_id: str | None = None) -> int:
+        """Write every table as the next version, then log it; returns the version number."""
         version, _ = self.head()
         target = version + 1
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/data/version={target}")
+        for name, df in tables.items():
+            if name in self.schemas:
+                df = df.select(*self.schemas[name].fieldNames())
+            df.write.mode("overwrite").parquet(f"{self.root}/data/version={target}/{name}")
         row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_log")
         return target
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """Open a stored Parquet table, or None when nothing was stored there."""
-    return _read_or_none(spark, path)
+class VersionedTable(VersionedStore):
+    """A single stored table updated by whole-version commits."""
+
+    NAME = "rows"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        super().__init__(spark, root, {self.NAME: schema})
+        self.schema = schema
+
+    def current(self) -> DataFrame:
+        return self.table(self.NAME)
+
+    def commit_rows(self, df: DataFrame, batch_id: str | None = None) -> int:
+        return self.commit({self.NAME: df}, batch_id)
