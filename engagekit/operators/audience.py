@@ -96,7 +96,7 @@ def bot_users(net: Network) -> DataFrame:
     return bot_flags(net).where("is_bot").select("user_id", "username")
 
 
-def _engagement_and_activity(net: Network) -> DataFrame:
+def engagement_and_activity(net: Network) -> DataFrame:
     return net.shared("engagement_and_activity", lambda: engagement_received(net).select(
         "user_id", "username", "posts", "total_engagement").join(
         activity_given(net).select("user_id", "total_activity"), "user_id", "inner"))
@@ -109,7 +109,7 @@ def loyal_users(net: Network, top_fraction: float = 0.15) -> DataFrame:
     decimals; ties share ranks, so more than that share may be kept.
     """
     humans = bot_flags(net).where(~F.col("is_bot")).select("user_id")
-    candidates = (_engagement_and_activity(net).join(humans, "user_id", "left_semi")
+    candidates = (engagement_and_activity(net).join(humans, "user_id", "left_semi")
                   .withColumn("__score", F.col("total_engagement") + F.col("total_activity")))
     head = candidates.agg(F.count("*")).scalar()
     fraction = F.lit(Decimal(str(top_fraction)))
@@ -131,7 +131,7 @@ def influencer_candidates(net: Network, k: int = 5) -> DataFrame:
 def user_segments(net: Network, activity: tuple[int, int] = DEFAULT_ACTIVITY_BANDS,
                   engagement: tuple[int, int] = DEFAULT_ENGAGEMENT_BANDS) -> DataFrame:
     """Every account (bots included) labelled by its activity and engagement bands."""
-    return _engagement_and_activity(net).select(
+    return engagement_and_activity(net).select(
         "user_id", "username", "total_engagement", "total_activity",
         segment_label(F.col("total_activity"), F.col("total_engagement"), activity, engagement)
         .alias("user_category"))
@@ -147,7 +147,7 @@ def brand_ambassadors(net: Network, k: int = 4) -> DataFrame:
 
 def user_scorecard(net: Network) -> DataFrame:
     """One wide row per account: posting, engagement, activity, follow and bot measures."""
-    measures = (_engagement_and_activity(net)
+    measures = (engagement_and_activity(net)
                 .join(follow_counts(net).select("user_id", "follower_count", "following_count"),
                       "user_id", "inner")
                 .join(bot_flags(net).select("user_id", "is_bot"), "user_id", "inner"))

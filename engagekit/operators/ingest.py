@@ -54,3 +54,10 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "new_id"
         id_col, (F.lit(start) + F.col("__offset") + F.col("__pos") - F.col("__first")).cast("bigint"))
     return numbered.select(id_col, *df.columns)
 
+
+
+ASSIGN_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at ASC NULLS LAST, id ASC) AS BIGINT) AS new_id,
+       id, comment_text, user_id, photo_id, created_at
+FROM comments
+"""

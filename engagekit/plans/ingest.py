@@ -50,3 +50,8 @@ def append_table(df: DataFrame, target_path: str, contract: TableContract | str)
     if isinstance(contract, str):
         contract = CONTRACTS[contract]
     check_batch(df, contract).write.mode("append").parquet(target_path)
+
+
+INGEST_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{c.name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {c.name}"
+    for c in ALL_TABLES)

@@ -34,3 +34,24 @@ def published_table(net: Network, out_root: str, name: str) -> DataFrame:
     """The current curated version of one table."""
     contract = next(c for c in SOURCE_TABLES if c.name == name)
     return VersionedTable(net.spark, f"{out_root.rstrip('/')}/{name}", contract.schema).current()
+
+
+def _clean_sql(contract) -> str:
+    source = contract.name
+    cols = contract.column_names
+    select = ", ".join("created_dat AS created_at" if (c == "created_at" and source == "photos") else c
+                       for c in cols)
+    required = " AND ".join(f"{c} IS NOT NULL" for c in contract.required) or "TRUE"
+    rest = [c for c in cols if c not in contract.key]
+    order = []
+    if contract.time_column in rest:
+        order.append(f"{contract.time_column} ASC NULLS LAST")
+    order += [f"{c} ASC" for c in rest]
+    order_sql = ", ".join(order) or "1"
+    return (f"SELECT '{source}' AS table_name, (SELECT count(*) FROM {source}) AS rows_in, count(*) AS rows_out "
+            f"FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(contract.key)} ORDER BY {order_sql}) "
+            f"AS rn FROM (SELECT {select} FROM {source} WHERE {required})) "
+            f"WHERE rn = 1")
+
+
+CLEAN_TABLES_PUBLISH_SQL = " UNION ALL ".join(_clean_sql(c) for c in SOURCE_TABLES)

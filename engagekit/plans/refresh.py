@@ -88,3 +88,44 @@ def engagement_report_refresh(net: Network, out_root: str,
 def stored_report(net: Network, out_root: str, name: str) -> DataFrame:
     """The latest committed result ``name`` of a refresh stored at ``out_root``."""
     return VersionedStore(net.spark, out_root).table(name)
+
+
+def _report_sql() -> dict[str, str]:
+    from engagekit.operators.audience import (
+        ACTIVITY_PROFILE_SQL, BOT_USERS_SQL, BRAND_AMBASSADORS_SQL, INACTIVE_USERS_SQL,
+        INFLUENCER_CANDIDATES_SQL, LOYAL_USERS_SQL, NEVER_LIKED_SQL, USER_SEGMENTS_SQL)
+    from engagekit.operators.cohorts import COHORT_ENGAGEMENT_SQL, COHORT_TOP_TAGS_SQL
+    from engagekit.operators.graph import FOLLOW_BACKS_SQL, MOST_FOLLOWED_SQL, MOST_FOLLOWING_SQL
+    from engagekit.operators.measures import (
+        ACTIVITY_GIVEN_SQL, ENGAGEMENT_RECEIVED_SQL, FOLLOW_COUNTS_SQL, POST_STATS_SQL)
+    from engagekit.operators.posts import (
+        AVG_ENGAGEMENT_PER_POST_SQL, ENGAGEMENT_BY_UPLOAD_COUNT_SQL, MONTHLY_ENGAGEMENT_RANK_SQL,
+        POST_ENGAGEMENT_RANK_SQL, RECEIVED_TOTALS_SQL, UPLOAD_SUMMARY_SQL, USER_ENGAGEMENT_RANK_SQL)
+    from engagekit.operators.tags import (
+        AVG_TAGS_PER_POST_SQL, BEST_TAGS_BY_AVG_LIKES_SQL, CATEGORIZE_TAGS_SQL, TOP_TAGS_SQL,
+        UNDERUSED_TAGS_SQL, USER_INTERESTS_SQL)
+    return {
+        "post_stats": POST_STATS_SQL, "engagement_received": ENGAGEMENT_RECEIVED_SQL,
+        "activity_given": ACTIVITY_GIVEN_SQL, "follow_counts": FOLLOW_COUNTS_SQL,
+        "post_engagement_rank": POST_ENGAGEMENT_RANK_SQL,
+        "avg_engagement_per_post": AVG_ENGAGEMENT_PER_POST_SQL,
+        "user_engagement_rank": USER_ENGAGEMENT_RANK_SQL,
+        "monthly_engagement_rank": MONTHLY_ENGAGEMENT_RANK_SQL, "upload_summary": UPLOAD_SUMMARY_SQL,
+        "engagement_by_upload_count": ENGAGEMENT_BY_UPLOAD_COUNT_SQL,
+        "received_totals": RECEIVED_TOTALS_SQL, "avg_tags_per_post": AVG_TAGS_PER_POST_SQL,
+        "categorize_tags": CATEGORIZE_TAGS_SQL, "user_interests": USER_INTERESTS_SQL,
+        "best_tags_by_avg_likes": BEST_TAGS_BY_AVG_LIKES_SQL, "top_tags": TOP_TAGS_SQL,
+        "underused_tags": UNDERUSED_TAGS_SQL, "most_followed": MOST_FOLLOWED_SQL,
+        "most_following": MOST_FOLLOWING_SQL, "follow_backs": FOLLOW_BACKS_SQL,
+        "activity_profile": ACTIVITY_PROFILE_SQL, "never_liked": NEVER_LIKED_SQL,
+        "inactive_users": INACTIVE_USERS_SQL, "bot_users": BOT_USERS_SQL,
+        "loyal_users": LOYAL_USERS_SQL, "influencer_candidates": INFLUENCER_CANDIDATES_SQL,
+        "user_segments": USER_SEGMENTS_SQL, "brand_ambassadors": BRAND_AMBASSADORS_SQL,
+        "cohort_engagement": COHORT_ENGAGEMENT_SQL, "cohort_top_tags": COHORT_TOP_TAGS_SQL,
+    }
+
+
+# Row counts of every stored report, stated with each report's reference SQL.
+ENGAGEMENT_REPORT_REFRESH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS result_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in _report_sql().items())

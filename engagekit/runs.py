@@ -3,16 +3,25 @@
 Each function takes a session and the folder holding the network's tables
 (``users.parquet``, ``photos.parquet``, ...), loads them under their declared
 schemas and returns the analysis as a lazy DataFrame with default
-parameters. They are thin: the work lives in ``engagekit.operators``, which
-take an already loaded ``Network``.
+parameters. They are thin: the work lives in ``engagekit.operators``,
+``engagekit.plans`` and ``engagekit.streaming``, which take loaded frames.
+Jobs that store tables write to a new folder under the session's
+checkpoint root (``spark.checkpoint.dir``) and return what they stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagekit.network import load_network
-from engagekit.operators import audience, cohorts, graph, measures, posts, tags
+from engagekit.operators import (
+    approx, audience, clusters, cohorts, graph, ingest, iterative, measures, posts, quality, tags)
+from engagekit.plans import audit, publish, refresh, upserts
+from engagekit.plans import ingest as plan_ingest
+from engagekit.session import fresh_location
+from engagekit.sources import contracts, loader
+from engagekit.streaming import jobs as stream_jobs
 
 
 def post_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,3 +162,123 @@ def cohort_engagement_all_users(spark: SparkSession, base_dir: str) -> DataFrame
 
 def cohort_top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_top_tags(load_network(spark, base_dir))
+
+
+def repeated_like_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_like_pairs(load_network(spark, base_dir))
+
+
+def null_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments rows with a null in any column."""
+    return quality.null_rows(load_network(spark, base_dir).comments)
+
+
+def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fully repeated likes rows with their number of copies."""
+    return quality.duplicate_rows(load_network(spark, base_dir).likes)
+
+
+def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.constraint_violations(load_network(spark, base_dir))
+
+
+def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.orphan_keys(load_network(spark, base_dir))
+
+
+def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The users table cleaned: required values present, one row per id."""
+    return quality.clean_table(load_network(spark, base_dir).users, "users")
+
+
+def load_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The photos export under its declared schema (created_dat read as created_at)."""
+    return loader.load_table(spark, loader.table_path(base_dir, "photos"), "photos")
+
+
+def assign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments numbered 1..n by time (nulls last), then id."""
+    comments = load_network(spark, base_dir).comments
+    return ingest.assign_ids(comments, [F.col("created_at").asc_nulls_last(), F.col("id").asc()])
+
+
+def ingest_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the eight exports as typed tables in a new folder under the checkpoint root."""
+    return plan_ingest.ingest_raw_tables(spark, base_dir, fresh_location(spark, "ingest"))
+
+
+def quality_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.quality_audit_report(load_network(spark, base_dir), fresh_location(spark, "audit"))
+
+
+def clean_tables_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish.clean_tables_publish(load_network(spark, base_dir), fresh_location(spark, "curated"))
+
+
+def engagement_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.engagement_report_refresh(load_network(spark, base_dir),
+                                             fresh_location(spark, "reports"))
+
+
+def follower_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return iterative.follower_pagerank(load_network(spark, base_dir))
+
+
+def mutual_follow_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return iterative.mutual_follow_components(load_network(spark, base_dir))
+
+
+def approx_post_likers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_post_likers(load_network(spark, base_dir))
+
+
+def approx_engagement_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_engagement_quantiles(load_network(spark, base_dir))
+
+
+def approx_monthly_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_accounts(load_network(spark, base_dir))
+
+
+def user_segment_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clusters.user_segment_clusters(load_network(spark, base_dir))
+
+
+def _run_twice(start) -> None:
+    """Run a stream to the end of its input, then restart it from its checkpoint."""
+    for _ in range(2):
+        start().awaitTermination()
+
+
+def stream_ingest_likes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the likes export into a keyed likes table; returns the table after the stream."""
+    where = fresh_location(spark, "stream-likes")
+    source = loader.table_path(base_dir, "likes")
+    _run_twice(lambda: stream_jobs.ingest_likes_stream(spark, source, f"{where}/table", f"{where}/state"))
+    return upserts.likes_target(spark, f"{where}/table").current()
+
+
+def stream_ingest_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the comments export into a one-row-per-id table."""
+    where = fresh_location(spark, "stream-comments")
+    source = loader.table_path(base_dir, "comments")
+    _run_twice(lambda: stream_jobs.ingest_comments_stream(spark, source, f"{where}/table",
+                                                          f"{where}/state"))
+    return spark.read.schema(contracts.COMMENTS.schema).parquet(f"{where}/table")
+
+
+def stream_follow_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    where = fresh_location(spark, "stream-follows")
+    source = loader.table_path(base_dir, "follows")
+    _run_twice(lambda: stream_jobs.follow_counts_stream(spark, source, f"{where}/table",
+                                                        f"{where}/state"))
+    return stream_jobs.follow_counts_result(spark, f"{where}/table")
+
+
+def stream_post_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    where = fresh_location(spark, "stream-engagement")
+    photos = load_network(spark, base_dir).photos
+    likes, comments = loader.table_path(base_dir, "likes"), loader.table_path(base_dir, "comments")
+    _run_twice(lambda: stream_jobs.post_engagement_stream(
+        spark, likes, comments, photos, f"{where}/table", f"{where}/state"))
+    return stream_jobs.post_engagement_result(spark, photos, f"{where}/table")

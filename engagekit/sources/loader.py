@@ -88,3 +88,6 @@ def table_path(base_dir: str, name: str) -> str:
     if "://" in base_dir or os.path.exists(candidate):
         return candidate
     return os.path.join(base_dir, name)
+
+
+LOAD_TABLE_SQL = "SELECT id, image_url, user_id, created_dat AS created_at FROM photos"

@@ -156,3 +156,24 @@ def post_engagement_result(spark: SparkSession, photos: DataFrame, target_root:
             .select("photo_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                   for c in ("likers", "commenters")])
             .withColumn("engagement", F.col("likers") + F.col("commenters")))
+
+
+STREAM_INGEST_LIKES_SQL = "SELECT user_id, photo_id, min(created_at) AS created_at FROM likes GROUP BY 1, 2"
+STREAM_INGEST_COMMENTS_SQL = "SELECT DISTINCT id, comment_text, user_id, photo_id, created_at FROM comments"
+STREAM_FOLLOW_COUNTS_SQL = """
+WITH ids AS (SELECT follower_id AS user_id FROM follows UNION SELECT followee_id FROM follows),
+i AS (SELECT followee_id AS user_id, count(DISTINCT follower_id) AS n FROM follows GROUP BY 1),
+o AS (SELECT follower_id AS user_id, count(DISTINCT followee_id) AS n FROM follows GROUP BY 1)
+SELECT ids.user_id, CAST(coalesce(i.n, 0) AS BIGINT) AS follower_count,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS following_count
+FROM ids LEFT JOIN i ON i.user_id = ids.user_id LEFT JOIN o ON o.user_id = ids.user_id
+"""
+STREAM_POST_ENGAGEMENT_SQL = """
+WITH p AS (SELECT DISTINCT id FROM photos),
+l AS (SELECT photo_id, count(DISTINCT user_id) AS n FROM likes GROUP BY 1),
+c AS (SELECT photo_id, count(DISTINCT user_id) AS n FROM comments GROUP BY 1)
+SELECT p.id AS photo_id, CAST(coalesce(l.n, 0) AS BIGINT) AS likers,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS commenters,
+       CAST(coalesce(l.n, 0) + coalesce(c.n, 0) AS BIGINT) AS engagement
+FROM p LEFT JOIN l ON l.photo_id = p.id LEFT JOIN c ON c.photo_id = p.id
+"""
