@@ -1,40 +1,64 @@
 """The bundle of tables every analysis reads.
 
 A ``Network`` holds the seven source tables plus the tag category map as
-typed DataFrames. Derived frames that many analyses share (one row per
-account, per-post counts, per-account measures) are memoised on the bundle,
-so a report that runs thirty analyses builds each shared plan once and may
-materialise it once (``materialize_shared``) instead of recomputing it.
-Because each table's file list is fixed when its DataFrame is created, all
-analyses run from one bundle see one snapshot of the inputs.
+typed DataFrames. Tables given as loaders are opened on first use, so an
+analysis touching three tables lists and checks only those three files.
+Derived frames that many analyses share (one row per account, per-post
+counts, per-account measures) are memoised on the bundle, so a report that
+runs thirty analyses builds each shared plan once and may materialise it
+once (``materialize_shared``) instead of recomputing it. Because each
+table's file list is fixed when its DataFrame is created, all analyses run
+from one bundle see one snapshot of the inputs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.sources.contracts import ALL_TABLES
 from engagekit.sources.loader import load_table, table_path
 
+TABLE_NAMES = tuple(c.name for c in ALL_TABLES)
+
+Source = DataFrame | Callable[[], DataFrame]
+
 
-@dataclass(frozen=True)
 class Network:
-    users: DataFrame
-    photos: DataFrame
-    comments: DataFrame
-    likes: DataFrame
-    follows: DataFrame
-    tags: DataFrame
-    photo_tags: DataFrame
-    tag_categories: DataFrame | None = None
-    _memo: dict = field(default_factory=dict, compare=False, repr=False)
+    """Tables of one photo-sharing network, plus memoised shared frames."""
+
+    def __init__(self, spark: SparkSession | None = None, **tables: Source):
+        unknown = set(tables) - set(TABLE_NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._sources = dict(tables)
+        self._frames: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = {}
+        self._spark = spark
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            source = self._sources.get(name)
+            if source is None:
+                raise LookupError(f"the network has no {name!r} table")
+            self._frames[name] = source() if callable(source) else source
+        return self._frames[name]
+
+    users = property(lambda self: self.table("users"))
+    photos = property(lambda self: self.table("photos"))
+    comments = property(lambda self: self.table("comments"))
+    likes = property(lambda self: self.table("likes"))
+    follows = property(lambda self: self.table("follows"))
+    tags = property(lambda self: self.table("tags"))
+    photo_tags = property(lambda self: self.table("photo_tags"))
+    tag_categories = property(lambda self: self.table("tag_categories"))
 
     @property
     def spark(self) -> SparkSession:
-        return self.users.sparkSession
+        if self._spark is None:
+            self._spark = self.users.sparkSession
+        return self._spark
 
     def shared(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the memoised frame ``key``, building it on first use."""
@@ -42,26 +66,27 @@ class Network:
             self._memo[key] = build()
         return self._memo[key]
 
-    def with_tables(self, **tables: DataFrame) -> "Network":
-        """A new bundle with some tables replaced (memoised frames are dropped)."""
-        return replace(self, _memo={}, **tables)
+    def with_tables(self, **tables: Source) -> "Network":
+        """A new bundle with some tables replaced (memoised frames are not carried over)."""
+        return Network(self._spark, **{**self._sources, **self._frames, **tables})
 
-    def materialize_shared(self, keys: list[str], eager: bool = True) -> None:
+    def materialize_shared(self, keys: list[str]) -> None:
         """Checkpoint memoised frames to the shared checkpoint folder.
 
         Later analyses then read the stored rows instead of re-running the
-        joins and shuffles that built them; a lost executor re-reads files
-        rather than recomputing lineage.
+        joins and shuffles that built them, and a lost executor re-reads
+        files rather than recomputing lineage.
         """
         from engagekit.session import checkpoint_root
 
         checkpoint_root(self.spark)
         for key in keys:
             if key in self._memo:
-                self._memo[key] = self._memo[key].checkpoint(eager=eager)
+                self._memo[key] = self._memo[key].checkpoint(eager=True)
 
 
 def load_network(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Network:
-    """Load every table of the network from one folder of exports."""
-    tables = {c.name: load_table(spark, table_path(base_dir, c.name), c, fmt) for c in ALL_TABLES}
-    return Network(**tables)
+    """The network stored as one export per table under ``base_dir`` (opened lazily)."""
+    def loader(contract):
+        return lambda: load_table(spark, table_path(base_dir, contract.name), contract, fmt)
+    return Network(spark, **{c.name: loader(c) for c in ALL_TABLES})

@@ -114,7 +114,9 @@ def loyal_users(net: Network, top_fraction: float = 0.15) -> DataFrame:
     head = candidates.agg(F.count("*")).scalar()
     fraction = F.lit(Decimal(str(top_fraction)))
     ranked = dense_rank_desc(candidates, "__score", "__rank")
-    return (ranked.where(F.col("__rank").cast("decimal(38,0)") <= head.cast("decimal(38,0)") * fraction)
+    # both sides in one explicit decimal type: a wider implicit type could round the cut-off
+    limit = (head.cast("decimal(20,0)") * fraction).cast("decimal(30,10)")
+    return (ranked.where(F.col("__rank").cast("decimal(30,10)") <= limit)
             .select("user_id", "username", "total_engagement", "total_activity"))
 
 
