@@ -59,6 +59,8 @@ class PostStatsStore:
         ``photos`` is the post table the published rows are taken from (one row
         per distinct id, zeros for posts without facts).
         """
+        if batch_id is not None and batch_id in self.store.committed_batches():
+            return self.store.head()[0]
         checkpoint_root(self.store.spark)
         batch = {"likes": likes, "comments": comments, "photo_tags": photo_tags}
         tables = {}

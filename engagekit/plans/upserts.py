@@ -3,9 +3,10 @@ accounts keyed by id).
 
 A merge reads the current version, combines it with the batch in one keyed
 aggregation and commits the result as the next version, so each batch
-commits entirely or not at all. Both merge rules are idempotent (a batch
-merged twice changes nothing) and, for likes, independent of how rows are
-split into batches or ordered.
+commits entirely or not at all. Committed batch ids are logged and a
+replayed id is skipped; both merge rules are also idempotent on content
+(merging a batch twice in a row changes nothing) and, for likes,
+independent of how rows are split into batches or ordered.
 """
 
 from __future__ import annotations
@@ -46,11 +47,27 @@ def merge_users(current: DataFrame, batch: DataFrame) -> DataFrame:
             .select("id", F.col("__name.username").alias("username"), "created_at"))
 
 
+def _already_merged(target: VersionedTable, batch_id: str | None) -> bool:
+    return batch_id is not None and batch_id in target.committed_batches()
+
+
 def upsert_likes(target: VersionedTable, batch: DataFrame, batch_id: str | None = None) -> int:
-    """Merge one batch of like events into ``target``; returns the committed version."""
+    """Merge one batch of like events into ``target``; returns the current version.
+
+    A batch id that was already committed is skipped; merging the same rows
+    again under a new id also changes nothing, since the rule is a minimum.
+    """
+    if _already_merged(target, batch_id):
+        return target.head()[0]
     return target.commit_rows(merge_likes(target.current(), batch), batch_id)
 
 
 def upsert_users(target: VersionedTable, batch: DataFrame, batch_id: str | None = None) -> int:
-    """Merge one batch of account exports into ``target``; returns the committed version."""
+    """Merge one batch of account exports into ``target``; returns the current version.
+
+    A batch id that was already committed is skipped, so a replayed batch
+    cannot bring back a username that a later batch replaced.
+    """
+    if _already_merged(target, batch_id):
+        return target.head()[0]
     return target.commit_rows(merge_users(target.current(), batch), batch_id)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,7 +80,13 @@ def load_table(spark: SparkSession, path: str, contract: TableContract | str,
         contract = CONTRACTS[contract]
     if fmt == "csv":
         return _read_csv(spark, path, contract)
-    return conform(spark.read.format(fmt).load(path), contract)
+    try:
+        raw = spark.read.format(fmt).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            raise
+        raise SchemaMismatch(f"{contract.name}: file schema cannot be read: {err}") from err
+    return conform(raw, contract)
 
 
 def table_path(base_dir: str, name: str) -> str:
