@@ -46,18 +46,23 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     weighted = (edges.join(out_degree, "src", "inner")
                 .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).checkpoint(eager=True))
     ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("rank"))
+    # rank mass held by accounts that follow nobody; each iteration's job
+    # observes the next value, so no separate job computes it
+    dangling = nodes.where(F.col("out") == 0).count() / n
     for _ in range(max_iter):
-        dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src", "inner")
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
         step = (ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
                 .select("node", "out", F.col("rank").alias("previous"),
                         (F.lit((1.0 - damping) / n)
-                         + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + dangling / F.lit(float(n))))
+                         + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))
                         .alias("rank")))
         change = Observation("pagerank_change")
-        step = step.observe(change, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"))
+        step = step.observe(
+            change, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"),
+            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"))
         ranks = step.select("node", "out", "rank").checkpoint(eager=True)
+        dangling = change.get["dangling"]
         if change.get["l1"] < tol:
             break
     return ranks.select(F.col("node").alias("user_id"), "rank")
