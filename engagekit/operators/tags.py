@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from engagekit.functions.numeric import ratio_key, rounded_ratio
 from engagekit.functions.ranking import dense_rank_desc
 from engagekit.network import Network
-from engagekit.operators.measures import likers_per_post, post_ids, tags_per_post
+from engagekit.operators.measures import (
+    POST_STATS_SQL, likers_per_post, post_ids, post_stats, tags_per_post)
 
 
 def avg_tags_per_post(net: Network, include_untagged: bool = False) -> DataFrame:
@@ -101,6 +102,25 @@ def underused_tags(net: Network, k: int = 5) -> DataFrame:
             .select("tag_name", "total_used"))
 
 
+def tag_engagement(net: Network) -> DataFrame:
+    """Per tag: posts carrying it, their summed engagement and mean engagement per post.
+
+    Answers which topics draw engagement (distinct likers + distinct
+    commenters per post), where ``top_tags`` only counts use. Every tag
+    appears; a tag on no existing post has 0 posts and a NULL mean.
+    """
+    tags = net.tags.select(F.col("id").alias("tag_id"), "tag_name")
+    per_tag = (_distinct_tagging(net)
+               .join(post_stats(net).select("photo_id", "engagement"), "photo_id", "inner")
+               .groupBy("tag_id").agg(F.count("*").alias("posts"),
+                                      F.sum("engagement").alias("total_engagement")))
+    return (tags.join(per_tag, "tag_id", "left")
+            .select("tag_id", "tag_name",
+                    F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
+                    F.coalesce("total_engagement", F.lit(0)).cast("bigint").alias("total_engagement"),
+                    rounded_ratio("total_engagement", "posts", 2).alias("avg_engagement")))
+
+
 def cohort_tag_ranking(uses: DataFrame, k: int) -> DataFrame:
     """Keep (joining_year, tag_name) rows in the top ``k`` dense ranks of tag_uses per year."""
     ranked = dense_rank_desc(uses, "tag_uses", "__r", within=("joining_year",))
@@ -165,3 +185,15 @@ WITH u AS (SELECT tag_id, count(*) AS total_used FROM (SELECT DISTINCT photo_id,
 SELECT t.tag_name, CAST(coalesce(u.total_used, 0) AS BIGINT) AS total_used
 FROM tags t LEFT JOIN u ON u.tag_id = t.id ORDER BY coalesce(u.total_used, 0), t.id LIMIT 5
 """
+
+TAG_ENGAGEMENT_SQL = f"""
+WITH s AS ({POST_STATS_SQL}),
+u AS (SELECT pt.tag_id, count(*) AS posts, sum(s.engagement) AS e
+      FROM (SELECT DISTINCT photo_id, tag_id FROM photo_tags) pt JOIN s ON s.photo_id = pt.photo_id
+      GROUP BY pt.tag_id)
+SELECT t.id AS tag_id, t.tag_name, CAST(coalesce(u.posts, 0) AS BIGINT) AS posts,
+       CAST(coalesce(u.e, 0) AS BIGINT) AS total_engagement,
+       CASE WHEN coalesce(u.posts, 0) = 0 THEN NULL
+            ELSE CAST((2 * 100 * u.e + u.posts) // (2 * u.posts) AS DOUBLE) / 100 END AS avg_engagement
+FROM tags t LEFT JOIN u ON u.tag_id = t.id
+"""

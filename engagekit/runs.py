@@ -100,6 +100,10 @@ def underused_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return tags.underused_tags(load_network(spark, base_dir))
 
 
+def tag_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.tag_engagement(load_network(spark, base_dir))
+
+
 def most_followed(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.most_followed(load_network(spark, base_dir))
 

@@ -32,6 +32,7 @@ CASES = {
     "best_tags_by_avg_likes": (tags.best_tags_by_avg_likes, tags.BEST_TAGS_BY_AVG_LIKES_SQL),
     "top_tags": (tags.top_tags, tags.TOP_TAGS_SQL),
     "underused_tags": (tags.underused_tags, tags.UNDERUSED_TAGS_SQL),
+    "tag_engagement": (tags.tag_engagement, tags.TAG_ENGAGEMENT_SQL),
     "most_followed": (graph.most_followed, graph.MOST_FOLLOWED_SQL),
     "most_following": (graph.most_following, graph.MOST_FOLLOWING_SQL),
     "follow_backs": (graph.follow_backs, graph.FOLLOW_BACKS_SQL),
