@@ -5,16 +5,17 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.bands import band_sql, segment_label
 from engagekit.functions.numeric import rounded_ratio
-from engagekit.functions.ranking import dense_rank_desc, ties_at_max
+from engagekit.functions.ranking import ties_at_max
 from engagekit.network import Network
 from engagekit.operators.measures import (
     ACCOUNTS_SQL, ACTIVITY_GIVEN_SQL, ENGAGEMENT_RECEIVED_SQL, FOLLOW_COUNTS_SQL, accounts,
-    activity_given, engagement_received, follow_counts, post_ids, posts)
+    activity_given, engagement_received, follow_counts, post_ids, posts, posts_commented_per_user,
+    posts_liked_per_user)
 
 DEFAULT_ACTIVITY_BANDS = (150, 250)
 DEFAULT_ENGAGEMENT_BANDS = (200, 300)
@@ -31,8 +32,8 @@ def activity_profile(net: Network) -> DataFrame:
     tagging = net.photo_tags.select("photo_id", "tag_id").distinct()
     tags_used = (tagging.join(owned, "photo_id", "inner")
                  .groupBy("user_id").agg(F.count_distinct("tag_id").alias("tags_used")))
-    commented = net.comments.groupBy("user_id").agg(F.count_distinct("photo_id").alias("comments_made"))
-    liked = net.likes.groupBy("user_id").agg(F.count_distinct("photo_id").alias("likes_done"))
+    commented = posts_commented_per_user(net).withColumnRenamed("posts_commented", "comments_made")
+    liked = posts_liked_per_user(net).withColumnRenamed("posts_liked", "likes_done")
     joined = (_account_rows(net).join(photos_posted, "user_id", "left")
               .join(tags_used, "user_id", "left").join(commented, "user_id", "left")
               .join(liked, "user_id", "left"))
@@ -62,15 +63,15 @@ def activity_status(net: Network) -> DataFrame:
         "status", F.when(F.col("photos_posted") > 0, F.lit("Active")).otherwise(F.lit("Inactive")))
 
 
-def _covers_all_posts(net: Network, facts: DataFrame, n_posts, flag: str) -> DataFrame:
+def _covers_all_posts(net: Network, facts: DataFrame, raw: DataFrame, n_posts,
+                      flag: str) -> DataFrame:
     """Per account id: whether ``facts`` holds a row for every existing post.
 
     A raw distinct count (no join) first keeps only accounts that touched at
     least as many post ids as exist; only their rows are matched against
     the post list, so the exact check stays small however large the tables.
     """
-    raw = facts.groupBy("user_id").agg(F.count_distinct("photo_id").alias("__raw"))
-    candidates = raw.where(F.col("__raw") >= n_posts).select("user_id")
+    candidates = raw.where(F.col(raw.columns[1]) >= n_posts).select("user_id")
     exact = (facts.select("user_id", "photo_id").join(candidates, "user_id", "left_semi")
              .join(post_ids(net), "photo_id", "left_semi")
              .groupBy("user_id").agg(F.count_distinct("photo_id").alias("__covered")))
@@ -82,8 +83,9 @@ def bot_flags(net: Network) -> DataFrame:
     """Per account: is_bot = liked every post or commented on every post (all when no posts)."""
     def build() -> DataFrame:
         n_posts = post_ids(net).agg(F.count("*")).scalar()
-        liked_all = _covers_all_posts(net, net.likes, n_posts, "liked_all")
-        commented_all = _covers_all_posts(net, net.comments, n_posts, "commented_all")
+        liked_all = _covers_all_posts(net, net.likes, posts_liked_per_user(net), n_posts, "liked_all")
+        commented_all = _covers_all_posts(net, net.comments, posts_commented_per_user(net), n_posts,
+                                          "commented_all")
         return (_account_rows(net).join(liked_all, "user_id", "inner")
                 .join(commented_all, "user_id", "inner")
                 .select("user_id", "username",
@@ -106,17 +108,21 @@ def loyal_users(net: Network, top_fraction: float = 0.15) -> DataFrame:
     """Non-bots in the top dense ranks of engagement received + activity given.
 
     Kept: rank <= top_fraction x (number of non-bots), compared in exact
-    decimals; ties share ranks, so more than that share may be kept.
+    decimals; ties share ranks, so more than that share may be kept. The
+    head count and the ranks both come from one score table (distinct scores
+    with their account counts), and the accounts are then filtered by a
+    semi-join on the admitted scores.
     """
     humans = bot_flags(net).where(~F.col("is_bot")).select("user_id")
     candidates = (engagement_and_activity(net).join(humans, "user_id", "left_semi")
                   .withColumn("__score", F.col("total_engagement") + F.col("total_activity")))
-    head = candidates.agg(F.count("*")).scalar()
-    fraction = F.lit(Decimal(str(top_fraction)))
-    ranked = dense_rank_desc(candidates, "__score", "__rank")
+    scores = candidates.groupBy("__score").agg(F.count("*").alias("__n"))
+    head = scores.agg(F.sum("__n")).scalar()
+    ranked = scores.withColumn("__rank", F.dense_rank().over(Window.orderBy(F.col("__score").desc())))
     # both sides in one explicit decimal type: a wider implicit type could round the cut-off
-    limit = (head.cast("decimal(20,0)") * fraction).cast("decimal(30,10)")
-    return (ranked.where(F.col("__rank").cast("decimal(30,10)") <= limit)
+    limit = (head.cast("decimal(20,0)") * F.lit(Decimal(str(top_fraction)))).cast("decimal(30,10)")
+    admitted = ranked.where(F.col("__rank").cast("decimal(30,10)") <= limit).select("__score")
+    return (candidates.join(admitted, "__score", "left_semi")
             .select("user_id", "username", "total_engagement", "total_activity"))
 
 

@@ -53,6 +53,18 @@ def tags_per_post(net: Network) -> DataFrame:
         F.count_distinct("tag_id").alias("tags")))
 
 
+def posts_liked_per_user(net: Network) -> DataFrame:
+    """Per acting account id: distinct post ids it liked (existing or not)."""
+    return net.shared("posts_liked_per_user", lambda: net.likes.groupBy("user_id").agg(
+        F.count_distinct("photo_id").alias("posts_liked")))
+
+
+def posts_commented_per_user(net: Network) -> DataFrame:
+    """Per acting account id: distinct post ids it commented on (existing or not)."""
+    return net.shared("posts_commented_per_user", lambda: net.comments.groupBy("user_id").agg(
+        F.count_distinct("photo_id").alias("posts_commented")))
+
+
 def _zero(*names: str) -> list:
     return [F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]
 
@@ -99,9 +111,8 @@ def engagement_received(net: Network) -> DataFrame:
 def activity_given(net: Network) -> DataFrame:
     """Per account: distinct posts liked + distinct posts commented on."""
     def build() -> DataFrame:
-        liked = net.likes.groupBy("user_id").agg(F.count_distinct("photo_id").alias("liked"))
-        commented = net.comments.groupBy("user_id").agg(
-            F.count_distinct("photo_id").alias("commented"))
+        liked = posts_liked_per_user(net).withColumnRenamed("posts_liked", "liked")
+        commented = posts_commented_per_user(net).withColumnRenamed("posts_commented", "commented")
         joined = (accounts(net).withColumnRenamed("id", "user_id")
                   .join(liked, "user_id", "left").join(commented, "user_id", "left"))
         return joined.select(

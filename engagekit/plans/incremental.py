@@ -59,14 +59,15 @@ class PostStatsStore:
         ``photos`` is the post table the published rows are taken from (one row
         per distinct id, zeros for posts without facts).
         """
-        if batch_id is not None and batch_id in self.store.committed_batches():
-            return self.store.head()[0]
+        version, done = self.store.state()
+        if batch_id is not None and batch_id in done:
+            return version
         checkpoint_root(self.store.spark)
         batch = {"likes": likes, "comments": comments, "photo_tags": photo_tags}
         tables = {}
         increments = []
         for name, (source, cols, measure) in _FACTS.items():
-            seen = self.store.table(name)
+            seen = self.store.table(name, version)
             if batch[source] is None:
                 tables[name] = seen
                 continue
@@ -75,7 +76,7 @@ class PostStatsStore:
                      .checkpoint(eager=True))
             tables[name] = seen.unionByName(fresh)
             increments.append(fresh.groupBy("photo_id").agg(F.count("*").alias(measure)))
-        counts = self.store.table("counts")
+        counts = self.store.table("counts", version)
         for inc in increments:
             counts = counts.unionByName(inc, allowMissingColumns=True)
         counts = counts.groupBy("photo_id").agg(
@@ -89,4 +90,4 @@ class PostStatsStore:
                                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                           for c in _COUNTS])
                                 .withColumn("engagement", F.col("likers") + F.col("commenters")))
-        return self.store.commit(tables, batch_id)
+        return self.store.commit(tables, batch_id, version)

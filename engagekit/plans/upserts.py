@@ -47,19 +47,13 @@ def merge_users(current: DataFrame, batch: DataFrame) -> DataFrame:
             .select("id", F.col("__name.username").alias("username"), "created_at"))
 
 
-def _already_merged(target: VersionedTable, batch_id: str | None) -> bool:
-    return batch_id is not None and batch_id in target.committed_batches()
-
-
 def upsert_likes(target: VersionedTable, batch: DataFrame, batch_id: str | None = None) -> int:
     """Merge one batch of like events into ``target``; returns the current version.
 
     A batch id that was already committed is skipped; merging the same rows
     again under a new id also changes nothing, since the rule is a minimum.
     """
-    if _already_merged(target, batch_id):
-        return target.head()[0]
-    return target.commit_rows(merge_likes(target.current(), batch), batch_id)
+    return target.merge(batch, merge_likes, batch_id)
 
 
 def upsert_users(target: VersionedTable, batch: DataFrame, batch_id: str | None = None) -> int:
@@ -68,6 +62,4 @@ def upsert_users(target: VersionedTable, batch: DataFrame, batch_id: str | None
     A batch id that was already committed is skipped, so a replayed batch
     cannot bring back a username that a later batch replaced.
     """
-    if _already_merged(target, batch_id):
-        return target.head()[0]
-    return target.commit_rows(merge_users(target.current(), batch), batch_id)
+    return target.merge(batch, merge_users, batch_id)

@@ -52,27 +52,24 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
 
-    def _log(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
-
-    def head(self) -> tuple[int, str | None]:
-        """(latest committed version, its batch id); (0, None) before the first commit."""
-        log = self._log()
+    def state(self) -> tuple[int, set[str]]:
+        """(latest committed version, ids of every committed batch), from one read of the log."""
+        log = read_parquet_or_none(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
         if log is None:
-            return 0, None
-        row = log.orderBy(F.col("version").desc()).select("version", "batch_id").first()
-        return (0, None) if row is None else (row["version"], row["batch_id"])
+            return 0, set()
+        rows = log.select("version", "batch_id").collect()
+        return max((r["version"] for r in rows), default=0), {r["batch_id"] for r in rows if r["batch_id"]}
+
+    def head(self) -> int:
+        """The latest committed version; 0 before the first commit."""
+        return self.state()[0]
 
     def committed_batches(self) -> set[str]:
-        log = self._log()
-        if log is None:
-            return set()
-        return {r["batch_id"] for r in log.where(F.col("batch_id").isNotNull())
-                .select("batch_id").distinct().collect()}
+        return self.state()[1]
 
-    def table(self, name: str) -> DataFrame:
-        """Table ``name`` of the latest committed version (empty before the first commit)."""
-        version, _ = self.head()
+    def table(self, name: str, version: int | None = None) -> DataFrame:
+        """Table ``name`` of a committed version (default: the latest; empty before any)."""
+        version = self.head() if version is None else version
         schema = self.schemas.get(name)
         if version == 0:
             if schema is None:
@@ -81,9 +78,11 @@ class VersionedStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.root}/data/version={version}/{name}")
 
-    def commit(self, tables: dict[str, DataFrame], batch_id: str | None = None) -> int:
-        """Write every table as the next version, then log it; returns the version number."""
-        version, _ = self.head()
+    def commit(self, tables: dict[str, DataFrame], batch_id: str | None = None,
+               base_version: int | None = None) -> int:
+        """Write every table as the version after ``base_version`` (default: the latest),
+        then log it; returns the new version number."""
+        version = self.head() if base_version is None else base_version
         target = version + 1
         for name, df in tables.items():
             if name in self.schemas:
@@ -104,8 +103,17 @@ class VersionedTable(VersionedStore):
         super().__init__(spark, root, {self.NAME: schema})
         self.schema = schema
 
-    def current(self) -> DataFrame:
-        return self.table(self.NAME)
+    def current(self, version: int | None = None) -> DataFrame:
+        return self.table(self.NAME, version)
+
+    def commit_rows(self, df: DataFrame, batch_id: str | None = None,
+                    base_version: int | None = None) -> int:
+        return self.commit({self.NAME: df}, batch_id, base_version)
 
-    def commit_rows(self, df: DataFrame, batch_id: str | None = None) -> int:
-        return self.commit({self.NAME: df}, batch_id)
+    def merge(self, batch: DataFrame, rule, batch_id: str | None = None) -> int:
+        """Commit ``rule(current rows, batch)`` as the next version, unless ``batch_id``
+        was already committed; returns the current version either way."""
+        version, done = self.state()
+        if batch_id is not None and batch_id in done:
+            return version
+        return self.commit_rows(rule(self.current(version), batch), batch_id, version)

@@ -46,10 +46,7 @@ def _start(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery
 def _idempotent_merge(target: VersionedTable, merge, stream_name: str):
     """A foreachBatch sink that merges each micro-batch once into ``target``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{stream_name}:{batch_id}"
-        if tag in target.committed_batches():
-            return
-        target.commit_rows(merge(target.current(), batch), tag)
+        target.merge(batch, merge, f"{stream_name}:{batch_id}")
     return sink
 
 
