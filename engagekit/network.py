@@ -17,8 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from engagekit.session import fresh_location
 from engagekit.sources.contracts import ALL_TABLES
 from engagekit.sources.loader import load_table, table_path
+from engagekit.sources.store import materialize
 
 TABLE_NAMES = tuple(c.name for c in ALL_TABLES)
 
@@ -71,18 +73,16 @@ class Network:
         return Network(self._spark, **{**self._sources, **self._frames, **tables})
 
     def materialize_shared(self, keys: list[str]) -> None:
-        """Checkpoint memoised frames to the shared checkpoint folder.
+        """Store memoised frames under the shared checkpoint folder and read them back.
 
         Later analyses then read the stored rows instead of re-running the
         joins and shuffles that built them, and a lost executor re-reads
         files rather than recomputing lineage.
         """
-        from engagekit.session import checkpoint_root
-
-        checkpoint_root(self.spark)
+        where = fresh_location(self.spark, "shared")
         for key in keys:
             if key in self._memo:
-                self._memo[key] = self._memo[key].checkpoint(eager=True)
+                self._memo[key] = materialize(self._memo[key], f"{where}/{key}")
 
 
 def load_network(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Network:

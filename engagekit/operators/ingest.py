@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from engagekit.session import checkpoint_root
+from engagekit.session import fresh_location
 from engagekit.sources.contracts import CONTRACTS, TableContract
+from engagekit.sources.store import materialize
 
 
 def apply_defaults(df: DataFrame, contract: TableContract | str, load_time: dt.datetime) -> DataFrame:
@@ -32,20 +33,20 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "new_id"
     """Add consecutive ids start, start+1, ... in the given order, with no gaps.
 
     The rows are range-partitioned and sorted on the order, then each row's
-    position inside its partition is recorded and the frame is checkpointed:
-    range boundaries come from sampling, so they must be fixed before the
-    per-partition counts are taken. Partition offsets are a running sum over
+    partition and position inside it are recorded and the rows are stored
+    under the checkpoint folder: range boundaries come from sampling, so they
+    must be fixed once before the per-partition counts are taken. Partition offsets are a running sum over
     one row per partition (a table bounded by the partition count, safe to
     broadcast). Rows equal in every order column land in one partition and
     take consecutive ids. No step gathers the rows into one task.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    placed = materialize(
+        df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__pos", F.monotonically_increasing_id()),
+        fresh_location(spark, "assign-ids"))
     sizes = placed.groupBy("__part").agg(F.count("*").alias("__n"), F.min("__pos").alias("__first"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", "__first",

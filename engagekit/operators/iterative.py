@@ -2,11 +2,12 @@
 connected components of mutual follows.
 
 Both are loops of DataFrame joins and aggregations. Every iteration's
-result is checkpointed to the shared checkpoint folder, which cuts the
-lineage (plans stay small however many iterations run, and a lost executor
-re-reads the last iteration instead of replaying all of them). Convergence
-is measured with an ``Observation`` collected by that same checkpoint job,
-so an iteration costs one Spark job.
+result is written under the shared checkpoint folder and read back, which
+cuts the lineage (plans stay small however many iterations run, and a lost
+executor re-reads the last iteration instead of replaying all of them).
+Iterations alternate between two folders of this run, so storage holds two
+iterations at a time. Convergence is measured with an ``Observation``
+collected by that same write, so an iteration costs one Spark job.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from engagekit.network import Network
 from engagekit.operators.graph import reciprocal_pairs
 from engagekit.operators.measures import accounts
-from engagekit.session import checkpoint_root
+from engagekit.session import fresh_location
+from engagekit.sources.store import materialize
 
 
 def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
@@ -30,7 +32,7 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     vector drops below ``tol``; ranks sum to 1.
     """
     spark = net.spark
-    checkpoint_root(spark)
+    where = fresh_location(spark, "pagerank")
     ids = (accounts(net).select(F.col("id").alias("node"))
            .unionByName(net.follows.select(F.col("follower_id").alias("node")))
            .unionByName(net.follows.select(F.col("followee_id").alias("node")))
@@ -38,18 +40,19 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     edges = (net.follows.where(F.col("follower_id") != F.col("followee_id"))
              .select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")).distinct())
     out_degree = edges.groupBy("src").agg(F.count("*").alias("out"))
-    nodes = (ids.join(out_degree.withColumnRenamed("src", "node"), "node", "left")
-             .select("node", F.coalesce("out", F.lit(0)).alias("out")).checkpoint(eager=True))
+    nodes = materialize(ids.join(out_degree.withColumnRenamed("src", "node"), "node", "left")
+                        .select("node", F.coalesce("out", F.lit(0)).alias("out")), f"{where}/nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "user_id bigint, rank double")
-    weighted = (edges.join(out_degree, "src", "inner")
-                .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).checkpoint(eager=True))
+    weighted = materialize(edges.join(out_degree, "src", "inner")
+                           .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
+                           f"{where}/edges")
     ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("rank"))
     # rank mass held by accounts that follow nobody; each iteration's job
     # observes the next value, so no separate job computes it
     dangling = nodes.where(F.col("out") == 0).count() / n
-    for _ in range(max_iter):
+    for i in range(max_iter):
         incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src", "inner")
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
         step = (ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
@@ -61,7 +64,7 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
         step = step.observe(
             change, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"),
             F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"))
-        ranks = step.select("node", "out", "rank").checkpoint(eager=True)
+        ranks = materialize(step.select("node", "out", "rank"), f"{where}/ranks{i % 2}")
         dangling = change.get["dangling"]
         if change.get["l1"] < tol:
             break
@@ -100,18 +103,18 @@ def mutual_follow_components(net: Network, max_rounds: int = 100) -> DataFrame:
     links to the smallest id of its component. Returns user_id,
     component_id (smallest id in the component) and component_size.
     """
-    checkpoint_root(net.spark)
+    where = fresh_location(net.spark, "components")
     pairs = reciprocal_pairs(net.follows).where(F.col("has_lo_to_hi") & F.col("has_hi_to_lo"))
-    edges = pairs.select(F.col("hi").alias("a"), F.col("lo").alias("b")).checkpoint(eager=True)
+    edges = materialize(pairs.select(F.col("hi").alias("a"), F.col("lo").alias("b")), f"{where}/links")
     previous = None
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         seen = Observation("components_round")
         edges = (_small_star(_large_star(edges))
                  .observe(seen, F.count("*").alias("n"),
                           F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0)).alias("h"),
                           F.coalesce(F.sum(F.col("a").cast("decimal(38,0)")), F.lit(0)).alias("sa"),
-                          F.coalesce(F.sum(F.col("b").cast("decimal(38,0)")), F.lit(0)).alias("sb"))
-                 .checkpoint(eager=True))
+                          F.coalesce(F.sum(F.col("b").cast("decimal(38,0)")), F.lit(0)).alias("sb")))
+        edges = materialize(edges, f"{where}/round{i % 2}")
         state = (seen.get["n"], seen.get["h"], seen.get["sa"], seen.get["sb"])
         if state == previous:
             break

@@ -3,7 +3,7 @@
 Distinct counts cannot be summed across batches, so the store keeps the
 distinct facts seen so far (like pairs, commenter pairs, comment ids, tag
 pairs) next to the per-post counts. A batch is reduced to its distinct
-facts, anti-joined with the stored ones (and checkpointed, as they feed
+facts, anti-joined with the stored ones (and stored once, as they feed
 three writes), and only the new facts raise the counts; a replayed batch
 therefore finds nothing new and changes nothing.
 Facts, counts and the published per-post table are committed together as
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from engagekit.session import checkpoint_root
-from engagekit.sources.store import VersionedStore
+from engagekit.session import fresh_location
+from engagekit.sources.store import VersionedStore, materialize
 
 _FACTS = {
     "like_pairs": ("likes", ("photo_id", "user_id"), "likers"),
@@ -62,7 +62,7 @@ class PostStatsStore:
         version, done = self.store.state()
         if batch_id is not None and batch_id in done:
             return version
-        checkpoint_root(self.store.spark)
+        staging = fresh_location(self.store.spark, "post-stats-batch")
         batch = {"likes": likes, "comments": comments, "photo_tags": photo_tags}
         tables = {}
         increments = []
@@ -71,9 +71,9 @@ class PostStatsStore:
             if batch[source] is None:
                 tables[name] = seen
                 continue
-            fresh = (batch[source].select(*cols).where(F.col(cols[1]).isNotNull()).distinct()
-                     .join(seen, list(cols), "left_anti")
-                     .checkpoint(eager=True))
+            fresh = materialize(batch[source].select(*cols).where(F.col(cols[1]).isNotNull())
+                                .distinct().join(seen, list(cols), "left_anti"),
+                                f"{staging}/{name}")
             tables[name] = seen.unionByName(fresh)
             increments.append(fresh.groupBy("photo_id").agg(F.count("*").alias(measure)))
         counts = self.store.table("counts", version)

@@ -7,25 +7,30 @@ from pyspark.sql import functions as F
 
 from engagekit.sources.contracts import ALL_TABLES, CONTRACTS, TableContract
 from engagekit.sources.loader import SchemaMismatch, load_table, table_path
+from engagekit.sources.store import run_all
 
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str, out_root: str,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", parallel: int = 4) -> DataFrame:
     """Read the eight raw exports under their declared schemas and store one table each.
 
     Every schema is checked before anything is written, so a source with a
     missing or unreadable column fails the job and leaves no table behind.
     Rows are kept exactly as delivered. Row counts are observed while the
-    tables are written (no second scan). Returns (table_name, row_count).
+    tables are written (no second scan), by ``parallel`` concurrent jobs.
+    Returns (table_name, row_count).
     """
     frames = {c.name: load_table(spark, table_path(source_dir, c.name), c, fmt) for c in ALL_TABLES}
-    counts = []
-    for name, df in frames.items():
+    counts = {}
+
+    def store(name: str) -> None:
         seen = Observation(f"ingest_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+        frames[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             f"{out_root.rstrip('/')}/{name}")
-        counts.append((name, int(seen.get["rows"])))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        counts[name] = int(seen.get["rows"])
+
+    run_all(store, list(frames), parallel)
+    return spark.createDataFrame([(n, counts[n]) for n in frames], "table_name string, row_count bigint")
 
 
 def check_batch(df: DataFrame, contract: TableContract) -> DataFrame:

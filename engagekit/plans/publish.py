@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from engagekit.network import Network
 from engagekit.operators.quality import clean_table
 from engagekit.sources.contracts import SOURCE_TABLES
-from engagekit.sources.store import VersionedTable
+from engagekit.sources.store import VersionedTable, run_all
 
 
-def clean_tables_publish(net: Network, out_root: str) -> DataFrame:
+def clean_tables_publish(net: Network, out_root: str, parallel: int = 4) -> DataFrame:
     """Clean each of the seven source tables and commit it under ``out_root/<table>``.
 
     Rows missing a required value are dropped and one row per primary key is
     kept (earliest time, then smallest other values). Running it on its own
     output changes nothing. Rows read and published are observed during the
-    single write of each table. Returns (table_name, rows_in, rows_out).
+    single write of each table; tables are published by ``parallel``
+    concurrent jobs. Returns (table_name, rows_in, rows_out).
     """
-    counts = []
-    for contract in SOURCE_TABLES:
+    counts = {}
+
+    def publish_one(contract) -> None:
         rows_in, rows_out = Observation(f"in_{contract.name}"), Observation(f"out_{contract.name}")
         source = getattr(net, contract.name).observe(rows_in, F.count(F.lit(1)).alias("n"))
         cleaned = clean_table(source, contract).observe(rows_out, F.count(F.lit(1)).alias("n"))
         store = VersionedTable(net.spark, f"{out_root.rstrip('/')}/{contract.name}", contract.schema)
         store.commit_rows(cleaned)
-        counts.append((contract.name, int(rows_in.get["n"]), int(rows_out.get["n"])))
+        counts[contract.name] = (int(rows_in.get["n"]), int(rows_out.get["n"]))
+
+    run_all(publish_one, list(SOURCE_TABLES), parallel)
+    counts = [(name, *counts[name]) for name in (c.name for c in SOURCE_TABLES)]
     return net.spark.createDataFrame(counts, "table_name string, rows_in bigint, rows_out bigint")
 
 

@@ -60,15 +60,16 @@ PINNED: tuple[tuple[str, Callable[[Network], DataFrame]], ...] = (
 
 
 def engagement_report_refresh(net: Network, out_root: str,
-                              reports: dict[str, Callable[[Network], DataFrame]] | None = None
-                              ) -> DataFrame:
+                              reports: dict[str, Callable[[Network], DataFrame]] | None = None,
+                              parallel: int = 4) -> DataFrame:
     """Compute every report from one read of the tables and commit them together.
 
     All reports come from the same ``Network`` (one file listing per table,
     so one snapshot), with the shared per-post and per-account frames
     checkpointed once. The results become visible as one new version only
     after every report was written, so a failed run leaves the previous
-    results current. Returns (result_name, row_count).
+    results current. Reports are written by ``parallel`` concurrent jobs.
+    Returns (result_name, row_count).
     """
     reports = reports or REPORTS
     for key, build in PINNED:
@@ -80,7 +81,7 @@ def engagement_report_refresh(net: Network, out_root: str,
         seen = Observation(f"refresh_{name}")
         frames[name] = build(net).observe(seen, F.count(F.lit(1)).alias("rows"))
         observed[name] = seen
-    VersionedStore(net.spark, out_root).commit(frames)
+    VersionedStore(net.spark, out_root).commit(frames, parallel=parallel)
     counts = [(name, int(seen.get["rows"])) for name, seen in observed.items()]
     return net.spark.createDataFrame(counts, "result_name string, row_count bigint")
 

@@ -18,12 +18,17 @@ produced it, so a stream sink can skip a micro-batch it already committed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+T_ = TypeVar("T_")
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("batch_id", T.StringType(), True),
@@ -31,6 +36,30 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def run_all(action: Callable[[T_], None], items: list[T_], parallel: int = 1) -> None:
+    """Apply ``action`` to every item, on up to ``parallel`` threads (each may submit
+    Spark jobs); the first failure is raised once all submitted work has ended."""
+    if parallel <= 1 or len(items) <= 1:
+        for item in items:
+            action(item)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(action, item) for item in items]:
+            future.result()
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing what this run stored there) and read it back.
+
+    This cuts the lineage on shared storage in one job: later plans start from
+    the files (with real size statistics for join planning), and a lost
+    executor re-reads them instead of recomputing. Unlike ``checkpoint()``
+    on an unpersisted frame, the rows are computed once, not twice.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str,
                          schema: T.StructType | None = None) -> DataFrame | None:
     """Open a stored Parquet table, or None when nothing was stored there."""
@@ -79,15 +108,24 @@ class VersionedStore:
         return reader.parquet(f"{self.root}/data/version={version}/{name}")
 
     def commit(self, tables: dict[str, DataFrame], batch_id: str | None = None,
-               base_version: int | None = None) -> int:
+               base_version: int | None = None, parallel: int = 1) -> int:
         """Write every table as the version after ``base_version`` (default: the latest),
-        then log it; returns the new version number."""
+        then log it; returns the new version number.
+
+        With ``parallel`` > 1 the tables are written by that many concurrent
+        Spark jobs, which keeps a cluster busy when each table is small. The
+        log row is appended only after every write succeeded.
+        """
         version = self.head() if base_version is None else base_version
         target = version + 1
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             if name in self.schemas:
                 df = df.select(*self.schemas[name].fieldNames())
             df.write.mode("overwrite").parquet(f"{self.root}/data/version={target}/{name}")
+
+        run_all(write, list(tables.items()), parallel)
         row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_log")
