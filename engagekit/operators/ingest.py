@@ -35,15 +35,19 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "new_id"
     The rows are range-partitioned and sorted on the order, then each row's
     partition and position inside it are recorded and the rows are stored
     under the checkpoint folder: range boundaries come from sampling, so they
-    must be fixed once before the per-partition counts are taken. Partition offsets are a running sum over
-    one row per partition (a table bounded by the partition count, safe to
-    broadcast). Rows equal in every order column land in one partition and
+    must be fixed once before the per-partition counts are taken. Partition
+    offsets are a running sum over one row per partition (a table bounded by
+    the partition count, safe to broadcast). Rows equal in every order column
     take consecutive ids. No step gathers the rows into one task.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # copies equal in every order column may be many; a last key taken from
+    # the input position lets the range split them over several partitions
+    keys = [*order_by, F.col("__tie")]
     placed = materialize(
-        df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        df.withColumn("__tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id()),
         fresh_location(spark, "assign-ids"))
@@ -56,7 +60,6 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "new_id"
     return numbered.select(id_col, *df.columns)
 
 
-
 ASSIGN_IDS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY created_at ASC NULLS LAST, id ASC) AS BIGINT) AS new_id,
        id, comment_text, user_id, photo_id, created_at

@@ -179,3 +179,15 @@ def test_refresh_commits_all_reports_or_none(spark, scratch):
     with pytest.raises(RuntimeError):
         refresh.engagement_report_refresh(load_network(spark, SMALL), root, failing)
     assert refresh.stored_report(net, root, "top_tags").collect() == kept
+
+
+def test_assign_ids_with_a_hot_group_of_copies(spark):
+    import datetime as dt2
+    same = [(7, "same text", 1, 1, dt2.datetime(2020, 1, 1))] * 3000  # made-up repeated comment
+    other = [(i, f"note {i}", 2, 2, dt2.datetime(2020, 1, 2)) for i in range(100)]
+    df = spark.createDataFrame(same + other, contracts.COMMENTS.schema)
+    out = ingest.assign_ids(df, [F.col("created_at").asc_nulls_last(), F.col("id")], partitions=4)
+    ids = sorted(r.new_id for r in out.collect())
+    assert ids == list(range(1, 3101))
+    first = out.where(F.col("new_id") <= 3000).select("id").distinct().collect()
+    assert [r.id for r in first] == [7]
