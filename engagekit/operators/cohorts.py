@@ -1,5 +1,6 @@
-"""Signup-cohort analyses: engagement by (joining year, follower count) and
-the most used tags per joining year of the posting account."""
+"""Signup-cohort analyses: engagement by (joining year, follower count),
+monthly retention of signup cohorts, and the most used tags per joining
+year of the posting account."""
 
 from __future__ import annotations
 
@@ -64,6 +65,40 @@ def cohort_engagement_all_users(net: Network) -> DataFrame:
     return cohort_engagement(net, require_follower=False)
 
 
+def _month_index(ts: str) -> F.Column:
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def signup_retention(net: Network) -> DataFrame:
+    """Share of each signup-month cohort active in each later month.
+
+    An account belongs to the cohort of the month of its earliest signup
+    time; it is active in a month when it liked, commented or posted then.
+    One row per (cohort month, months since signup >= 0) with any active
+    account: cohort_size, active_accounts and retention (4 places). Activity
+    is reduced to distinct (account, month) pairs before the join, so a very
+    active account is one row per month.
+    """
+    cohort = (accounts(net).where(F.col("created_at").isNotNull())
+              .select(F.col("id").alias("user_id"), _month_index("created_at").alias("__signup")))
+    sizes = cohort.groupBy("__signup").agg(F.count("*").alias("cohort_size"))
+    acts = (net.likes.select("user_id", "created_at")
+            .unionByName(net.comments.select("user_id", "created_at"))
+            .unionByName(net.photos.select("user_id", "created_at"))
+            .where(F.col("created_at").isNotNull())
+            .select("user_id", _month_index("created_at").alias("__month")).distinct())
+    active = (acts.join(cohort, "user_id", "inner")
+              .where(F.col("__month") >= F.col("__signup"))
+              .groupBy("__signup", (F.col("__month") - F.col("__signup")).alias("months_since_signup"))
+              .agg(F.count("*").alias("active_accounts")))
+    return (active.join(sizes, "__signup", "inner")
+            .select((F.floor(F.col("__signup") / 12)).cast("bigint").alias("cohort_year"),
+                    (F.pmod(F.col("__signup"), F.lit(12)) + 1).cast("bigint").alias("cohort_month"),
+                    F.col("months_since_signup").cast("bigint"),
+                    F.col("cohort_size").cast("bigint"), F.col("active_accounts").cast("bigint"),
+                    rounded_ratio("active_accounts", "cohort_size", 4).alias("retention")))
+
+
 def cohort_top_tags(net: Network, k: int = 5) -> DataFrame:
     """Per joining year of the posting account, tags in the top ``k`` dense ranks of use."""
     owned = posts(net).select(F.col("id").alias("photo_id"), "user_id")
@@ -110,3 +145,19 @@ u AS (SELECT CAST(year(a.created_at) AS BIGINT) AS joining_year, t.tag_name, cou
 r AS (SELECT *, dense_rank() OVER (PARTITION BY joining_year ORDER BY tag_uses DESC) AS rk FROM u)
 SELECT joining_year, tag_name, CAST(tag_uses AS BIGINT) AS tag_uses FROM r WHERE rk <= 5
 """
+
+SIGNUP_RETENTION_SQL = f"""
+WITH c AS (SELECT id AS user_id, year(created_at) * 12 + month(created_at) - 1 AS s
+           FROM ({ACCOUNTS_SQL}) WHERE created_at IS NOT NULL),
+n AS (SELECT s, count(*) AS size FROM c GROUP BY s),
+a AS (SELECT DISTINCT user_id, year(created_at) * 12 + month(created_at) - 1 AS m FROM (
+        SELECT user_id, created_at FROM likes UNION ALL SELECT user_id, created_at FROM comments
+        UNION ALL SELECT user_id, created_dat FROM photos) WHERE created_at IS NOT NULL),
+r AS (SELECT c.s, a.m - c.s AS k, count(*) AS active FROM a JOIN c ON c.user_id = a.user_id
+      WHERE a.m >= c.s GROUP BY 1, 2)
+SELECT CAST(r.s // 12 AS BIGINT) AS cohort_year, CAST(r.s % 12 + 1 AS BIGINT) AS cohort_month,
+       CAST(r.k AS BIGINT) AS months_since_signup, CAST(n.size AS BIGINT) AS cohort_size,
+       CAST(r.active AS BIGINT) AS active_accounts,
+       CAST((2 * 10000 * r.active + n.size) // (2 * n.size) AS DOUBLE) / 10000 AS retention
+FROM r JOIN n ON n.s = r.s
+"""

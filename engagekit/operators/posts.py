@@ -98,6 +98,20 @@ def received_totals_all_posts(net: Network) -> DataFrame:
     return received_totals(net, complete_only=False)
 
 
+def engagement_by_post_hour(net: Network) -> DataFrame:
+    """Per weekday (0 = Monday) and hour of the post time: posts and mean engagement per post.
+
+    Shows when posting draws the most likes and comments; posts without a
+    time are left out. Mean engagement is half-up to 2 places.
+    """
+    timed = post_stats(net).where(F.col("created_at").isNotNull())
+    return (timed.groupBy(F.weekday("created_at").cast("bigint").alias("weekday"),
+                          F.hour("created_at").cast("bigint").alias("hour"))
+            .agg(F.count("*").alias("posts"), F.sum("engagement").alias("__e"))
+            .select("weekday", "hour", F.col("posts").cast("bigint"),
+                    rounded_ratio("__e", "posts", 2).alias("avg_engagement")))
+
+
 _OWNED_SQL = f"""
 SELECT s.*, a.username FROM ({POST_STATS_SQL}) s JOIN ({ACCOUNTS_SQL}) a ON a.id = s.user_id
 """
@@ -164,3 +178,10 @@ SELECT a.id AS user_id, a.username, CAST(coalesce(o.l, 0) AS BIGINT) AS likes,
        CAST(coalesce(o.c, 0) AS BIGINT) AS comments, CAST(coalesce(o.t, 0) AS BIGINT) AS tags
 FROM ({ACCOUNTS_SQL}) a LEFT JOIN o ON o.user_id = a.id
 """
+
+ENGAGEMENT_BY_POST_HOUR_SQL = f"""
+SELECT CAST(isodow(created_at) - 1 AS BIGINT) AS weekday, CAST(hour(created_at) AS BIGINT) AS hour,
+       CAST(count(*) AS BIGINT) AS posts,
+       CAST((2 * 100 * sum(engagement) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_engagement
+FROM ({POST_STATS_SQL}) WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""

@@ -72,6 +72,14 @@ def received_totals_all_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.received_totals_all_posts(load_network(spark, base_dir))
 
 
+def engagement_by_post_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.engagement_by_post_hour(load_network(spark, base_dir))
+
+
+def signup_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.signup_retention(load_network(spark, base_dir))
+
+
 def avg_tags_per_post(spark: SparkSession, base_dir: str) -> DataFrame:
     return tags.avg_tags_per_post(load_network(spark, base_dir))
 

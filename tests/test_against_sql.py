@@ -33,6 +33,8 @@ CASES = {
     "top_tags": (tags.top_tags, tags.TOP_TAGS_SQL),
     "underused_tags": (tags.underused_tags, tags.UNDERUSED_TAGS_SQL),
     "tag_engagement": (tags.tag_engagement, tags.TAG_ENGAGEMENT_SQL),
+    "engagement_by_post_hour": (posts.engagement_by_post_hour, posts.ENGAGEMENT_BY_POST_HOUR_SQL),
+    "signup_retention": (cohorts.signup_retention, cohorts.SIGNUP_RETENTION_SQL),
     "most_followed": (graph.most_followed, graph.MOST_FOLLOWED_SQL),
     "most_following": (graph.most_following, graph.MOST_FOLLOWING_SQL),
     "follow_backs": (graph.follow_backs, graph.FOLLOW_BACKS_SQL),
