@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from engagekit.session import fresh_location
-from engagekit.sources.store import VersionedStore, materialize
+from engagekit.sources.store import VersionedStore, materialize, run_all
 
 _FACTS = {
     "like_pairs": ("likes", ("photo_id", "user_id"), "likers"),
@@ -53,11 +53,12 @@ class PostStatsStore:
 
     def apply_batch(self, photos: DataFrame, likes: DataFrame | None = None,
                     comments: DataFrame | None = None, photo_tags: DataFrame | None = None,
-                    batch_id: str | None = None) -> int:
+                    batch_id: str | None = None, parallel: int = 4) -> int:
         """Fold one batch of facts into the counts; returns the committed version.
 
         ``photos`` is the post table the published rows are taken from (one row
-        per distinct id, zeros for posts without facts).
+        per distinct id, zeros for posts without facts). Independent writes
+        run as ``parallel`` concurrent jobs.
         """
         version, done = self.store.state()
         if batch_id is not None and batch_id in done:
@@ -66,16 +67,25 @@ class PostStatsStore:
         batch = {"likes": likes, "comments": comments, "photo_tags": photo_tags}
         tables = {}
         increments = []
+        pending = []
         for name, (source, cols, measure) in _FACTS.items():
             seen = self.store.table(name, version)
             if batch[source] is None:
                 tables[name] = seen
                 continue
-            fresh = materialize(batch[source].select(*cols).where(F.col(cols[1]).isNotNull())
-                                .distinct().join(seen, list(cols), "left_anti"),
-                                f"{staging}/{name}")
-            tables[name] = seen.unionByName(fresh)
-            increments.append(fresh.groupBy("photo_id").agg(F.count("*").alias(measure)))
+            pending.append((name, source, cols, measure, seen))
+        fresh = {}
+
+        def store_new_facts(item) -> None:
+            name, source, cols, _, seen = item
+            fresh[name] = materialize(batch[source].select(*cols).where(F.col(cols[1]).isNotNull())
+                                      .distinct().join(seen, list(cols), "left_anti"),
+                                      f"{staging}/{name}")
+
+        run_all(store_new_facts, pending, parallel)
+        for name, _, _, measure, seen in pending:
+            tables[name] = seen.unionByName(fresh[name])
+            increments.append(fresh[name].groupBy("photo_id").agg(F.count("*").alias(measure)))
         counts = self.store.table("counts", version)
         for inc in increments:
             counts = counts.unionByName(inc, allowMissingColumns=True)
@@ -90,4 +100,4 @@ class PostStatsStore:
                                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                           for c in _COUNTS])
                                 .withColumn("engagement", F.col("likers") + F.col("commenters")))
-        return self.store.commit(tables, batch_id, version)
+        return self.store.commit(tables, batch_id, version, parallel=parallel)

@@ -3,7 +3,9 @@
 Every job in this package is a plain DataFrame plan; the settings below are
 the ones the plans are tuned for: adaptive execution (so joins against
 aggregates pick broadcast or sort-merge at run time from real sizes, and
-skewed join partitions are split), UTC session time, and no web UI.
+skewed join partitions are split), UTC session time, RocksDB state for
+streaming deduplication, and no web UI. On a large cluster also raise
+``spark.sql.shuffle.partitions`` (adaptive execution coalesces small ones).
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # streaming deduplication keeps every key seen; RocksDB keeps that state
+    # on local disk instead of the executor heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
