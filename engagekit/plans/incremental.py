@@ -60,8 +60,8 @@ class PostStatsStore:
         per distinct id, zeros for posts without facts). Independent writes
         run as ``parallel`` concurrent jobs.
         """
-        version, done = self.store.state()
-        if batch_id is not None and batch_id in done:
+        version, done = self.store.state(batch_id)
+        if done:
             return version
         staging = fresh_location(self.store.spark, "post-stats-batch")
         batch = {"likes": likes, "comments": comments, "photo_tags": photo_tags}

@@ -81,21 +81,21 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
 
-    def state(self) -> tuple[int, set[str]]:
-        """(latest committed version, ids of every committed batch), from one read of the log."""
+    def state(self, batch_id: str | None = None) -> tuple[int, bool]:
+        """(latest committed version, whether ``batch_id`` was committed), from one
+        aggregate over the log; (0, False) before the first commit."""
         log = read_parquet_or_none(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
         if log is None:
-            return 0, set()
-        rows = log.select("version", "batch_id").collect()
-        return max((r["version"] for r in rows), default=0), {r["batch_id"] for r in rows if r["batch_id"]}
+            return 0, False
+        seen = F.lit(False) if batch_id is None else F.col("batch_id") == F.lit(batch_id)
+        row = log.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v"),
+                      F.coalesce(F.max(seen), F.lit(False)).alias("seen")).first()
+        return row["v"], row["seen"]
 
     def head(self) -> int:
         """The latest committed version; 0 before the first commit."""
         return self.state()[0]
 
-    def committed_batches(self) -> set[str]:
-        return self.state()[1]
-
     def table(self, name: str, version: int | None = None) -> DataFrame:
         """Table ``name`` of a committed version (default: the latest; empty before any)."""
         version = self.head() if version is None else version
@@ -151,7 +151,7 @@ class VersionedTable(VersionedStore):
     def merge(self, batch: DataFrame, rule, batch_id: str | None = None) -> int:
         """Commit ``rule(current rows, batch)`` as the next version, unless ``batch_id``
         was already committed; returns the current version either way."""
-        version, done = self.state()
-        if batch_id is not None and batch_id in done:
+        version, done = self.state(batch_id)
+        if done:
             return version
         return self.commit_rows(rule(self.current(version), batch), batch_id, version)
