@@ -40,8 +40,13 @@ def approx_engagement_quantiles(net: Network, quantiles: Sequence[float] = (0.5,
     return summary.select(F.inline(rows))
 
 
-def approx_monthly_active_accounts(net: Network, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct accounts with a like or comment in each calendar month."""
+def approx_monthly_active_accounts(net: Network, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct accounts with a like or comment in each calendar month.
+
+    The default precision (16384 registers, about 0.8% standard error) keeps
+    every month within 3% with high probability while each task ships one
+    12 KB sketch per month; small months are counted almost exactly.
+    """
     acts = (net.likes.select("user_id", "created_at")
             .unionByName(net.comments.select("user_id", "created_at"))
             .where(F.col("created_at").isNotNull()))
