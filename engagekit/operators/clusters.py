@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 from engagekit.network import Network
 from engagekit.operators.audience import engagement_and_activity
+from engagekit.session import fresh_location
+from engagekit.sources.store import materialize
 
 
 def user_segment_clusters(net: Network, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Every account with its learned segment (0 = least engaged ... k-1 = most)."""
-    measures = engagement_and_activity(net).select(
+    # stored once: fitting the scaler and k-means and assigning clusters each
+    # read the features, which would otherwise rerun every join behind them
+    measures = materialize(engagement_and_activity(net).select(
         "user_id", "username", "total_engagement", "total_activity",
-        F.log1p("total_activity").alias("__fa"), F.log1p("total_engagement").alias("__fe"))
+        F.log1p("total_activity").alias("__fa"), F.log1p("total_engagement").alias("__fe")),
+        fresh_location(net.spark, "segment-features"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["__fa", "__fe"], outputCol="__raw"),
         StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True),
