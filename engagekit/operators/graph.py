@@ -8,7 +8,7 @@ celebrity followed by everyone spreads over as many groups as it has edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.ranking import ties_at_max
@@ -62,6 +62,28 @@ def follow_backs(net: Network) -> DataFrame:
         F.greatest("lo_to_hi", "hi_to_lo").alias("followed_back_at"))
 
 
+def follower_growth(net: Network) -> DataFrame:
+    """Per followed account and month: new distinct followers and the running total.
+
+    A follower counts in the month of its earliest non-null follow time
+    towards the account (re-follows and repeats do not count again; edges
+    with only null times and self-follows are left out). The running total
+    is a window per account over its months, so even an account followed by
+    everyone holds one row per month.
+    """
+    first = (net.follows.where(F.col("follower_id") != F.col("followee_id"))
+             .groupBy("followee_id", "follower_id").agg(F.min("created_at").alias("t"))
+             .where(F.col("t").isNotNull()))
+    monthly = (first.groupBy(F.col("followee_id").alias("user_id"),
+                             F.year("t").cast("bigint").alias("year"),
+                             F.month("t").cast("bigint").alias("month"))
+               .agg(F.count("*").alias("new_followers")))
+    running = Window.partitionBy("user_id").orderBy("year", "month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return monthly.select("user_id", "year", "month", F.col("new_followers").cast("bigint"),
+                          F.sum("new_followers").over(running).cast("bigint").alias("total_followers"))
+
+
 MOST_FOLLOWED_SQL = f"""
 WITH f AS ({FOLLOW_COUNTS_SQL})
 SELECT user_id, username, follower_count FROM f WHERE follower_count = (SELECT max(follower_count) FROM f)
@@ -80,3 +102,14 @@ SELECT a.followee_id AS user_id, a.follower_id AS other_user_id, a.t AS followed
 FROM e a JOIN e b ON b.follower_id = a.followee_id AND b.followee_id = a.follower_id
 WHERE a.t IS NOT NULL AND b.t IS NOT NULL AND b.t > a.t
 """
+
+FOLLOWER_GROWTH_SQL = """
+WITH e AS (SELECT followee_id, follower_id, min(created_at) AS t FROM follows
+           WHERE follower_id <> followee_id GROUP BY 1, 2),
+m AS (SELECT followee_id AS user_id, CAST(year(t) AS BIGINT) AS year, CAST(month(t) AS BIGINT) AS month,
+             count(*) AS n FROM e WHERE t IS NOT NULL GROUP BY 1, 2, 3)
+SELECT user_id, year, month, CAST(n AS BIGINT) AS new_followers,
+       CAST(sum(n) OVER (PARTITION BY user_id ORDER BY year, month
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_followers
+FROM m
+"""

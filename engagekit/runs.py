@@ -124,6 +124,10 @@ def follow_backs(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.follow_backs(load_network(spark, base_dir))
 
 
+def follower_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.follower_growth(load_network(spark, base_dir))
+
+
 def activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience.activity_profile(load_network(spark, base_dir))
 

@@ -38,6 +38,7 @@ CASES = {
     "most_followed": (graph.most_followed, graph.MOST_FOLLOWED_SQL),
     "most_following": (graph.most_following, graph.MOST_FOLLOWING_SQL),
     "follow_backs": (graph.follow_backs, graph.FOLLOW_BACKS_SQL),
+    "follower_growth": (graph.follower_growth, graph.FOLLOWER_GROWTH_SQL),
     "activity_profile": (audience.activity_profile, audience.ACTIVITY_PROFILE_SQL),
     "never_liked": (audience.never_liked, audience.NEVER_LIKED_SQL),
     "inactive_users": (audience.inactive_users, audience.INACTIVE_USERS_SQL),
