@@ -22,6 +22,18 @@ from engagekit.session import fresh_location
 from engagekit.sources.store import materialize
 
 
+def _bucketed(df: DataFrame, key: str, buckets: int, path: str, name: str) -> DataFrame:
+    """Store ``df`` bucketed by ``key`` as an external table at ``path`` and open it.
+
+    Joins between tables bucketed the same way on the join key read each
+    bucket where it lies, so the edge list is shuffled once, not once per
+    iteration.
+    """
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
                       max_iter: int = 300) -> DataFrame:
     """Stationary PageRank of every account on the follow graph (follower -> followee).
@@ -30,9 +42,17 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     pairs without self-follows. Rank mass of accounts that follow nobody is
     spread evenly over all nodes. Iterates until the L1 change of the rank
     vector drops below ``tol``; ranks sum to 1.
+
+    The weighted edges are stored once bucketed by source and every rank
+    vector is stored bucketed by node with the same bucket count, so an
+    iteration shuffles only the per-destination partial sums: the edge list
+    never moves again, whatever its size.
     """
     spark = net.spark
     where = fresh_location(spark, "pagerank")
+    tag = where.rstrip("/").rsplit("/", 1)[-1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = [f"engagekit_pagerank_{tag}_{part}" for part in ("edges", "ranks0", "ranks1")]
     ids = (accounts(net).select(F.col("id").alias("node"))
            .unionByName(net.follows.select(F.col("follower_id").alias("node")))
            .unionByName(net.follows.select(F.col("followee_id").alias("node")))
@@ -45,30 +65,38 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "user_id bigint, rank double")
-    weighted = materialize(edges.join(out_degree, "src", "inner")
-                           .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
-                           f"{where}/edges")
-    ranks = nodes.select("node", "out", F.lit(1.0 / n).alias("rank"))
-    # rank mass held by accounts that follow nobody; each iteration's job
-    # observes the next value, so no separate job computes it
-    dangling = nodes.where(F.col("out") == 0).count() / n
-    for i in range(max_iter):
-        incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src", "inner")
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
-        step = (ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
-                .select("node", "out", F.col("rank").alias("previous"),
-                        (F.lit((1.0 - damping) / n)
-                         + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))
-                        .alias("rank")))
-        change = Observation("pagerank_change")
-        step = step.observe(
-            change, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"),
-            F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"))
-        ranks = materialize(step.select("node", "out", "rank"), f"{where}/ranks{i % 2}")
-        dangling = change.get["dangling"]
-        if change.get["l1"] < tol:
-            break
-    return ranks.select(F.col("node").alias("user_id"), "rank")
+    try:
+        weighted = _bucketed(edges.join(out_degree, "src", "inner")
+                             .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
+                             "src", buckets, f"{where}/edges", tables[0])
+        ranks = _bucketed(nodes.select("node", "out", F.lit(1.0 / n).alias("rank")),
+                          "node", buckets, f"{where}/ranks1", tables[2])
+        # rank mass held by accounts that follow nobody; each iteration's job
+        # observes the next value, so no separate job computes it
+        dangling = nodes.where(F.col("out") == 0).count() / n
+        final = f"{where}/ranks1"
+        for i in range(max_iter):
+            incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src", "inner")
+                        .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
+            step = (ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
+                    .select("node", "out", F.col("rank").alias("previous"),
+                            (F.lit((1.0 - damping) / n)
+                             + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))
+                            .alias("rank")))
+            change = Observation("pagerank_change")
+            step = step.observe(
+                change, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"),
+                F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"))
+            final = f"{where}/ranks{i % 2}"
+            ranks = _bucketed(step.select("node", "out", "rank"), "node", buckets, final,
+                              tables[1 + i % 2])
+            dangling = change.get["dangling"]
+            if change.get["l1"] < tol:
+                break
+    finally:
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.read.parquet(final).select(F.col("node").alias("user_id"), "rank")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
