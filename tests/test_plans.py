@@ -39,3 +39,28 @@ def test_scans_read_only_needed_columns(net):
     from engagekit.operators import posts
     text = plan_text(posts.avg_engagement_per_post(net))
     assert "image_url" not in text and "comment_text" not in text
+
+
+def test_pagerank_iteration_moves_only_partial_sums(spark, scratch):
+    """With edges and ranks bucketed alike, one iteration shuffles only the per-destination sums."""
+    from pyspark.sql import functions as F
+    from engagekit.operators.iterative import _bucketed
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        edges = _bucketed(spark.range(100).select(F.col("id").alias("src"), (F.col("id") % 7).alias("dst"),
+                                                  F.lit(1.0).alias("w")),
+                          "src", buckets, f"{scratch}/edges", "plan_test_edges")
+        ranks = _bucketed(spark.range(100).select(F.col("id").alias("node"), F.lit(1).alias("out"),
+                                                  F.lit(0.01).alias("rank")),
+                          "node", buckets, f"{scratch}/ranks", "plan_test_ranks")
+        incoming = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
+        step = ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
+        assert plan_text(step).count("Arguments: hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.sql("DROP TABLE IF EXISTS plan_test_edges")
+        spark.sql("DROP TABLE IF EXISTS plan_test_ranks")
