@@ -5,17 +5,19 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions.bands import band_sql, segment_label
 from engagekit.functions.numeric import rounded_ratio
-from engagekit.functions.ranking import ties_at_max
+from engagekit.functions.ranking import rank_distinct_desc, ties_at_max
 from engagekit.network import Network
 from engagekit.operators.measures import (
     ACCOUNTS_SQL, ACTIVITY_GIVEN_SQL, ENGAGEMENT_RECEIVED_SQL, FOLLOW_COUNTS_SQL, accounts,
     activity_given, engagement_received, follow_counts, post_ids, posts, posts_commented_per_user,
     posts_liked_per_user)
+from engagekit.session import fresh_location
+from engagekit.sources.store import materialize
 
 DEFAULT_ACTIVITY_BANDS = (150, 250)
 DEFAULT_ENGAGEMENT_BANDS = (200, 300)
@@ -111,16 +113,18 @@ def loyal_users(net: Network, top_fraction: float = 0.15) -> DataFrame:
 
     Kept: rank <= top_fraction x (number of non-bots), compared in exact
     decimals; ties share ranks, so more than that share may be kept. The
-    head count and the ranks both come from one score table (distinct scores
-    with their account counts), and the accounts are then filtered by a
-    semi-join on the admitted scores.
+    candidates are stored once; the head count and the ranks both come from
+    one numbered score table (distinct scores with their account counts),
+    and the accounts are then filtered by a semi-join on the admitted scores.
     """
     humans = bot_flags(net).where(~F.col("is_bot")).select("user_id")
-    candidates = (engagement_and_activity(net).join(humans, "user_id", "left_semi")
-                  .withColumn("__score", F.col("total_engagement") + F.col("total_activity")))
+    candidates = materialize(
+        engagement_and_activity(net).join(humans, "user_id", "left_semi")
+        .withColumn("__score", F.col("total_engagement") + F.col("total_activity")),
+        fresh_location(net.spark, "loyal-candidates"))
     scores = candidates.groupBy("__score").agg(F.count("*").alias("__n"))
-    head = scores.agg(F.sum("__n")).scalar()
-    ranked = scores.withColumn("__rank", F.dense_rank().over(Window.orderBy(F.col("__score").desc())))
+    ranked = rank_distinct_desc(scores, "__score", "__rank")
+    head = ranked.agg(F.sum("__n")).scalar()
     # both sides in one explicit decimal type: a wider implicit type could round the cut-off
     limit = (head.cast("decimal(20,0)") * F.lit(Decimal(str(top_fraction)))).cast("decimal(30,10)")
     admitted = ranked.where(F.col("__rank").cast("decimal(30,10)") <= limit).select("__score")

@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.session import fresh_location
+from engagekit.functions.ranking import number_rows
 from engagekit.sources.contracts import CONTRACTS, TableContract
-from engagekit.sources.store import materialize
 
 
 def apply_defaults(df: DataFrame, contract: TableContract | str, load_time: dt.datetime) -> DataFrame:
@@ -32,32 +31,11 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "new_id"
                start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add consecutive ids start, start+1, ... in the given order, with no gaps.
 
-    The rows are range-partitioned and sorted on the order, then each row's
-    partition and position inside it are recorded and the rows are stored
-    under the checkpoint folder: range boundaries come from sampling, so they
-    must be fixed once before the per-partition counts are taken. Partition
-    offsets are a running sum over one row per partition (a table bounded by
-    the partition count, safe to broadcast). Rows equal in every order column
-    take consecutive ids. No step gathers the rows into one task.
+    Numbering is distributed (``number_rows``): range partitions on the
+    order, per-partition positions and broadcast partition offsets. Rows
+    equal in every order column take consecutive ids.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # copies equal in every order column may be many; a last key taken from
-    # the input position lets the range split them over several partitions
-    keys = [*order_by, F.col("__tie")]
-    placed = materialize(
-        df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-        .withColumn("__part", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id()),
-        fresh_location(spark, "assign-ids"))
-    sizes = placed.groupBy("__part").agg(F.count("*").alias("__n"), F.min("__pos").alias("__first"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", "__first",
-                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    numbered = placed.join(F.broadcast(offsets), "__part", "inner").withColumn(
-        id_col, (F.lit(start) + F.col("__offset") + F.col("__pos") - F.col("__first")).cast("bigint"))
-    return numbered.select(id_col, *df.columns)
+    return number_rows(df, order_by, id_col, start, partitions)
 
 
 ASSIGN_IDS_SQL = """
