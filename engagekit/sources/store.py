@@ -18,12 +18,15 @@ produced it, so a stream sink can skip a micro-batch it already committed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import hashlib
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,3 +158,133 @@ class VersionedTable(VersionedStore):
         if done:
             return version
         return self.commit_rows(rule(self.current(version), batch), batch_id, version)
+
+
+# how a stored value and an incoming value for one key combine:
+# (current value, incoming value, whether the key came in the batch) -> new value
+Combine = Callable[[Column, Column, Column], Column]
+
+
+def earliest(current: Column, incoming: Column, _present: Column) -> Column:
+    """The smaller non-null value of the two (NULL only when both are NULL)."""
+    return F.least(current, incoming)
+
+
+def incoming_if_not_null(current: Column, incoming: Column, _present: Column) -> Column:
+    return F.coalesce(incoming, current)
+
+
+def incoming_row(current: Column, incoming: Column, present: Column) -> Column:
+    """The batch's value whenever the batch carries the key, NULL included."""
+    return F.when(present, incoming).otherwise(current)
+
+
+@dataclass(frozen=True)
+class KeyedMerge:
+    """How a batch folds into a table with one row per key.
+
+    ``reduce`` turns the batch into one row per key (the table's columns);
+    ``combine`` gives, per value column, how the stored and incoming values
+    combine (columns not named take the incoming row's value).
+    """
+    reduce: Callable[[DataFrame], DataFrame]
+    combine: dict[str, Combine] = field(default_factory=dict)
+
+
+_KEYED_LOG_SCHEMA = T.StructType(_LOG_SCHEMA.fields + [
+    T.StructField("buckets", T.IntegerType(), True),
+    T.StructField("location", T.StringType(), True),
+])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+class KeyedTable(VersionedStore):
+    """A stored table with one row per key, every version bucketed by the key.
+
+    A merge joins the stored rows with the batch reduced to one row per key
+    (a full outer join on the key) and writes the result bucketed the same
+    way. Because the stored side is already hash-partitioned by the key into
+    ``buckets`` files, only the batch is shuffled: the target, however large,
+    is read bucket by bucket and never moves across the network. Each
+    version is written to a fresh folder named in its log row (with its
+    bucket count), so a failed attempt leaves only an unlogged folder.
+    Choose ``buckets`` so one bucket of the full table is a few hundred MB.
+    """
+
+    NAME = "rows"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 keys: Sequence[str], buckets: int | None = None):
+        super().__init__(spark, root, {self.NAME: schema})
+        self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:16]
+
+    def _log_state(self, batch_id: str | None = None) -> tuple[int, bool, int | None, str | None]:
+        """(head version, whether ``batch_id`` was committed, its bucket count, its folder)."""
+        log = read_parquet_or_none(self.spark, f"{self.root}/_log", _KEYED_LOG_SCHEMA)
+        if log is None:
+            return 0, False, None, None
+        seen = F.lit(False) if batch_id is None else F.col("batch_id") == F.lit(batch_id)
+        row = log.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v"),
+                      F.coalesce(F.max(seen), F.lit(False)).alias("seen"),
+                      F.max_by("buckets", "version").alias("buckets"),
+                      F.max_by("location", "version").alias("location")).first()
+        return row["v"], row["seen"], row["buckets"], row["location"]
+
+    def _catalog_name(self, version: int) -> str:
+        return f"engagekit_keyed_{self._tag}_v{version}"
+
+    def _open(self, version: int, buckets: int | None, location: str | None) -> DataFrame:
+        if version == 0 or location is None:
+            return self.spark.createDataFrame([], self.schema)
+        name = self._catalog_name(version)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in self.schema)
+            keys = ", ".join(_quoted(k) for k in self.keys)
+            where = location.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                           f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS "
+                           f"LOCATION '{where}'")
+        return self.spark.table(name)
+
+    def current(self) -> DataFrame:
+        """The rows of the latest committed version (empty before the first)."""
+        version, _, buckets, location = self._log_state()
+        return self._open(version, buckets, location)
+
+    def merged(self, current: DataFrame, batch: DataFrame, rule: KeyedMerge) -> DataFrame:
+        """The rows after folding ``batch`` into ``current`` by ``rule``."""
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        incoming = rule.reduce(batch).select(
+            *self.keys, *[F.col(c).alias(f"__new_{c}") for c in values], F.lit(True).alias("__present"))
+        joined = current.select(*self.schema.fieldNames()).join(incoming, self.keys, "full_outer")
+        present = F.col("__present").isNotNull()
+        return joined.select(*self.keys, *[
+            rule.combine.get(c, incoming_row)(F.col(c), F.col(f"__new_{c}"), present).alias(c)
+            for c in values]).select(*self.schema.fieldNames())
+
+    def merge(self, batch: DataFrame, rule: KeyedMerge, batch_id: str | None = None) -> int:
+        """Commit ``batch`` folded into the current rows as the next version, unless
+        ``batch_id`` was already committed; returns the current version either way."""
+        version, done, buckets, location = self._log_state(batch_id)
+        if done:
+            return version
+        buckets = buckets or self.buckets
+        rows = self.merged(self._open(version, buckets, location), batch, rule)
+        target = version + 1
+        name = self._catalog_name(target)
+        where = f"{self.root}/data/version={target}/{self.NAME}-{uuid.uuid4().hex}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        (rows.write.mode("overwrite").bucketBy(buckets, *self.keys).sortBy(*self.keys)
+         .option("path", where).saveAsTable(name))
+        row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), buckets, where)]
+        self.spark.createDataFrame(row, _KEYED_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_log")
+        # catalog entries only name folders (dropping one keeps its files)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(version)}")
+        return target

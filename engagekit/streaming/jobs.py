@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from engagekit.plans.upserts import likes_target, merge_likes
+from engagekit.plans.upserts import LIKES_MERGE, likes_target
 from engagekit.sources.contracts import COMMENTS, FOLLOWS, LIKES, TableContract
 from engagekit.sources.loader import conform
-from engagekit.sources.store import VersionedTable
+from engagekit.sources.store import KeyedMerge, KeyedTable
 
 
 def stream_table(spark: SparkSession, source: str, contract: TableContract,
@@ -43,7 +43,7 @@ def _start(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery
     return writer.start()
 
 
-def _idempotent_merge(target: VersionedTable, merge, stream_name: str):
+def _idempotent_merge(target: KeyedTable, merge: KeyedMerge, stream_name: str):
     """A foreachBatch sink that merges each micro-batch once into ``target``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         target.merge(batch, merge, f"{stream_name}:{batch_id}")
@@ -59,7 +59,7 @@ def ingest_likes_stream(spark: SparkSession, source: str, target_root: str, chec
     """
     target = likes_target(spark, target_root)
     likes = stream_table(spark, source, LIKES)
-    writer = likes.writeStream.foreachBatch(_idempotent_merge(target, merge_likes, "likes"))
+    writer = likes.writeStream.foreachBatch(_idempotent_merge(target, LIKES_MERGE, "likes"))
     return _start(writer, checkpoint, available_now)
 
 
@@ -88,10 +88,9 @@ ENGAGEMENT_SCHEMA = T.StructType([
 ])
 
 
-def _replace_keys(key: str):
-    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-        return current.join(updates.select(key), key, "left_anti").unionByName(updates)
-    return merge
+# an update-mode micro-batch carries one row per changed key, which replaces
+# the stored row of that key
+REPLACE_ROWS = KeyedMerge(reduce=lambda updates: updates)
 
 
 def follow_counts_stream(spark: SparkSession, source: str, target_root: str, checkpoint: str,
@@ -111,9 +110,9 @@ def follow_counts_stream(spark: SparkSession, source: str, target_root: str, che
     counts = ends.groupBy("user_id").agg(
         F.count_if(F.col("side") == "in").alias("follower_count"),
         F.count_if(F.col("side") == "out").alias("following_count"))
-    target = VersionedTable(spark, target_root, COUNTS_SCHEMA)
+    target = KeyedTable(spark, target_root, COUNTS_SCHEMA, ("user_id",))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        _idempotent_merge(target, _replace_keys("user_id"), "follow_counts"))
+        _idempotent_merge(target, REPLACE_ROWS, "follow_counts"))
     return _start(writer, checkpoint, available_now)
 
 
@@ -135,19 +134,19 @@ def post_engagement_stream(spark: SparkSession, likes_source: str, comments_sour
     counts = events.groupBy("photo_id").agg(
         F.count_if(F.col("kind") == "like").alias("likers"),
         F.count_if(F.col("kind") == "comment").alias("commenters"))
-    target = VersionedTable(spark, target_root, ENGAGEMENT_SCHEMA)
+    target = KeyedTable(spark, target_root, ENGAGEMENT_SCHEMA, ("photo_id",))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        _idempotent_merge(target, _replace_keys("photo_id"), "post_engagement"))
+        _idempotent_merge(target, REPLACE_ROWS, "post_engagement"))
     return _start(writer, checkpoint, available_now)
 
 
 def follow_counts_result(spark: SparkSession, target_root: str) -> DataFrame:
-    return VersionedTable(spark, target_root, COUNTS_SCHEMA).current()
+    return KeyedTable(spark, target_root, COUNTS_SCHEMA, ("user_id",)).current()
 
 
 def post_engagement_result(spark: SparkSession, photos: DataFrame, target_root: str) -> DataFrame:
     """Every distinct post with its streamed counts (0 when none) and engagement."""
-    counts = VersionedTable(spark, target_root, ENGAGEMENT_SCHEMA).current()
+    counts = KeyedTable(spark, target_root, ENGAGEMENT_SCHEMA, ("photo_id",)).current()
     ids = photos.select(F.col("id").alias("photo_id")).distinct()
     return (ids.join(counts, "photo_id", "left")
             .select("photo_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
