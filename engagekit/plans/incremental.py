@@ -5,7 +5,8 @@ distinct facts seen so far (like pairs, commenter pairs, comment ids, tag
 pairs) next to the per-post counts. A batch is reduced to its distinct
 facts, anti-joined with the stored ones (and stored once, as they feed
 three writes), and only the new facts raise the counts; a replayed batch
-therefore finds nothing new and changes nothing.
+therefore finds nothing new and changes nothing. Fact tables and counts
+are stored bucketed by their keys, so no step shuffles the stored facts.
 Facts, counts and the published per-post table are committed together as
 one version.
 """
@@ -42,10 +43,18 @@ SCHEMAS["post_stats"] = T.StructType([
 
 
 class PostStatsStore:
-    """Stored per-post counts under ``root``, updated batch by batch."""
+    """Stored per-post counts under ``root``, updated batch by batch.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.store = VersionedStore(spark, root, SCHEMAS)
+    The fact tables are stored bucketed by their columns and the counts by
+    post id, so finding a batch's new facts (an anti-join), adding them (a
+    full outer join with disjoint sides) and raising the counts (a full
+    outer join on the post) read the stored side bucket by bucket: only the
+    batch and its increments are shuffled, never the facts seen so far.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        keys = {name: list(cols) for name, (_, cols, _) in _FACTS.items()}
+        self.store = VersionedStore(spark, root, SCHEMAS, {**keys, "counts": ["photo_id"]}, buckets)
 
     def current(self) -> DataFrame:
         """The published per-post table of the latest committed batch."""
@@ -83,14 +92,21 @@ class PostStatsStore:
                                       f"{staging}/{name}")
 
         run_all(store_new_facts, pending, parallel)
-        for name, _, _, measure, seen in pending:
-            tables[name] = seen.unionByName(fresh[name])
-            increments.append(fresh[name].groupBy("photo_id").agg(F.count("*").alias(measure)))
+        for name, _, cols, measure, seen in pending:
+            # new facts are disjoint from the stored ones, so this join is a
+            # union that leaves every bucket in one task (one file per bucket)
+            tables[name] = seen.join(fresh[name], list(cols), "full_outer")
+            increments.append(fresh[name].groupBy("photo_id").agg(*[
+                (F.count("*") if c == measure else F.lit(0).cast("bigint")).alias(c) for c in _COUNTS]))
         counts = self.store.table("counts", version)
-        for inc in increments:
-            counts = counts.unionByName(inc, allowMissingColumns=True)
-        counts = counts.groupBy("photo_id").agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNTS])
+        if increments:
+            added = increments[0]
+            for inc in increments[1:]:
+                added = added.unionByName(inc)
+            added = added.groupBy("photo_id").agg(*[F.sum(c).alias(f"__add_{c}") for c in _COUNTS])
+            counts = counts.join(added, "photo_id", "full_outer").select(
+                "photo_id", *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"__add_{c}", F.lit(0)))
+                              .cast("bigint").alias(c) for c in _COUNTS])
         tables["counts"] = counts
         posts = photos.groupBy("id").agg(F.min("user_id").alias("user_id"),
                                          F.min("created_at").alias("created_at"))

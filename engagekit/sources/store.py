@@ -36,6 +36,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("batch_id", T.StringType(), True),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("buckets", T.IntegerType(), True),
 ])
 
 
@@ -79,21 +80,55 @@ class VersionedStore:
     """A set of named tables under ``root`` replaced together by version commits."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 schemas: dict[str, T.StructType] | None = None):
+                 schemas: dict[str, T.StructType] | None = None,
+                 bucket_keys: dict[str, Sequence[str]] | None = None, buckets: int | None = None):
+        """``bucket_keys`` names tables stored bucketed by those columns (into
+        ``buckets`` files, default the shuffle partition count; the count of the
+        first commit is kept for later ones): joins on those columns then read
+        the stored side bucket by bucket instead of shuffling it."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
+        self.bucket_keys = {name: list(keys) for name, keys in (bucket_keys or {}).items()}
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:16]
 
     def state(self, batch_id: str | None = None) -> tuple[int, bool]:
         """(latest committed version, whether ``batch_id`` was committed), from one
         aggregate over the log; (0, False) before the first commit."""
+        version, seen, buckets = self._log_state(batch_id)
+        if buckets:
+            self.buckets = buckets
+        return version, seen
+
+    def _log_state(self, batch_id: str | None = None) -> tuple[int, bool, int | None]:
         log = read_parquet_or_none(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
         if log is None:
-            return 0, False
+            return 0, False, None
         seen = F.lit(False) if batch_id is None else F.col("batch_id") == F.lit(batch_id)
         row = log.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v"),
-                      F.coalesce(F.max(seen), F.lit(False)).alias("seen")).first()
-        return row["v"], row["seen"]
+                      F.coalesce(F.max(seen), F.lit(False)).alias("seen"),
+                      F.max_by("buckets", "version").alias("buckets")).first()
+        return row["v"], row["seen"], row["buckets"]
+
+    def _catalog_name(self, name: str, version: int) -> str:
+        return f"engagekit_store_{self._tag}_{name}_v{version}"
+
+    def _register(self, name: str, version: int) -> str:
+        """Name the bucketed folder of ``name`` in ``version`` in the session catalog."""
+        table = self._catalog_name(name, version)
+        if not self.spark.catalog.tableExists(table):
+            schema = self.schemas[name]
+            columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
+            keys = ", ".join(_quoted(k) for k in self.bucket_keys[name])
+            where = self._path(name, version).replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                           f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS "
+                           f"LOCATION '{where}'")
+        return table
+
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.root}/data/version={version}/{name}"
 
     def head(self) -> int:
         """The latest committed version; 0 before the first commit."""
@@ -107,8 +142,10 @@ class VersionedStore:
             if schema is None:
                 raise LookupError(f"nothing committed under {self.root}")
             return self.spark.createDataFrame([], schema)
+        if name in self.bucket_keys:
+            return self.spark.table(self._register(name, version))
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.root}/data/version={version}/{name}")
+        return reader.parquet(self._path(name, version))
 
     def commit(self, tables: dict[str, DataFrame], batch_id: str | None = None,
                base_version: int | None = None, parallel: int = 1) -> int:
@@ -126,10 +163,15 @@ class VersionedStore:
             name, df = item
             if name in self.schemas:
                 df = df.select(*self.schemas[name].fieldNames())
-            df.write.mode("overwrite").parquet(f"{self.root}/data/version={target}/{name}")
+            if name in self.bucket_keys:
+                keys = self.bucket_keys[name]
+                (df.write.mode("overwrite").bucketBy(self.buckets, *keys).sortBy(*keys)
+                 .option("path", self._path(name, target)).saveAsTable(self._register(name, target)))
+            else:
+                df.write.mode("overwrite").parquet(self._path(name, target))
 
         run_all(write, list(tables.items()), parallel)
-        row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.buckets)]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_log")
         return target
@@ -192,7 +234,6 @@ class KeyedMerge:
 
 
 _KEYED_LOG_SCHEMA = T.StructType(_LOG_SCHEMA.fields + [
-    T.StructField("buckets", T.IntegerType(), True),
     T.StructField("location", T.StringType(), True),
 ])
 
@@ -221,10 +262,9 @@ class KeyedTable(VersionedStore):
         super().__init__(spark, root, {self.NAME: schema})
         self.schema = schema
         self.keys = list(keys)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        self.buckets = buckets or self.buckets
 
-    def _log_state(self, batch_id: str | None = None) -> tuple[int, bool, int | None, str | None]:
+    def _keyed_state(self, batch_id: str | None = None) -> tuple[int, bool, int | None, str | None]:
         """(head version, whether ``batch_id`` was committed, its bucket count, its folder)."""
         log = read_parquet_or_none(self.spark, f"{self.root}/_log", _KEYED_LOG_SCHEMA)
         if log is None:
@@ -236,13 +276,13 @@ class KeyedTable(VersionedStore):
                       F.max_by("location", "version").alias("location")).first()
         return row["v"], row["seen"], row["buckets"], row["location"]
 
-    def _catalog_name(self, version: int) -> str:
+    def _keyed_name(self, version: int) -> str:
         return f"engagekit_keyed_{self._tag}_v{version}"
 
     def _open(self, version: int, buckets: int | None, location: str | None) -> DataFrame:
         if version == 0 or location is None:
             return self.spark.createDataFrame([], self.schema)
-        name = self._catalog_name(version)
+        name = self._keyed_name(version)
         if not self.spark.catalog.tableExists(name):
             columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in self.schema)
             keys = ", ".join(_quoted(k) for k in self.keys)
@@ -254,7 +294,7 @@ class KeyedTable(VersionedStore):
 
     def current(self) -> DataFrame:
         """The rows of the latest committed version (empty before the first)."""
-        version, _, buckets, location = self._log_state()
+        version, _, buckets, location = self._keyed_state()
         return self._open(version, buckets, location)
 
     def merged(self, current: DataFrame, batch: DataFrame, rule: KeyedMerge) -> DataFrame:
@@ -271,13 +311,13 @@ class KeyedTable(VersionedStore):
     def merge(self, batch: DataFrame, rule: KeyedMerge, batch_id: str | None = None) -> int:
         """Commit ``batch`` folded into the current rows as the next version, unless
         ``batch_id`` was already committed; returns the current version either way."""
-        version, done, buckets, location = self._log_state(batch_id)
+        version, done, buckets, location = self._keyed_state(batch_id)
         if done:
             return version
         buckets = buckets or self.buckets
         rows = self.merged(self._open(version, buckets, location), batch, rule)
         target = version + 1
-        name = self._catalog_name(target)
+        name = self._keyed_name(target)
         where = f"{self.root}/data/version={target}/{self.NAME}-{uuid.uuid4().hex}"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         (rows.write.mode("overwrite").bucketBy(buckets, *self.keys).sortBy(*self.keys)
@@ -286,5 +326,5 @@ class KeyedTable(VersionedStore):
         self.spark.createDataFrame(row, _KEYED_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_log")
         # catalog entries only name folders (dropping one keeps its files)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(version)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._keyed_name(version)}")
         return target

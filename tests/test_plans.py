@@ -95,7 +95,7 @@ def test_keyed_table_reopens_from_its_log(spark, scratch):
                                   F.lit(None).cast("timestamp_ntz").alias("created_at"))
     first = upserts.likes_target(spark, f"{scratch}/reopen", buckets=3)
     upserts.upsert_likes(first, rows, "b0")
-    spark.sql(f"DROP TABLE IF EXISTS {first._catalog_name(1)}")
+    spark.sql(f"DROP TABLE IF EXISTS {first._keyed_name(1)}")
     again = upserts.likes_target(spark, f"{scratch}/reopen", buckets=11)
     assert again.current().count() == 50
     upserts.upsert_likes(again, rows.limit(10), "b1")
