@@ -174,6 +174,10 @@ class VersionedStore:
         row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.buckets)]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_log")
+        # catalog entries only name folders (dropping one keeps its files);
+        # an older version is registered again when it is opened
+        for name in self.bucket_keys:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name, version)}")
         return target
 
 
