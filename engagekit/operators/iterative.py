@@ -1,17 +1,18 @@
 """Iterative graph analyses on the follow graph: PageRank influence and
 connected components of mutual follows.
 
-Both are loops of DataFrame joins and aggregations. Every iteration's
-result is written under the shared checkpoint folder and read back, which
-cuts the lineage (plans stay small however many iterations run, and a lost
-executor re-reads the last iteration instead of replaying all of them).
-Iterations alternate between two folders of this run, so storage holds two
-iterations at a time. Convergence is measured with an ``Observation``
-collected by that same write, so an iteration costs one Spark job.
+Both are loops of DataFrame joins and aggregations that end only when the
+result has settled. Results between steps are written under the shared
+checkpoint folder and read back, which cuts the lineage (plans stay small
+however many steps run, and a lost executor re-reads the last step instead
+of replaying all of them). Convergence is measured with an ``Observation``
+collected by that same write.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -34,19 +35,29 @@ def _bucketed(df: DataFrame, key: str, buckets: int, path: str, name: str) -> Da
     return df.sparkSession.table(name)
 
 
+class NotConverged(RuntimeError):
+    """An iteration limit was reached before the result settled."""
+
+
 def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
-                      max_iter: int = 300) -> DataFrame:
+                      max_iter: int = 1000, steps_per_write: int = 6) -> DataFrame:
     """Stationary PageRank of every account on the follow graph (follower -> followee).
 
     Nodes are all account ids plus every id in follows; edges are distinct
     pairs without self-follows. Rank mass of accounts that follow nobody is
-    spread evenly over all nodes. Iterates until the L1 change of the rank
-    vector drops below ``tol``; ranks sum to 1.
+    spread evenly over all nodes; ranks sum to 1. Iterates until the L1
+    change of one step, relative to the total rank, drops below ``tol`` and
+    raises ``NotConverged`` if ``max_iter`` steps don't get there.
+
+    Spreading mass evenly only scales the solution, so the loop solves
+    ``y = 1 + damping * (flow of y along the edges)`` and divides by the sum
+    of ``y`` at the end. No value has to come back to the driver between
+    steps, so ``steps_per_write`` of them run in each stored job.
 
     The weighted edges are stored once bucketed by source and every rank
-    vector is stored bucketed by node with the same bucket count, so an
-    iteration shuffles only the per-destination partial sums: the edge list
-    never moves again, whatever its size.
+    vector is stored bucketed by node with the same bucket count, so the
+    edge list never moves again, whatever its size; a step shuffles only the
+    per-destination partial sums.
     """
     spark = net.spark
     where = fresh_location(spark, "pagerank")
@@ -57,97 +68,103 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
            .unionByName(net.follows.select(F.col("follower_id").alias("node")))
            .unionByName(net.follows.select(F.col("followee_id").alias("node")))
            .where(F.col("node").isNotNull()).distinct())
+    if ids.isEmpty():
+        return spark.createDataFrame([], "user_id bigint, rank double")
     edges = (net.follows.where(F.col("follower_id") != F.col("followee_id"))
              .select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")).distinct())
     out_degree = edges.groupBy("src").agg(F.count("*").alias("out"))
-    nodes = materialize(ids.join(out_degree.withColumnRenamed("src", "node"), "node", "left")
-                        .select("node", F.coalesce("out", F.lit(0)).alias("out")), f"{where}/nodes")
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "user_id bigint, rank double")
     try:
         weighted = _bucketed(edges.join(out_degree, "src", "inner")
                              .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
                              "src", buckets, f"{where}/edges", tables[0])
-        ranks = _bucketed(nodes.select("node", "out", F.lit(1.0 / n).alias("rank")),
-                          "node", buckets, f"{where}/ranks1", tables[2])
-        # rank mass held by accounts that follow nobody; each iteration's job
-        # observes the next value, so no separate job computes it
-        dangling = nodes.where(F.col("out") == 0).count() / n
         final = f"{where}/ranks1"
-        for i in range(max_iter):
-            incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src", "inner")
-                        .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
-            step = (ranks.join(incoming.withColumnRenamed("dst", "node"), "node", "left")
-                    .select("node", "out", F.col("rank").alias("previous"),
-                            (F.lit((1.0 - damping) / n)
-                             + F.lit(damping) * (F.coalesce("flow", F.lit(0.0)) + F.lit(dangling / n)))
-                            .alias("rank")))
+        ranks = _bucketed(ids.select("node", F.lit(1.0).alias("rank")), "node", buckets, final, tables[2])
+        done = 0
+        while True:
+            step = ranks
+            for _ in range(steps_per_write):
+                incoming = (weighted.join(step.select(F.col("node").alias("src"), "rank"), "src", "inner")
+                            .groupBy(F.col("dst").alias("node"))
+                            .agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
+                step = (step.join(incoming, "node", "left")
+                        .select("node", F.col("rank").alias("previous"),
+                                (F.lit(1.0) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("rank")))
             change = Observation("pagerank_change")
             step = step.observe(
-                change, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"),
-                F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"))
-            final = f"{where}/ranks{i % 2}"
-            ranks = _bucketed(step.select("node", "out", "rank"), "node", buckets, final,
-                              tables[1 + i % 2])
-            dangling = change.get["dangling"]
-            if change.get["l1"] < tol:
+                change, F.coalesce(F.sum(F.abs(F.col("rank") - F.col("previous"))), F.lit(0.0)).alias("l1"),
+                F.coalesce(F.sum("rank"), F.lit(1.0)).alias("total"))
+            final = f"{where}/ranks{done // steps_per_write % 2}"
+            ranks = _bucketed(step.select("node", "rank"), "node", buckets, final,
+                              tables[1 + done // steps_per_write % 2])
+            done += steps_per_write
+            total = change.get["total"]
+            if change.get["l1"] < tol * total:
                 break
+            if done >= max_iter:
+                raise NotConverged(f"PageRank still changes by {change.get['l1'] / total:g} after {done} steps")
     finally:
         for name in tables:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.read.parquet(final).select(F.col("node").alias("user_id"), "rank")
+    return spark.read.parquet(final).select(F.col("node").alias("user_id"),
+                                            (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+def connected_components(links: DataFrame, where: str) -> DataFrame:
+    """Connected components of an undirected graph given as links (a, b).
 
+    Returns (id, component_id) for every linked node, component_id being the
+    smallest id reachable; null ends and self-links are ignored. Stored steps
+    go under ``where``, an unused folder on shared storage.
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect each larger neighbour of u to the smallest node around u."""
-    both = _both_ways(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.where(F.col("v") > F.col("u")).join(low, "u", "inner")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and each smaller neighbour of u to the smallest of them."""
-    smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    joined = smaller.join(low, "u", "inner")
-    return (joined.select(F.col("v").alias("a"), F.col("m").alias("b"))
-            .unionByName(joined.select(F.col("u").alias("a"), F.col("m").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-
-
-def mutual_follow_components(net: Network, max_rounds: int = 100) -> DataFrame:
+    Randomised contraction: each round every node points to the smallest node
+    of its closed neighbourhood under a fresh ordering of the ids (``id XOR
+    mask``), and links are redrawn between the nodes pointed to. The graph
+    shrinks by a constant factor a round on average and by at least one node
+    always, so the loop needs no round limit and ends with no link left. A
+    clique or star, of any size, is gone after one round. The pointers
+    are then followed back to the first round. Both inputs of every join are
+    stored tables, so Spark can split the join partition of a hub.
+    """
+    random_masks = random.Random(20240229)
+    edges = materialize(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{where}/links0")
+    pointers: list[DataFrame] = []
+    while not edges.isEmpty():
+        mask = F.lit(random_masks.getrandbits(62))
+        ends = edges.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
+            edges.select(F.col("b").alias("id"), F.col("a").alias("other")))
+        to = F.least(F.min(F.col("other").bitwiseXOR(mask)), F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask)
+        step = materialize(ends.groupBy("id").agg(to.alias("to")), f"{where}/pointers{len(pointers)}")
+        half = materialize(edges.join(step, edges["a"] == step["id"]).select(F.col("to").alias("a"), "b")
+                           .distinct(), f"{where}/half{len(pointers)}")
+        pointers.append(step)
+        edges = materialize(
+            half.join(step, half["b"] == step["id"])
+            .select(F.greatest("a", "to").alias("a"), F.least("a", "to").alias("b"))
+            .where(F.col("a") != F.col("b")).distinct(), f"{where}/links{len(pointers)}")
+    if not pointers:
+        return links.sparkSession.createDataFrame([], "id bigint, component_id bigint")
+    root = pointers.pop()
+    while pointers:
+        later = root.select(F.col("id").alias("to"), F.col("to").alias("root"))
+        root = materialize(pointers[-1].join(later, "to", "left")
+                           .select("id", F.coalesce("root", "to").alias("to")), f"{where}/roots{len(pointers)}")
+        pointers.pop()
+    smallest = materialize(root.groupBy("to").agg(F.min("id").alias("component_id")), f"{where}/smallest")
+    return root.join(smallest, "to").select("id", "component_id")
+
+
+def mutual_follow_components(net: Network) -> DataFrame:
     """Connected components of mutual-follow links (both directions present).
 
-    Uses alternating large-star / small-star rounds (Kiveris et al., 2014),
-    which converge in O(log^2 n) rounds, unlike min-label propagation whose
-    round count grows with the graph's diameter. At convergence every node
-    links to the smallest id of its component. Returns user_id,
-    component_id (smallest id in the component) and component_size.
+    Returns user_id, component_id (smallest id in the component) and
+    component_size.
     """
     where = fresh_location(net.spark, "components")
     pairs = reciprocal_pairs(net.follows).where(F.col("has_lo_to_hi") & F.col("has_hi_to_lo"))
-    edges = materialize(pairs.select(F.col("hi").alias("a"), F.col("lo").alias("b")), f"{where}/links")
-    previous = None
-    for i in range(max_rounds):
-        seen = Observation("components_round")
-        edges = (_small_star(_large_star(edges))
-                 .observe(seen, F.count("*").alias("n"),
-                          F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0)).alias("h"),
-                          F.coalesce(F.sum(F.col("a").cast("decimal(38,0)")), F.lit(0)).alias("sa"),
-                          F.coalesce(F.sum(F.col("b").cast("decimal(38,0)")), F.lit(0)).alias("sb")))
-        edges = materialize(edges, f"{where}/round{i % 2}")
-        state = (seen.get["n"], seen.get["h"], seen.get["sa"], seen.get["sb"])
-        if state == previous:
-            break
-        previous = state
-    labels = _both_ways(edges).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component_id"))
-    sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    labels = materialize(connected_components(pairs.select(F.col("hi").alias("a"), F.col("lo").alias("b")), where),
+                         f"{where}/labels")
+    sizes = materialize(labels.groupBy("component_id").agg(F.count("*").alias("component_size")), f"{where}/sizes")
     return labels.join(sizes, "component_id", "inner").select(
-        F.col("u").alias("user_id"), "component_id", F.col("component_size").cast("bigint"))
+        F.col("id").alias("user_id"), "component_id", F.col("component_size").cast("bigint"))

@@ -8,6 +8,7 @@ import pytest
 
 from engagekit.network import load_network
 from engagekit.operators import approx, clusters, iterative, measures
+from engagekit.session import fresh_location
 from tests.support import data_dir, duck
 
 
@@ -44,6 +45,23 @@ def test_components_match_union_find(dataset):
     assert got == expected
 
 
+def test_components_of_chains_stars_and_odd_links(spark):
+    chain = [(i, i + 1) for i in range(1000, 1400)]
+    star = [(5, i) for i in range(20, 300)]
+    odd = [(7, 7), (None, 8), (9, None), (1, 2), (2, 1), (1, 2)]
+    links = spark.createDataFrame(chain + star + odd, "a bigint, b bigint")
+    got = {r.id: r.component_id
+           for r in iterative.connected_components(links, fresh_location(spark, "test-components")).collect()}
+    expected = {i: 1000 for i in range(1000, 1401)} | {i: 5 for i in range(20, 300)} | {5: 5, 1: 1, 2: 1}
+    assert got == expected
+
+
+def test_pagerank_says_when_it_has_not_settled(spark):
+    net = load_network(spark, data_dir("sf0.001"))
+    with pytest.raises(iterative.NotConverged):
+        iterative.follower_pagerank(net, max_iter=6)
+
+
 def test_pagerank_solves_the_linear_system(dataset):
     net, con = dataset
     nodes = [r[0] for r in con.execute(
