@@ -8,6 +8,7 @@ but the last return rows with the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagekit.llm import lines, mixing, packing, quality, simhash
 from engagekit.llm.text import read
@@ -22,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents without lines that repeat earlier ones."""
-    return lines.without_repeated_lines(docs)
+    return lines.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

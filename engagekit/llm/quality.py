@@ -54,7 +54,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, _BLANKS, "")) > 0)
     counted = docs.select(
-        F.struct(*docs.columns).alias("row"), words(text).alias("w"), F.length(F.translate(text, _BLANKS, "")).cast("bigint").alias("word_chars"),
+        F.struct(*docs.columns).alias("row"), words(text).alias("w"),
+        F.length(F.translate(text, _BLANKS, "")).cast("bigint").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         lines.alias("lines"))
     counted = counted.select(
@@ -133,7 +134,10 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, min_score: float = MIN_SCORE,
 def good_documents(docs: DataFrame, trusted_ids: DataFrame, min_score: float = MIN_SCORE,
                    buckets: int = BUCKETS) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
-    return _judged_rows(docs, trusted_ids, min_score, buckets).where("kept").select("row.*")
+    # stored first: Spark would move a filter on the verdict to the scan and compute the whole verdict twice
+    judged = materialize(_judged_rows(docs, trusted_ids, min_score, buckets).select("row", "kept"),
+                         fresh_location(docs.sparkSession, "judged"))
+    return judged.where("kept").select("row.*")
 
 
 def documents_judged(spark: SparkSession, base_dir: str) -> DataFrame:
