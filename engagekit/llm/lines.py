@@ -112,17 +112,19 @@ def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> Dat
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
-    """Pairs of different lines that may match: (a, b) with a's first occurrence before b's."""
-    tokens = entries.select("key", "first", "size", F.posexplode("prefix").alias("place", "token"))
-    other = tokens.select("token", *[F.col(c).alias(f"{c}_b") for c in ("key", "first", "size", "place")])
-    overlap = F.lit(SIMILARITY / (1 + SIMILARITY)) * (F.col("size") + F.col("size_b")) - F.lit(1e-9)
-    reachable = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    """Pairs (a, b) of different lines that may match, as keys."""
+    # a row of three numbers, and both inputs alike, so that Spark shuffles it once for both
+    tokens = entries.select("key", "size", F.posexplode("prefix").alias("place", "token")).select(
+        "token", F.col("key").alias("a"), (F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("place")).alias("at_a"))
+    other = tokens.select("token", F.col("a").alias("b"), F.col("at_a").alias("at_b"))
+    size_a, size_b = F.shiftright("at_a", 32), F.shiftright("at_b", 32)
+    place_a, place_b = (F.col(c).bitwiseAND(F.lit((1 << 32) - 1)) for c in ("at_a", "at_b"))
+    overlap = F.lit(SIMILARITY / (1 + SIMILARITY)) * (size_a + size_b) - F.lit(1e-9)
     return (tokens.join(other, "token")
-            .where((F.col("first") < F.col("first_b")) & (F.col("key") != F.col("key_b"))
-                   & (F.least("size", "size_b") >= F.lit(SIMILARITY) * F.greatest("size", "size_b") - F.lit(1e-9))
-                   & (reachable >= overlap))
-            .select(F.col("key").alias("a"), F.col("first").alias("first_a"), F.col("key_b").alias("b"),
-                    F.col("first_b")).distinct())
+            .where((F.col("a") < F.col("b"))
+                   & (F.least(size_a, size_b) >= F.lit(SIMILARITY) * F.greatest(size_a, size_b) - F.lit(1e-9))
+                   & (F.least(size_a - place_a, size_b - place_b) >= overlap))
+            .select("a", "b").distinct())
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -156,16 +158,18 @@ def repeated_lines(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame
     marked = materialize(_mark_lines(docs, word_frequencies(docs), min_words), f"{where}/marked")
     firsts = materialize(marked.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")), f"{where}/firsts")
     entries = marked.join(firsts, "key").where(F.struct("doc_id", "line") == F.col("first")).select(
-        "key", "first", "size", "prefix")
+        "key", "size", "prefix")
     pairs = materialize(_candidates(entries), f"{where}/pairs")
-    wanted = (pairs.select(F.col("a").alias("key"), F.col("first_a").alias("first"))
-              .union(pairs.select("b", "first_b")).distinct().select("key", "first.doc_id", "first.line"))
-    sets = materialize(_shingle_sets(docs, wanted), f"{where}/sets")
+    ends = materialize(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(firsts, "key"),
+                       f"{where}/ends")
+    sets = materialize(_shingle_sets(docs, ends.select("key", "first.doc_id", "first.line")).join(ends, "key"),
+                       f"{where}/sets")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    later = (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-             .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("tokens_b")), "b")
+    one, two = (sets.select(F.col("key").alias(c), F.col("tokens").alias(f"tokens_{c}"), F.col("first").alias(f"first_{c}"))
+                for c in "ab")
+    later = (pairs.join(one, "a").join(two, "b")
              .where(shared >= F.lit(SIMILARITY) * (F.size("tokens_a") + F.size("tokens_b") - shared) - F.lit(1e-9))
-             .select(F.col("b").alias("later")).distinct())
+             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("later")).distinct())
     verdicts = materialize(firsts.join(later, F.col("key") == F.col("later"), "left")
                            .select("key", "first", F.col("later").isNotNull().alias("goes")), f"{where}/verdicts")
     return marked.select("doc_id", "line", "key").join(verdicts, "key").where(
