@@ -31,7 +31,7 @@ from engagekit.sources.store import materialize
 
 LENGTH = 4096
 END_ID = 2
-_KNOWN_WORDS = 500_000  # words whose ids a task remembers before it starts over
+_KNOWN_WORDS = 300_000  # words whose ids a task remembers before it starts over
 
 
 class WordTokenizer:
@@ -84,7 +84,7 @@ def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
                                     pa.array(ids.astype(np.int32)))
 
 
-def _slices(texts: list[str | None], chars: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def _slices(texts: list[str | None], chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of about ``chars`` characters, so memory follows neither batch nor table."""
     start = held = 0
     for i, text in enumerate(texts):
