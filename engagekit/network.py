@@ -47,6 +47,11 @@ class Network:
             self._frames[name] = source() if callable(source) else source
         return self._frames[name]
 
+    def open_all(self) -> None:
+        """Open every table now, so that all later results come from the files of this moment."""
+        for name in self._sources:
+            self.table(name)
+
     users = property(lambda self: self.table("users"))
     photos = property(lambda self: self.table("photos"))
     comments = property(lambda self: self.table("comments"))

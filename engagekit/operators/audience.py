@@ -70,12 +70,14 @@ def _covers_all_posts(net: Network, facts: DataFrame, raw: DataFrame, n_posts,
     """Per account id: whether ``facts`` holds a row for every existing post.
 
     A raw distinct count (no join) first keeps only accounts that touched at
-    least as many post ids as exist; only their rows, reduced to distinct
-    (account, post) pairs so repeated rows cannot pile onto one post, are
-    matched against the post list, so the exact check stays small.
+    least as many post ids as exist, and one at least. There are no more of them than a
+    post has such accounts on average, so they are broadcast. Only
+    their rows, reduced to distinct (account, post) pairs so repeated rows
+    cannot pile onto one post, are matched against the post list.
     """
-    candidates = raw.where(F.col(raw.columns[1]) >= n_posts).select("user_id")
-    exact = (facts.select("user_id", "photo_id").join(candidates, "user_id", "left_semi")
+    touched = F.col(raw.columns[1])
+    candidates = raw.where((touched >= n_posts) & (touched > 0) & (n_posts > 0)).select("user_id")
+    exact = (facts.select("user_id", "photo_id").join(F.broadcast(candidates), "user_id", "left_semi")
              .distinct()
              .join(post_ids(net), "photo_id", "left_semi")
              .groupBy("user_id").agg(F.count_distinct("photo_id").alias("__covered")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.numeric import ratio_key, rounded_ratio
@@ -34,12 +34,18 @@ def _distinct_tagging(net: Network) -> DataFrame:
     return net.shared("tagging", lambda: net.photo_tags.select("photo_id", "tag_id").distinct())
 
 
+def _name_key(name: str) -> Column:
+    """A tag name with every character lower-cased by itself, whatever stands beside it."""
+    return F.array_join(F.transform(F.regexp_extract_all(name, F.lit("(?s)."), F.lit(0)),
+                                    lambda c: F.substring(F.lower(c), 1, 1)), "")
+
+
 def categorize_tags(net: Network, categories: DataFrame | None = None) -> DataFrame:
     """Each tags row with its category, matched on lower-cased names; NULL when unmapped."""
     categories = categories if categories is not None else net.tag_categories
-    lookup = categories.groupBy(F.lower("tag_name").alias("__name")).agg(
+    lookup = categories.groupBy(_name_key("tag_name").alias("__name")).agg(
         F.min("tag_category").alias("tag_category"))
-    return (net.tags.join(lookup, F.lower(net.tags["tag_name"]) == lookup["__name"], "left")
+    return (net.tags.join(lookup, _name_key("tag_name") == lookup["__name"], "left")
             .select(F.col("id").alias("tag_id"), "tag_name", "tag_category"))
 
 

@@ -16,19 +16,18 @@ def clean_tables_publish(net: Network, out_root: str, parallel: int = 4) -> Data
 
     Rows missing a required value are dropped and one row per primary key is
     kept (earliest time, then smallest other values). Running it on its own
-    output changes nothing. Rows read and published are observed during the
-    single write of each table; tables are published by ``parallel``
+    output changes nothing. Tables are published by ``parallel``
     concurrent jobs. Returns (table_name, rows_in, rows_out).
     """
     counts = {}
 
     def publish_one(contract) -> None:
-        rows_in, rows_out = Observation(f"in_{contract.name}"), Observation(f"out_{contract.name}")
-        source = getattr(net, contract.name).observe(rows_in, F.count(F.lit(1)).alias("n"))
+        # counted apart: an observation below a shuffle counts rows again when a lost task is rerun
+        source, rows_out = getattr(net, contract.name), Observation(f"out_{contract.name}")
         cleaned = clean_table(source, contract).observe(rows_out, F.count(F.lit(1)).alias("n"))
         store = VersionedTable(net.spark, f"{out_root.rstrip('/')}/{contract.name}", contract.schema)
         store.commit_rows(cleaned)
-        counts[contract.name] = (int(rows_in.get["n"]), int(rows_out.get["n"]))
+        counts[contract.name] = (source.count(), int(rows_out.get["n"]))
 
     run_all(publish_one, list(SOURCE_TABLES), parallel)
     counts = [(name, *counts[name]) for name in (c.name for c in SOURCE_TABLES)]

@@ -72,6 +72,7 @@ def engagement_report_refresh(net: Network, out_root: str,
     Returns (result_name, row_count).
     """
     reports = reports or REPORTS
+    net.open_all()
     for key, build in PINNED:
         build(net)
         net.materialize_shared([key])

@@ -91,10 +91,9 @@ def load_table(spark: SparkSession, path: str, contract: TableContract | str,
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of one table under a folder of exports (``name.parquet`` or ``name``)."""
-    candidate = os.path.join(base_dir, f"{name}.parquet")
-    if "://" in base_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(base_dir, name)
+    with_suffix, plain = os.path.join(base_dir, f"{name}.parquet"), os.path.join(base_dir, name)
+    # a path that isn't on the local disk may be on Spark's default storage, where exports have the suffix
+    return plain if os.path.exists(plain) and not os.path.exists(with_suffix) else with_suffix
 
 
 LOAD_TABLE_SQL = "SELECT id, image_url, user_id, created_dat AS created_at FROM photos"

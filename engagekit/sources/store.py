@@ -301,6 +301,9 @@ class KeyedTable(VersionedStore):
         version, _, buckets, location = self._keyed_state()
         return self._open(version, buckets, location)
 
+    def commit(self, *args, **kwargs) -> int:
+        raise NotImplementedError("a keyed table changes by merge() only")
+
     def merged(self, current: DataFrame, batch: DataFrame, rule: KeyedMerge) -> DataFrame:
         """The rows after folding ``batch`` into ``current`` by ``rule``."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]

@@ -10,7 +10,7 @@ dropped for their age, so the deduplication state holds every key seen.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,19 @@ from engagekit.sources.loader import conform
 from engagekit.sources.store import KeyedMerge, KeyedTable
 
 
+def _is_file(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` is one file and no folder, on whatever storage Spark reads it from."""
+    files = spark.read.format("binaryFile").load(source).inputFiles()
+    return len(files) == 1 and posixpath.basename(files[0]) == posixpath.basename(source.rstrip("/"))
+
+
 def stream_table(spark: SparkSession, source: str, contract: TableContract,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming frame over a folder of export files (or one file of a folder)."""
     reader = spark.readStream.schema(contract.schema)
     folder = source
-    if source.endswith(".parquet") and not os.path.isdir(source):
-        folder, name = os.path.split(source)
+    if source.endswith(".parquet") and _is_file(spark, source):
+        folder, name = posixpath.split(source)
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
