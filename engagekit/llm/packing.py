@@ -31,7 +31,7 @@ from engagekit.sources.store import materialize
 
 LENGTH = 4096
 END_ID = 2
-_KNOWN_WORDS = 500_000  # words whose ids a task remembers before it starts over
+_KNOWN_WORDS = 300_000  # words whose ids a task remembers before it starts over
 
 
 class WordTokenizer:
@@ -52,8 +52,9 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.int32)
 
     def _learn(self, new: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
+        found = [e.ids for i in range(0, len(new), 8192)  # an encoding holds far more than its ids
+                 for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new[i:i + 8192]],
+                                                           add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], dtype=np.int64)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
