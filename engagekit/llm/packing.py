@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -31,53 +32,71 @@ from engagekit.sources.store import materialize
 
 LENGTH = 4096
 END_ID = 2
-_KNOWN_WORDS = 300_000  # words whose ids a task remembers before it starts over
+_KNOWN_WORDS = 400_000  # words whose ids a task remembers before it drops the less used half
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up; ``new`` lists those since it was emptied."""
+
+    def __init__(self, words: Iterable[bytes] = ()):
+        super().__init__((w, i) for i, w in enumerate(words))
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space, word by word.
 
     Such a tokenizer never looks across a blank, so the ids of a text are
-    those of its words in order, and each different word is encoded once.
+    those of its words in order, and a word that comes again is looked up.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task, one core
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def _learn(self, new: list[bytes]) -> None:
-        found = [e.ids for i in range(0, len(new), 8192)  # an encoding holds far more than its ids
-                 for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new[i:i + 8192]],
-                                                           add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], dtype=np.int64)
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=np.int32)])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.numbers = _Numbers()
+        self.sizes, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int64)  # by word number
+        self.ids = np.zeros(0, np.int32)  # of all words, in the order of their numbers
+
+    def _forget_rare(self) -> None:
+        kept = np.zeros(len(self.uses), dtype=bool)
+        kept[np.argsort(-self.uses, kind="stable")[:_KNOWN_WORDS // 2]] = True
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.sizes, self.uses = self.sizes[kept], self.uses[kept]
+        self.numbers = _Numbers(compress(self.numbers, kept))
+
+    def _learn(self) -> None:
+        new, self.numbers.new = self.numbers.new, []
+        sizes, ids = [self.sizes], [self.ids]
+        for i in range(0, len(new), 8192):  # an encoding holds far more than its ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(
+                [w.decode("utf-8", "replace") for w in new[i:i + 8192]], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and the number of ids of each."""
+        if len(self.numbers) > _KNOWN_WORDS:
+            self._forget_rare()
         split = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
-        if len(self.known) > _KNOWN_WORDS:
-            self._forget()
-        if new := [w for w in {w for ws in split for w in ws} if w not in self.known]:
-            self._learn(new)
+        until = np.cumsum([len(ws) for ws in split], dtype=np.int64)
+        order = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        self._learn()
+        self.uses += np.bincount(order, minlength=len(self.uses))
         # an end mark after each text is one more "word", numbered after the known ones
-        end, known = len(self.known), self.known
-        order = np.array([i for ws in split for i in (*map(known.__getitem__, ws), end)], dtype=np.int64)
-        starts, sizes = np.append(self.starts, len(self.ids)), np.append(self.sizes, 1)
-        pool = np.append(self.ids, np.int32(end_id))
+        order = np.insert(order, until, len(self.sizes))
+        sizes, pool = np.append(self.sizes, 1), np.append(self.ids, np.int32(end_id))
         each = sizes[order]
         ends = np.cumsum(each)
-        ids = pool[np.repeat(starts[order] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
-        last = np.cumsum([len(ws) + 1 for ws in split]) - 1
-        return ids, np.diff(ends[last], prepend=0)
+        starts = (np.cumsum(sizes) - sizes)[order]
+        ids = pool[np.repeat(starts - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.diff(ends[until + np.arange(len(split))], prepend=0)
 
 
 def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
