@@ -8,10 +8,14 @@ is at least 0.8. All matches are found by an exact set-similarity join:
   matching lines share a shingle among their first few (the prefix), so only
   those are joined; rare ones come first, which keeps the join small.
 * The sizes of both sets and the places of the shared shingle bound the
-  similarity a pair can still reach; the others are dropped in the join.
+  similarity a pair can still reach, and so do signatures of both sets; pairs
+  that can't reach 0.8 are dropped in the join.
 * The shingle sets of what is left are read from the texts and compared.
 
-A line goes if an earlier line, by (doc_id, line number), matches it.
+A line goes if an earlier line, by (doc_id, line number), matches it. One such
+line is enough, so lines are first compared with the earliest line that has
+the same shingle. That settles nearly all copies in a large group; only the
+lines still open are then compared with all earlier ones.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from engagekit.sources.store import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 16
+SIGNATURE = [f"bits{i}" for i in range(4)]  # 64 bits each
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
@@ -70,15 +75,30 @@ def _ordered_sets(found: shingles.Words, frequencies: np.ndarray) -> tuple[np.nd
     first[1:] = found.lines[1:] != found.lines[:-1]
     common = common[first | (np.arange(len(often)) + SHINGLE_WORDS <= last)]
     tokens = common << np.uint64(56) | hashes >> np.uint64(8)
-    order = np.lexsort((tokens, lines))
+    order = np.argsort(tokens)
+    if len(lines) and lines[-1] < 1 << 16:
+        lines = lines.astype(np.uint16)  # sorted by radix
+    order = order[np.argsort(lines[order], kind="stable")]
     tokens, lines = tokens[order], lines[order]
     fresh = np.ones(len(tokens), dtype=bool)
     fresh[1:] = (tokens[1:] != tokens[:-1]) | (lines[1:] != lines[:-1])
     return tokens[fresh], lines[fresh]
 
 
+def _signatures(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """Of each set, the parity of its tokens in each of 256 classes, as four numbers.
+
+    A token in only one of two sets changes one bit, so two signatures never
+    differ in more bits than the sets differ in tokens.
+    """
+    bits = np.uint64(1) << (tokens & np.uint64(63))
+    which = tokens >> np.uint64(6) & np.uint64(3)
+    return [np.bitwise_xor.reduceat(np.where(which == np.uint64(i), bits, np.uint64(0)), begins).view(np.int64)
+            for i in range(len(SIGNATURE))]
+
+
 def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> DataFrame:
-    """(doc_id, line, key, size, prefix) of every line with ``min_words`` words; equal lines have equal keys."""
+    """(doc_id, line, key, size, prefix, signature) of lines with ``min_words`` words; equal lines have equal keys."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)  # RARITY_BUCKETS numbers
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,32 +123,41 @@ def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> Dat
                     pa.array(ids[start + doc][kept]), pa.array(line_no[kept].astype(np.int32)),
                     pa.array(keys[kept].view(np.int64)), pa.array(sizes[kept].astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix[kept])]).astype(np.int32)),
-                                             pa.array(tokens[taken].view(np.int64)))],
-                    names=["doc_id", "line", "key", "size", "prefix"])
+                                             pa.array(tokens[taken].view(np.int64))),
+                    *[pa.array(bits[kept]) for bits in _signatures(tokens, begin)]],
+                    names=["doc_id", "line", "key", "size", "prefix", *SIGNATURE])
 
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        mark, "doc_id bigint, line int, key bigint, size int, prefix array<bigint>")
-
-
-def _candidates(entries: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines that may match, as keys."""
-    # a row of three numbers, and both inputs alike, so that Spark shuffles it once for both
-    tokens = entries.select("key", "size", F.posexplode("prefix").alias("place", "token")).select(
-        "token", F.col("key").alias("a"), (F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("place")).alias("at_a"))
-    other = tokens.select("token", F.col("a").alias("b"), F.col("at_a").alias("at_b"))
-    size_a, size_b = F.shiftright("at_a", 32), F.shiftright("at_b", 32)
-    place_a, place_b = (F.col(c).bitwiseAND(F.lit((1 << 32) - 1)) for c in ("at_a", "at_b"))
-    overlap = F.lit(SIMILARITY / (1 + SIMILARITY)) * (size_a + size_b) - F.lit(1e-9)
-    return (tokens.join(other, "token")
-            .where((F.col("a") < F.col("b"))
+        mark, "doc_id bigint, line int, key bigint, size int, prefix array<bigint>, "
+        + ", ".join(f"{c} bigint" for c in SIGNATURE))
+
+
+def _shared_shingles(entries: DataFrame, where: str) -> DataFrame:
+    """One row per line and prefix shingle that another line has in its prefix too."""
+    tokens = entries.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
+    # most shingles occur once; without them little is left to join
+    shared = materialize(tokens.groupBy("token").count().where("count > 1").select("token"), f"{where}/tokens")
+    return materialize(tokens.join(shared, "token"), f"{where}/shared")
+
+
+def _candidates(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """(later, earlier): keys of ``lines`` with those of earlier ``others`` that may match, both from `_shared_shingles`."""
+    one, two = lines.alias("one"), others.alias("two")
+    size_a, size_b, place_a, place_b = (F.col(c) for c in ("one.size", "two.size", "one.place", "two.place"))
+    both = size_a + size_b
+    overlap = F.lit(SIMILARITY / (1 + SIMILARITY)) * both - F.lit(1e-9)
+    differing = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"two.{c}"))) for c in SIGNATURE), F.lit(0))
+    return (one.join(two, F.col("one.token") == F.col("two.token"))
+            .where((F.col("two.first") < F.col("one.first"))
                    & (F.least(size_a, size_b) >= F.lit(SIMILARITY) * F.greatest(size_a, size_b) - F.lit(1e-9))
-                   & (F.least(size_a - place_a, size_b - place_b) >= overlap))
-            .select("a", "b").distinct())
+                   & (F.least(size_a - place_a, size_b - place_b) >= overlap)
+                   & (differing <= both - 2 * overlap))
+            .select(F.col("one.key").alias("later"), F.col("two.key").alias("earlier")).distinct())
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(key, tokens): the full shingle sets of the ``wanted`` lines (key, doc_id, line), read from their texts."""
+    """(key, tokens): the full shingle sets of the ``wanted`` lines (doc_id, lines), read from their texts."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, sets = [], []
@@ -141,11 +170,25 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                                 .view(np.int64))
             yield pd.DataFrame({"key": keys, "tokens": sets})
 
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key")).alias("lines"))  # one document's
-    return docs.select("doc_id", "text").join(lists, "doc_id").select("text", "lines").mapInPandas(
+    return docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "lines").mapInPandas(
         cut, "key bigint, tokens array<bigint>").dropDuplicates(["key"])
 
 
+def _matched(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, where: str) -> DataFrame:
+    """(key) of every line that really matches an earlier one among ``pairs``."""
+    pairs = materialize(pairs, f"{where}/pairs")
+    wanted = (pairs.select(F.col("later").alias("key")).union(pairs.select("earlier")).distinct().join(firsts, "key")
+              .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "key")).alias("lines")))  # one document's
+    # stored, so that Spark knows its size before it decides whether the texts are shuffled
+    sets = materialize(_shingle_sets(docs, materialize(wanted, f"{where}/wanted")), f"{where}/sets")
+    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return materialize(
+        pairs.join(sets.select(F.col("key").alias("later"), F.col("tokens").alias("tokens_a")), "later")
+        .join(sets.select(F.col("key").alias("earlier"), F.col("tokens").alias("tokens_b")), "earlier")
+        .where(shared >= F.lit(SIMILARITY) * (F.size("tokens_a") + F.size("tokens_b") - shared) - F.lit(1e-9))
+        .select(F.col("later").alias("key")).distinct(), f"{where}/matched")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, line) of every line that matches an earlier one; lines count from 0.
 
@@ -157,19 +200,13 @@ def repeated_lines(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame
     where = fresh_location(docs.sparkSession, "lines")
     marked = materialize(_mark_lines(docs, word_frequencies(docs), min_words), f"{where}/marked")
     firsts = materialize(marked.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")), f"{where}/firsts")
-    entries = marked.join(firsts, "key").where(F.struct("doc_id", "line") == F.col("first")).select(
-        "key", "size", "prefix")
-    pairs = materialize(_candidates(entries), f"{where}/pairs")
-    ends = materialize(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct().join(firsts, "key"),
-                       f"{where}/ends")
-    sets = materialize(_shingle_sets(docs, ends.select("key", "first.doc_id", "first.line")).join(ends, "key"),
-                       f"{where}/sets")
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    one, two = (sets.select(F.col("key").alias(c), F.col("tokens").alias(f"tokens_{c}"), F.col("first").alias(f"first_{c}"))
-                for c in "ab")
-    later = (pairs.join(one, "a").join(two, "b")
-             .where(shared >= F.lit(SIMILARITY) * (F.size("tokens_a") + F.size("tokens_b") - shared) - F.lit(1e-9))
-             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("later")).distinct())
+    entries = marked.join(firsts, "key").where(F.struct("doc_id", "line") == F.col("first")).drop("doc_id", "line")
+    lines = _shared_shingles(entries, where)
+    earliest = lines.groupBy("token").agg(F.min(F.struct("first", "key", "size", "place", *SIGNATURE)).alias("of")).select(
+        "token", "of.*")
+    settled = _matched(docs, _candidates(lines, materialize(earliest, f"{where}/earliest")), firsts, f"{where}/settled")
+    rest = _matched(docs, _candidates(lines.join(settled, "key", "left_anti"), lines), firsts, f"{where}/rest")
+    later = settled.union(rest).select(F.col("key").alias("later"))
     verdicts = materialize(firsts.join(later, F.col("key") == F.col("later"), "left")
                            .select("key", "first", F.col("later").isNotNull().alias("goes")), f"{where}/verdicts")
     return marked.select("doc_id", "line", "key").join(verdicts, "key").where(
