@@ -133,12 +133,13 @@ def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> Dat
         + ", ".join(f"{c} bigint" for c in SIGNATURE))
 
 
-def _shared_shingles(entries: DataFrame, where: str) -> DataFrame:
-    """One row per line and prefix shingle that another line has in its prefix too."""
-    tokens = entries.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
-    # most shingles occur once; without them little is left to join
-    shared = materialize(tokens.groupBy("token").count().where("count > 1").select("token"), f"{where}/tokens")
-    return materialize(tokens.join(shared, "token"), f"{where}/shared")
+def _shared_shingles(marked: DataFrame, firsts: DataFrame, where: str) -> DataFrame:
+    """One row per different line and prefix shingle that another line has in its prefix too."""
+    tokens = marked.select("key", F.posexplode("prefix").alias("place", "token"))
+    # most shingles are in one line only; without them little is left to join
+    shared = materialize(tokens.groupBy("token").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+                         .where("least < most").select("token"), f"{where}/tokens")
+    return materialize(tokens.join(shared, "token").distinct().join(firsts, "key"), f"{where}/shared")
 
 
 def _candidates(lines: DataFrame, others: DataFrame) -> DataFrame:
@@ -199,9 +200,9 @@ def repeated_lines(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame
     """
     where = fresh_location(docs.sparkSession, "lines")
     marked = materialize(_mark_lines(docs, word_frequencies(docs), min_words), f"{where}/marked")
-    firsts = materialize(marked.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")), f"{where}/firsts")
-    entries = marked.join(firsts, "key").where(F.struct("doc_id", "line") == F.col("first")).drop("doc_id", "line")
-    lines = _shared_shingles(entries, where)
+    firsts = materialize(marked.groupBy("key").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), *[F.min(c).alias(c) for c in ("size", *SIGNATURE)]), f"{where}/firsts")
+    lines = _shared_shingles(marked, firsts, where)
     earliest = lines.groupBy("token").agg(F.min(F.struct("first", "key", "size", "place", *SIGNATURE)).alias("of")).select(
         "token", "of.*")
     settled = _matched(docs, _candidates(lines, materialize(earliest, f"{where}/earliest")), firsts, f"{where}/settled")
