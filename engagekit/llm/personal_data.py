@@ -44,11 +44,13 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Señor", "Se
 _TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TITLES)})\.? "
 _NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
 TITLED_NAME = rf"{_TITLE}{_NAME}(?: {_NAME})?"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}+",
     "hex secret": r"(?<![\p{L}\p{N}])(?:(?=[a-f]*+\d)[0-9a-f]{24,}|(?=[A-F]*+\d)[0-9A-F]{24,})(?![\p{L}\p{N}])",
     "secret": r"(?<![\p{L}\p{N}_-])(?=[A-Za-z_-]*+\d)(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}(?![\p{L}\p{N}_-])",
-    "IP address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "IP address": rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
     "card, account or social security number": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone number": r"(?<![\d.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",
     "name": TITLED_NAME,
@@ -95,17 +97,34 @@ def _word(word: str, seed: int, alphabets: tuple[str, ...] = ALPHABETS) -> str:
             f"s -> if(s.size = 1, s.c, substr({letters}, s.first + s.v, 1))), '')")
 
 
+def _is_address(value: str) -> str:
+    return f"{value} rlike {_quoted(f'^{ADDRESS}$')}"
+
+
+def _identity(value: str) -> str:
+    """SQL for what all spellings of the detected ``value`` have in common, and no other value has.
+
+    It leaves out just what a surrogate takes over unchanged or doesn't
+    depend on, so that different values have different surrogates.
+    """
+    return rf"""case
+        when {_is_address(value)} then array_join(transform(split({value}, '[.]'), o -> cast(cast(o as int) as string)), '.')
+        when contains({value}, '@') or not {value} rlike '[0-9]' then lower({value})
+        else lower(regexp_replace({value}, '^[+]\\d+(?=[ .(-])|[ .()-]', ''))
+    end"""
+
+
 def surrogate(value: str, seed: int) -> str:
     """SQL for the surrogate of the detected ``value`` (a SQL expression)."""
     octets = (f"transform(split({value}, '[.]'), o -> "
-              "named_struct('c', o, 'first', 0, 'size', 256, 'v', cast(o as int) % 256))")
+              "named_struct('c', o, 'first', 0, 'size', 256, 'v', cast(o as int)))")
     title = f"regexp_extract({value}, {_quoted(f'^(?:{_TITLE})?')}, 0)"
     names = f"split(substr({value}, length({title}) + 1), ' ')"
     country = rf"regexp_extract({value}, '^[+]\\d+(?=[ .(-])', 0)"
     return f"""case
         when contains({value}, '@') then concat(
             {_word(f"regexp_extract({value}, '^(.*)[.][^.]+$', 1)", seed)}, regexp_extract({value}, '[.][^.]+$', 0))
-        when {value} rlike '^[0-9]+([.][0-9]+){{3}}$' then
+        when {_is_address(value)} then
             array_join(transform({_permuted(octets, seed)}, s -> cast(s.v as string)), '.')
         when {value} rlike '^([0-9a-f]{{24,}}|[0-9A-F]{{24,}})$' and {value} rlike '[A-Fa-f]' then
             if({value} rlike '[a-f]', {_word(value, seed, HEX[:1])}, {_word(value, seed, HEX[1:])})
@@ -130,9 +149,8 @@ def _replaced(docs: DataFrame, seed: int) -> DataFrame:
     text = F.when(F.size("__values") > 0, F.expr(
         "array_join(transform(split(text, __pattern, -1), (t, i) -> concat(t, coalesce(get(__new, i), ''))), '')"))
     # spellings that differ in case or separators are one value
-    pairs = F.expr(r"""transform(__values, (v, i) -> named_struct(
-        'value', xxhash64(lower(regexp_replace(v, '^[+]\\d+(?=[ .(-])|[ ()-]', ''))),
-        'surrogate', xxhash64(lower(regexp_replace(get(__new, i), '^[+]\\d+(?=[ .(-])|[ ()-]', '')))))""")
+    pairs = F.expr(f"""transform(arrays_zip(__values, __new), p -> named_struct(
+        'value', xxhash64({_identity('p.__values')}), 'surrogate', xxhash64({_identity('p.__new')})))""")
     return found.select(*[F.coalesce(text, F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns],
                         pairs.alias("__pairs"))
 

@@ -157,6 +157,14 @@ def test_surrogates_keep_format_and_identity(docs, prose):
     assert sorted((r.doc_id, r.text or "") for r in again) == sorted((r.doc_id, r.text or "") for r in frame.collect())
 
 
+def test_spellings_of_an_address_share_a_surrogate(docs):
+    # all addresses and names are made up for this test
+    texts = ["10.0.0.1", "010.0.0.1", "44.1.1.1", "300.1.1.1", "Mr Abc De", "Mr Ab Cde"]
+    got = [r.text for r in personal_data.replace_personal_data(docs(list(enumerate(texts))), "a key").orderBy("doc_id").collect()]
+    assert got[0] == got[1] != texts[0] and got[2] not in (texts[2], got[0]) and got[3] == texts[3]
+    assert all(int(x) < 256 for x in got[0].split("."))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, no_ids = docs([]), spark.createDataFrame([], "doc_id bigint")
     assert quality.judge(none, no_ids).count() == 0
