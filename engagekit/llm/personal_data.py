@@ -46,13 +46,32 @@ _NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
 TITLED_NAME = rf"{_TITLE}{_NAME}(?: {_NAME})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+# International calling codes: none is the beginning of another.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+COUNTRY_CODE = rf"^[+](?:\d{{1,3}}(?=[ ./(-])|{_COUNTRY})"
+_DATE = r"\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d)"
+# The more exact forms come first, so that a number next to a phone number isn't taken for a part of it.
+PHONES = (
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",  # +14155550123
+    r"\+\d{2,3}[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]\d\d){4}",  # +33 6 12 34 56 78
+    r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![ .-]?\d)",  # +44 20 7946 0958
+    r"\+\d(?:[ ./-]?\(?\d\)?){7,14}",  # +49 30 12345678
+    rf"(?!{_DATE})0\d(?:[ .-]?\d\d){{4}}",  # 06 12 34 56 78
+    rf"(?!{_DATE})(?=\(?(?:\d[ ./)-]{{0,3}}){{9}})(?:\(0\d{{1,5}}\)|0\d{{1,5}})(?: ?[/-] ?|[ .])?"
+    r"(?:\d{5,9}|\d{2,5}(?:[ .-]\d{2,5}){1,3})",  # 030 12345678, 0171/1234567, 044 123 45 67
+    r"(?:\([2-9]\d\d\)|[2-9]\d\d)[ .-]?[2-9]\d\d[ .-]?\d{4}",  # 4155550123
+    r"[6-9]\d{4}[ -]\d{5}",  # 98765 43210
+    r"[5-9]\d\d(?:[ .-]\d\d){3}",  # 612 34 56 78
+    r"(?<!\d[ .-])[2-9]\d(?: \d\d){3}(?! ?\d)",  # 22 33 44 55
+)
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}+",
     "hex secret": r"(?<![\p{L}\p{N}])(?:(?=[a-f]*+\d)[0-9a-f]{24,}|(?=[A-F]*+\d)[0-9A-F]{24,})(?![\p{L}\p{N}])",
     "secret": r"(?<![\p{L}\p{N}_-])(?=[A-Za-z_-]*+\d)(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}(?![\p{L}\p{N}_-])",
     "IP address": rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
     "card, account or social security number": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone number": r"(?<![\d.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",
+    "phone number": rf"(?<![\p{{L}}\d+]|\d\.)(?:{'|'.join(PHONES)})(?!\d)"
+                    r"|(?<![\d.+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)",
     "name": TITLED_NAME,
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -110,7 +129,7 @@ def _identity(value: str) -> str:
     return rf"""case
         when {_is_address(value)} then array_join(transform(split({value}, '[.]'), o -> cast(cast(o as int) as string)), '.')
         when contains({value}, '@') or not {value} rlike '[0-9]' then lower({value})
-        else lower(regexp_replace({value}, '^[+]\\d+(?=[ .(-])|[ .()-]', ''))
+        else lower(regexp_replace({value}, {_quoted(COUNTRY_CODE + '|[ ./()-]')}, ''))
     end"""
 
 
@@ -120,7 +139,7 @@ def surrogate(value: str, seed: int) -> str:
               "named_struct('c', o, 'first', 0, 'size', 256, 'v', cast(o as int)))")
     title = f"regexp_extract({value}, {_quoted(f'^(?:{_TITLE})?')}, 0)"
     names = f"split(substr({value}, length({title}) + 1), ' ')"
-    country = rf"regexp_extract({value}, '^[+]\\d+(?=[ .(-])', 0)"
+    country = f"regexp_extract({value}, {_quoted(COUNTRY_CODE)}, 0)"
     return f"""case
         when contains({value}, '@') then concat(
             {_word(f"regexp_extract({value}, '^(.*)[.][^.]+$', 1)", seed)}, regexp_extract({value}, '[.][^.]+$', 0))

@@ -165,6 +165,24 @@ def test_spellings_of_an_address_share_a_surrogate(docs):
     assert all(int(x) < 256 for x in got[0].split("."))
 
 
+def test_phone_numbers_are_found_in_any_grouping(docs):
+    # all numbers are made up for this test
+    phones = ["+14155550123", "+1 415-555-0123", "4155550123", "(415) 555-0123", "06 12 34 56 78", "0612345678", "06.12.34.56.78",
+              "+33 6 12 34 56 78", "+33612345678", "+49 30 12345678", "030 12345678", "(030) 12345678", "0171/1234567",
+              "044 123 45 67", "01234 567 890", "07700 900123", "+44 (0)20 7946 0958", "+44 20 7946 0958", "+41 44 123 45 67",
+              "98765 43210", "+91 98765 43210", "612 34 56 78", "22 33 44 55", "+45 22 33 44 55", "+9 (999) 999-9999"]
+    others = ["on 01-02-2024 10:30", "01.02.2024 11 people", "at 1700000000 s", "rows 10 20 30 40 50 60", "0.123456789", "$1,000,000.00",
+              "2024-10-11 12:30:15", "1 + 1 = 2", "pages 100-200", "v1.22.333"]
+    got = {r.doc_id: r for r in personal_data.replace_personal_data(
+        docs([(i, f"call {x}, or write") for i, x in enumerate(phones + others)]), "a key").collect()}
+    new = [got[i].text[5:-10] for i in range(len(phones + others))]
+    for x, y in zip(phones, new):
+        digits = re.sub(r"^\+(1|9 |33|4[1459]|91)|\D", "", x), re.sub(r"^\+(1|9 |33|4[1459]|91)|\D", "", y)
+        assert re.sub(r"\d", "9", x) == re.sub(r"\d", "9", y) and digits[0] != digits[1], (x, y)
+    assert new[len(phones):] == others and all(got[i].n_replaced == 1 for i in range(len(phones)))
+    assert new[0][2:] == re.sub(r"\D", "", new[1])[1:] == new[2] and new[7].replace(" ", "") == new[8]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, no_ids = docs([]), spark.createDataFrame([], "doc_id bigint")
     assert quality.judge(none, no_ids).count() == 0
