@@ -190,10 +190,11 @@ def _matched(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, where: str) -
         .select(F.col("later").alias("key")).distinct(), f"{where}/matched")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """(doc_id, line) of every line that matches an earlier one; lines count from 0.
 
-    Lines with fewer than ``min_words`` words stay: they repeat by chance.
+    Lines under five words match equal ones only. Blank lines stay, and so do
+    lines with fewer than ``min_words`` words.
     NULL and empty texts have no lines to remove, and documents with a NULL
     doc_id are left alone. Rows that repeat a doc_id are the same document:
     their lines keep or lose their places together.
@@ -214,7 +215,7 @@ def repeated_lines(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame
         F.col("goes") | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """``docs`` with the same rows and columns, and texts without the lines that repeat earlier ones."""
     @F.pandas_udf("string")
     def rest(texts: pd.Series, gone: pd.Series) -> pd.Series:

@@ -62,13 +62,13 @@ def test_lines_that_match_earlier_ones_go(docs, prose):
             (3, edited(base[2], 30, "y") + "\n" + base[3] + "\n" + base[3]), (4, "short line\n" + edited(base[4], 20, "z")),
             (5, base[4]), (6, edited(base[5], 30, "p")), (7, edited(edited(base[5], 30, "p"), 58, "q"))] + ODD
     every = [(i, n, x) for i, t in sorted({r for r in rows if r[1]}) for n, x in enumerate(t.split("\n"))
-             if len(x.split()) >= 5]
+             if x.split()]
     want = {(i, n) for k, (i, n, x) in enumerate(every) if any(similar(x, y) for _, _, y in every[:k])}
     assert {(r.doc_id, r.line) for r in lines.repeated_lines(docs(rows)).collect()} == want and len(want) >= 4
     rest = lines.without_repeated_lines(docs(rows))
     texts = {r.doc_id: r.text for r in rest.collect()}
     assert rest.columns == docs(rows).columns and rest.count() == len(rows)
-    assert texts[2] == "short line" and texts[900] is None and texts[901] == ""
+    assert texts[2] == "short line" and "short line" not in texts[4] and texts[902] == ODD[2][1] and texts[900] is None and texts[901] == ""
 
 
 def test_passages_inside_other_text_are_found(docs, prose):
