@@ -129,6 +129,32 @@ def test_licences_are_found_whatever_their_spelling(spark, docs, prose):
     assert got == {1: (["MIT"], True), 2: (["MIT"], False), 3: (["Apache-2.0", "CC-BY-NC-4.0"], False)}
 
 
+def test_common_licence_files_and_headers_are_found(spark, docs, prose):
+    known = spark.createDataFrame(licences.KNOWN, "licence string, text string")
+    text = {name: t for name, t in sorted(licences.KNOWN, key=lambda k: len(k[1]))}  # the longest of each
+    apache = """# Copyright 2020 Some Body
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software"""
+    bsd = text["BSD-3-Clause"].replace("the copyright holder nor", "Some Body, Inc. nor").replace("1. ", "* ").replace("2. ", "* ")
+    gnu = text["GPL-3.0"]
+    rows = [(1, "MIT License\n\nCopyright (c) 2020 Some Body\n\n" + text["MIT"]),
+            (2, f"{prose(1, 30)}\n\nThe MIT License (MIT)\n\n{text['MIT']}\n\n{prose(2, 30)}"), (3, apache),
+            (4, "BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n\n" + bsd.replace("* Neither", "3. Neither")),
+            (5, gnu), (6, text["Apache-2.0"]), (7, prose(3, 9) + "\n" + text["MPL-2.0"]), (8, text["LGPL-2.1"]),
+            (9, "\n\n".join(" ".join(x.split()) for x in text["Apache-2.0"].split("\n\n")))]
+    got = {r.doc_id: (r.licences, r.whole_text) for r in licences.find_licences(docs(rows), known).collect()}
+    assert {i: v for i, v in got.items() if i not in (5, 8)} == {
+        1: (["MIT"], True), 2: (["MIT"], False), 3: (["Apache-2.0"], False), 4: (["BSD-3-Clause"], True),
+        6: (["Apache-2.0"], True), 7: (["MPL-2.0"], False), 9: (["Apache-2.0"], True)}
+    assert "GPL-3.0" in got[5][0] and got[5][1] and "LGPL-2.1" in got[8][0] and got[8][1]
+
+
 def test_surrogates_keep_format_and_identity(docs, prose):
     # all persons, numbers and keys are made up for this test
     texts = {1: "Mail Foo.Bar@x-y.org or foo.bar@X-Y.org, call +1 (017) 555-7713 or 017-555-7713.",
