@@ -100,13 +100,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group, with all their columns.
+    """One row of ``docs`` from each group, with all its columns: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are the same document and stay or go together.
+    Rows count one by one, also if they repeat a doc_id. Rows without a doc_id
+    are kept only where nothing else in their group has one.
     """
-    kept = (near_duplicates(docs, shingle_words, max_bits)
-            .where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi")
+    # stored, so that each row keeps its number
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), fresh_location(docs.sparkSession, "rows"))
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__row")).alias("first"))
+            .select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def documents_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,6 +46,13 @@ def test_simhash_groups_match_brute_force(docs, prose):
     assert {r.doc_id for r in kept.collect()} == set(groups.values())
 
 
+def test_one_row_of_each_group_stays(docs, prose):
+    one, two, three = (prose(i, 300) for i in range(3))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, edited(two, 9, "changed")), (None, two), (5, three), (4, three)]
+    kept = simhash.keep_one_per_group(docs(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text[:20]) for r in kept) == [(0, two[:20]), (1, one[:20]), (4, three[:20])]
+
+
 def shingle_set(line):
     words = line.split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
