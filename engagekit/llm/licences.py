@@ -117,7 +117,7 @@ SPELLINGS = [
 ]
 # A title at the beginning of a text or paragraph, with its version and address.
 TITLE = (r"(?m)(?:\A\s*|(?<=\n)[^\S\n]*\n)[^\p{L}\p{N}\n]*(?:the )?(?:(?:mit|expat|x11|isc|apache|zlib|mozilla public|"
-         r"gnu (?:lesser |library |affero )?general public|(?:(?:new|modified|simplified|revised|[0-4][- ]clause) )*0?bsd"
+         r"gnu (?:lesser |library |affero )?general public|(?:(?:new|modified|simplified|revised|[0-4][- ]clause) ){0,4}0?bsd"
          r"(?:[- ][0-4][- ]clause)?) licen[cs]e)(?:[^\S\n]*\([^)\n]*\))?[^\p{L}\p{N}\n]*"
          r"(?:\s*version \d[\d.]*(?:, \w+(?: \d+)?(?: \d{4})?)?[^\S\n]*)?(?:\s*https?://\S+[^\S\n]*)?$")
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright\b(?!,|\s+(?:notice|holder|owner|licen|law|interest|statement|disclaimer|treat|and |or |on |in |to |is |the ))|\(c\)(?! (?:you|if|the|to|any|an?|all|in) )|©|all rights reserved)[^\n]*$"

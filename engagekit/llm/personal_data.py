@@ -42,7 +42,7 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Señor", "Se
           "Monsieur", "Madame", "Mme", "Mlle", "Г-н", "Г-жа", "Κύριος", "Κυρία")
 
 _TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(TITLES)})\.? "
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{L}"
+_NAME = r"\p{Lu}[\p{L}'’-]{0,100}\p{L}"
 TITLED_NAME = rf"{_TITLE}{_NAME}(?: {_NAME})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
@@ -64,10 +64,12 @@ PHONES = (
     r"[5-9]\d\d(?:[ .-]\d\d){3}",  # 612 34 56 78
     r"(?<!\d[ .-])[2-9]\d(?: \d\d){3}(?! ?\d)",  # 22 33 44 55
 )
+# Everything that repeats has a limit, as repeated groups take room on the stack, and letters are replaced one by one:
+# a domain name has at most 127 labels of 63 letters, and runs of more than 4,096 letters are data rather than secrets.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}+",
-    "hex secret": r"(?<![\p{L}\p{N}])(?:(?=[a-f]*+\d)[0-9a-f]{24,}|(?=[A-F]*+\d)[0-9A-F]{24,})(?![\p{L}\p{N}])",
-    "secret": r"(?<![\p{L}\p{N}_-])(?=[A-Za-z_-]*+\d)(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}(?![\p{L}\p{N}_-])",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,256}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,126}\.\p{L}{1,63}",
+    "hex secret": r"(?<![\p{L}\p{N}])(?:(?=[a-f]*+\d)[0-9a-f]{24,4096}|(?=[A-F]*+\d)[0-9A-F]{24,4096})(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}_-])(?=[A-Za-z_-]*+\d)(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,4096}(?![\p{L}\p{N}_-])",
     "IP address": rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
     "card, account or social security number": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone number": rf"(?<![\p{{L}}\d+]|\d\.)(?:{'|'.join(PHONES)})(?!\d)"

@@ -234,3 +234,15 @@ def test_pipeline_keeps_the_columns_of_documents(spark, tmp_path):
         ids = left
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base)
     assert {i for r in packed.collect() for i in r.doc_ids} == ids
+
+
+# Pieces that patterns repeat; the texts are made up.
+REPEATED = ["2-clause ", "1 ", "12-", "+1 ", "a@b.", "Mr A ", "A'", "(c) ", "copyright ", "0.", "f0", "_1", "v. ", "the\n"]
+
+
+def test_texts_of_very_many_repeated_pieces(docs, spark):
+    rows = [(0, "a@" + "b." * 1_000_000 + "org"), (1, "new " * 1_000_000), *((i, piece * 50_000) for i, piece in enumerate(REPEATED, 2))]
+    known = spark.createDataFrame(licences.KNOWN, "licence string, text string")
+    assert licences.find_licences(docs(rows), known).count() == 0
+    replaced = {r.doc_id: r.text for r in personal_data.replace_personal_data(docs(rows), key="k").collect()}
+    assert {i: len(t) for i, t in replaced.items()} == {i: len(t) for i, t in rows}
