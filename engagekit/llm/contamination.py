@@ -27,9 +27,9 @@ from engagekit.sources.store import materialize
 
 WINDOW = 10
 BROADCAST_ROWS = 2_000_000  # fingerprints of the benchmark, up to which every executor gets them all
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII letters and digits, and everything beyond ASCII
 
-# the same rule on UTF-8 bytes: words in lower case, blanks for the rest
+# words are runs of ASCII letters and digits and of all that lies beyond ASCII; on UTF-8 bytes,
+# this makes them lower case and the rest blanks
 _PLAIN = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 _PIECE = 1 << 20  # bytes of a text that are held as words at a time
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -136,7 +136,12 @@ def _fingerprints(texts: DataFrame, sizes: list[int]) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    @F.arrow_udf("bigint")
+    def count(texts: pa.Array) -> pa.Array:
+        inside = (np.frombuffer((t.as_py() or b"").translate(_PLAIN), np.uint8) != 32 for t in texts)
+        return pa.array([int(np.count_nonzero(x[1:] > x[:-1]) + np.count_nonzero(x[:1])) for x in inside], pa.int64())
+
+    return count(text.cast("binary"))
 
 
 def _lookup(rows: DataFrame) -> DataFrame:
