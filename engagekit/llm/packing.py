@@ -19,7 +19,6 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -147,13 +146,23 @@ def place(tokens: DataFrame) -> DataFrame:
         "doc_id", (F.col("offset") + F.col("before")).alias("place"), "ids")
 
 
-def cut(placed: DataFrame, length: int = LENGTH) -> DataFrame:
+def _checksums(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """CRC-32 of each run of ids, as unsigned little-endian 32-bit numbers."""
+    ends = np.cumsum(sizes)
+    ids = ids.astype("<u4")
+    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist())], pa.int64())
+
+
+def cut(placed: DataFrame, length: int = LENGTH, checksums: bool = False) -> DataFrame:
     """One row per piece of a document in a sequence.
 
     Columns: doc_id; start, the ids of its document before the piece; ids;
     doc_tokens, all ids of the document with the end id; sequence_id; offset,
-    the piece's place in the sequence.
+    the piece's place in the sequence. With ``checksums``, length and
+    ids_crc32 stand for the ids, which then don't leave the task.
     """
+    described = "length bigint, ids_crc32 bigint" if checksums else "ids array<int>"
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column("place").to_numpy()
@@ -167,13 +176,14 @@ def cut(placed: DataFrame, length: int = LENGTH) -> DataFrame:
             begin = np.maximum(sequence * length, places[row])
             end = np.minimum((sequence + 1) * length, places[row] + sizes[row])
             values = lists.values.to_numpy()[bounds[0]:bounds[-1]]  # pieces of a batch are as contiguous as its documents
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(begin - places[row]), _lists(values, end - begin),
-                 pa.array(sizes[row]), pa.array(sequence), pa.array(begin - sequence * length)],
-                names=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+            size = end - begin
+            ids = {"length": pa.array(size), "ids_crc32": _checksums(values, size)} if checksums else {"ids": _lists(values, size)}
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(begin - places[row]), **ids,
+                 "doc_tokens": pa.array(sizes[row]), "sequence_id": pa.array(sequence), "offset": pa.array(begin - sequence * length)})
 
     return placed.mapInArrow(
-        pieces, "doc_id bigint, start bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint")
+        pieces, f"doc_id bigint, start bigint, {described}, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 def sequences(placed: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -224,13 +234,6 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _ids_checksum(ids: pd.Series) -> pd.Series:
-    return pd.Series([zlib.crc32(np.asarray(x, dtype="<u4").tobytes()) for x in ids], dtype="int64")
-
-
 def documents_packed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of the ``documents`` table lies, with a checksum of its ids."""
-    checksum = F.pandas_udf(_ids_checksum, "bigint")
-    return cut(stored_stream(read(spark, base_dir, "documents"), default_tokenizer())).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("length"), checksum("ids").alias("ids_crc32"),
-        "doc_tokens", "sequence_id", "offset")
+    return cut(stored_stream(read(spark, base_dir, "documents"), default_tokenizer()), checksums=True)
