@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from engagekit.functions.bands import band_sql, segment_label
 from engagekit.functions.numeric import rounded_ratio
 from engagekit.functions.ranking import rank_distinct_desc, ties_at_max
+from engagekit.functions.texts import plain
 from engagekit.network import Network
 from engagekit.operators.measures import (
     ACCOUNTS_SQL, ACTIVITY_GIVEN_SQL, ENGAGEMENT_RECEIVED_SQL, FOLLOW_COUNTS_SQL, accounts,
@@ -153,6 +154,18 @@ def user_segments(net: Network, activity: tuple[int, int] = DEFAULT_ACTIVITY_BAN
         .alias("user_category"))
 
 
+def pasted_comments(net: Network) -> DataFrame:
+    """Comment texts that one account put on more than one post, whatever their case and white space.
+
+    One row per account and text: posts, and comments by distinct id. Texts
+    that are NULL or blank are left out.
+    """
+    return (net.comments.select("user_id", plain(F.col("comment_text")).alias("comment_text"), "photo_id", "id")
+            .where(F.col("comment_text") != "").groupBy("user_id", "comment_text")
+            .agg(F.count_distinct("photo_id").alias("posts"), F.count_distinct("id").alias("comments"))
+            .where(F.col("posts") > 1))
+
+
 def brand_ambassadors(net: Network, k: int = 4) -> DataFrame:
     """Among accounts tied for most followers, the ``k`` with most engagement received."""
     leaders = ties_at_max(follow_counts(net).select("user_id", "username", "follower_count"),
@@ -278,3 +291,10 @@ SELECT m.user_id, m.username, m.posts, m.total_engagement, m.total_activity, f.f
        {band_sql('m.total_engagement', *DEFAULT_ENGAGEMENT_BANDS)} || ' Engagement' AS user_category
 FROM m JOIN f ON f.user_id = m.user_id JOIN b ON b.user_id = m.user_id
 """
+
+PASTED_COMMENTS_SQL = r"""
+WITH c AS (SELECT user_id, photo_id, id, trim(regexp_replace(lower(comment_text),
+    '[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')) AS t FROM comments)
+SELECT user_id, t AS comment_text, count(DISTINCT photo_id) AS posts, count(DISTINCT id) AS comments
+FROM c WHERE t <> '' GROUP BY 1, 2 HAVING count(DISTINCT photo_id) > 1
+"""

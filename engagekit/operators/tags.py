@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.numeric import ratio_key, rounded_ratio
 from engagekit.functions.ranking import dense_rank_desc
+from engagekit.functions.texts import lower_each
 from engagekit.network import Network
 from engagekit.operators.measures import (
-    POST_STATS_SQL, likers_per_post, post_ids, post_stats, tags_per_post)
+    POST_STATS_SQL, likers_per_post, post_ids, post_stats, posts, tags_per_post)
 
 
 def avg_tags_per_post(net: Network, include_untagged: bool = False) -> DataFrame:
@@ -34,38 +35,37 @@ def _distinct_tagging(net: Network) -> DataFrame:
     return net.shared("tagging", lambda: net.photo_tags.select("photo_id", "tag_id").distinct())
 
 
-def _name_key(name: str) -> Column:
-    """A tag name with every character lower-cased by itself, whatever stands beside it."""
-    return F.array_join(F.transform(F.regexp_extract_all(name, F.lit("(?s)."), F.lit(0)),
-                                    lambda c: F.substring(F.lower(c), 1, 1)), "")
-
-
 def categorize_tags(net: Network, categories: DataFrame | None = None) -> DataFrame:
     """Each tags row with its category, matched on lower-cased names; NULL when unmapped."""
     categories = categories if categories is not None else net.tag_categories
-    lookup = categories.groupBy(_name_key("tag_name").alias("__name")).agg(
+    lookup = categories.groupBy(lower_each(F.col("tag_name")).alias("__name")).agg(
         F.min("tag_category").alias("tag_category"))
-    return (net.tags.join(lookup, _name_key("tag_name") == lookup["__name"], "left")
+    return (net.tags.join(lookup, lower_each(F.col("tag_name")) == lookup["__name"], "left")
             .select(F.col("id").alias("tag_id"), "tag_name", "tag_category"))
 
 
-def user_interests(net: Network, categories: DataFrame | None = None, k: int = 3) -> DataFrame:
-    """Per account, the categories of the posts it liked, keeping dense ranks up to ``k``.
+def post_categories(net: Network, categories: DataFrame | None = None) -> DataFrame:
+    """(photo_id, tag_category, n): how many tags of each category a post carries; unmapped tags form a NULL category."""
+    known = categorize_tags(net, categories).select("tag_id", "tag_category")
+    return (_distinct_tagging(net).join(known, "tag_id", "inner")
+            .groupBy("photo_id", "tag_category").agg(F.count("*").alias("n")))
+
+
+def interest_counts(net: Network, categories: DataFrame | None = None) -> DataFrame:
+    """Per account and category, ``likes_done``: each distinct like pair counts once per tag of the post in it.
 
-    Each distinct like pair counts once per tag of the post in a category, so a
-    post with two tags of one category counts twice; unmapped tags form a NULL
-    category. Tag counts are reduced to one row per (post, category) before
-    meeting the likes, so the big join emits one row per like and category.
+    Tag counts are reduced to one row per (post, category) before meeting the
+    likes, so the big join emits one row per like and category.
     """
-    known = categorize_tags(net, categories).select(F.col("tag_id"), "tag_category")
-    per_post = (_distinct_tagging(net).join(known, "tag_id", "inner")
-                .groupBy("photo_id", "tag_category").agg(F.count("*").alias("n")))
     likes = net.likes.select("user_id", "photo_id").distinct()
-    counted = (likes.join(per_post, "photo_id", "inner")
-               .groupBy("user_id", "tag_category")
-               .agg(F.sum("n").cast("bigint").alias("likes_done")))
+    return (likes.join(post_categories(net, categories), "photo_id", "inner")
+            .groupBy("user_id", "tag_category").agg(F.sum("n").cast("bigint").alias("likes_done")))
+
+
+def user_interests(net: Network, categories: DataFrame | None = None, k: int = 3) -> DataFrame:
+    """Per account, the categories of the posts it liked, keeping dense ranks up to ``k``."""
     window = Window.partitionBy("user_id").orderBy(F.col("likes_done").desc())
-    return (counted.withColumn("__r", F.dense_rank().over(window))
+    return (interest_counts(net, categories).withColumn("__r", F.dense_rank().over(window))
             .where(F.col("__r") <= k).select("user_id", "tag_category", "likes_done"))
 
 
@@ -127,6 +127,52 @@ def tag_engagement(net: Network) -> DataFrame:
                     rounded_ratio("total_engagement", "posts", 2).alias("avg_engagement")))
 
 
+def related_tags(net: Network, k: int = 5) -> DataFrame:
+    """Per tag, the ``k`` others that share most of their posts with it.
+
+    similarity is posts_together / posts with at least one of the two; it is
+    compared as an exact fraction, ties going to the smaller id. Each pair is
+    counted once, by the smaller tag, and turned round afterwards.
+    """
+    tagging = _distinct_tagging(net).join(net.tags.select(F.col("id").alias("tag_id")), "tag_id", "left_semi")
+    posts = tagging.groupBy("tag_id").agg(F.count("*").alias("posts"))
+    one, two = (tagging.select("photo_id", F.col("tag_id").alias(c)) for c in "ab")
+    pairs = one.join(two, (one["photo_id"] == two["photo_id"]) & (F.col("a") < F.col("b"))).groupBy("a", "b").agg(
+        F.count("*").alias("posts_together"))
+    compared = (pairs.join(posts.select(F.col("tag_id").alias("a"), F.col("posts").alias("posts_a")), "a")
+                .join(posts.select(F.col("tag_id").alias("b"), F.col("posts").alias("posts_b")), "b")
+                .withColumn("either", F.col("posts_a") + F.col("posts_b") - F.col("posts_together"))
+                .select("posts_together", "either", F.explode(F.array(
+                    F.struct(F.col("a").alias("tag_id"), F.col("b").alias("related_tag_id")),
+                    F.struct(F.col("b").alias("tag_id"), F.col("a").alias("related_tag_id")))).alias("pair"))
+                .select("pair.*", "posts_together", "either"))
+    closest = Window.partitionBy("tag_id").orderBy(ratio_key("posts_together", "either").desc(), "related_tag_id")
+    return compared.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= k).select(
+        "tag_id", "related_tag_id", "posts_together", (F.col("posts_together") / F.col("either")).alias("similarity"))
+
+
+def trending_tags(net: Network, k: int = 10) -> DataFrame:
+    """Per month, the ``k`` tags whose use grew most over the calendar month before.
+
+    Every month's uses are also counted as the previous uses of the next one,
+    so one aggregation compares months, and a month without uses counts 0.
+    """
+    dated = posts(net).where(F.col("created_at").isNotNull()).select(
+        F.col("id").alias("photo_id"), (F.year("created_at") * 12 + F.month("created_at") - 1).alias("at"))
+    counted = _distinct_tagging(net).join(dated, "photo_id").groupBy("at", "tag_id").agg(F.count("*").alias("n"))
+    both = counted.select("tag_id", F.explode(F.array(
+        F.struct(F.col("at"), F.col("n").alias("uses"), F.lit(0).cast("bigint").alias("previous")),
+        F.struct((F.col("at") + 1).alias("at"), F.lit(0).cast("bigint").alias("uses"), F.col("n").alias("previous"))
+    )).alias("month")).select("tag_id", "month.*").groupBy("at", "tag_id").agg(
+        F.sum("uses").alias("uses"), F.sum("previous").alias("previous_uses"))
+    growth = F.col("uses") - F.col("previous_uses")
+    most = Window.partitionBy("at").orderBy(growth.desc(), "tag_id")
+    return (both.where(growth > 0).join(net.tags.select(F.col("id").alias("tag_id"), "tag_name"), "tag_id")
+            .withColumn("place", F.row_number().over(most)).where(F.col("place") <= k)
+            .select(F.floor(F.col("at") / 12).alias("year"), (F.col("at") % 12 + 1).cast("bigint").alias("month"),
+                    "tag_id", "tag_name", "uses", "previous_uses"))
+
+
 def cohort_tag_ranking(uses: DataFrame, k: int) -> DataFrame:
     """Keep (joining_year, tag_name) rows in the top ``k`` dense ranks of tag_uses per year."""
     ranked = dense_rank_desc(uses, "tag_uses", "__r", within=("joining_year",))
@@ -203,3 +249,26 @@ SELECT t.id AS tag_id, t.tag_name, CAST(coalesce(u.posts, 0) AS BIGINT) AS posts
             ELSE CAST((2 * 100 * u.e + u.posts) // (2 * u.posts) AS DOUBLE) / 100 END AS avg_engagement
 FROM tags t LEFT JOIN u ON u.tag_id = t.id
 """
+
+RELATED_TAGS_SQL = """
+WITH pt AS (SELECT DISTINCT photo_id, tag_id FROM photo_tags WHERE tag_id IN (SELECT id FROM tags)),
+n AS (SELECT tag_id, count(*) AS n FROM pt GROUP BY 1),
+m AS (SELECT a.tag_id, b.tag_id AS related_tag_id, count(*) AS c FROM pt a JOIN pt b ON b.photo_id = a.photo_id
+      WHERE a.tag_id <> b.tag_id GROUP BY 1, 2),
+s AS (SELECT m.*, x.n + y.n - m.c AS u FROM m JOIN n x ON x.tag_id = m.tag_id JOIN n y ON y.tag_id = m.related_tag_id),
+r AS (SELECT s.tag_id, s.related_tag_id, s.c, s.u, count(t.tag_id) AS better FROM s LEFT JOIN s t ON t.tag_id = s.tag_id
+      AND (t.c * s.u > s.c * t.u OR t.c * s.u = s.c * t.u AND t.related_tag_id < s.related_tag_id) GROUP BY 1, 2, 3, 4)
+SELECT tag_id, related_tag_id, CAST(c AS BIGINT) AS posts_together, c / u AS similarity FROM r WHERE better < 5
+"""
+
+TRENDING_TAGS_SQL = """
+WITH u AS (SELECT date_trunc('month', p.created_dat) AS m, pt.tag_id, count(*) AS n
+           FROM (SELECT DISTINCT photo_id, tag_id FROM photo_tags) pt JOIN photos p ON p.id = pt.photo_id
+           WHERE p.created_dat IS NOT NULL AND pt.tag_id IN (SELECT id FROM tags) GROUP BY 1, 2),
+c AS (SELECT u.m, u.tag_id, u.n, coalesce(v.n, 0) AS before FROM u
+      LEFT JOIN u v ON v.tag_id = u.tag_id AND v.m = u.m - INTERVAL 1 MONTH),
+r AS (SELECT *, row_number() OVER (PARTITION BY m ORDER BY n - before DESC, tag_id) AS place FROM c WHERE n > before)
+SELECT CAST(year(r.m) AS BIGINT) AS year, CAST(month(r.m) AS BIGINT) AS month, r.tag_id, t.tag_name,
+       CAST(r.n AS BIGINT) AS uses, CAST(r.before AS BIGINT) AS previous_uses
+FROM r JOIN tags t ON t.id = r.tag_id WHERE place <= 10
+"""

@@ -11,12 +11,16 @@ checkpoint root (``spark.checkpoint.dir``) and return what they stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.network import load_network
+from engagekit.network import Network, load_network
 from engagekit.operators import (
-    approx, audience, clusters, cohorts, graph, ingest, iterative, measures, posts, quality, tags)
+    approx, audience, campaigns, clusters, cohorts, graph, ingest, iterative, measures, posts, profiles, quality,
+    recommend, tags)
 from engagekit.plans import audit, publish, refresh, upserts
 from engagekit.plans import ingest as plan_ingest
 from engagekit.session import fresh_location
@@ -24,164 +28,70 @@ from engagekit.sources import contracts, loader
 from engagekit.streaming import jobs as stream_jobs
 
 
-def post_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return measures.post_stats(load_network(spark, base_dir))
-
-
-def engagement_received(spark: SparkSession, base_dir: str) -> DataFrame:
-    return measures.engagement_received(load_network(spark, base_dir))
-
-
-def activity_given(spark: SparkSession, base_dir: str) -> DataFrame:
-    return measures.activity_given(load_network(spark, base_dir))
-
-
-def follow_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return measures.follow_counts(load_network(spark, base_dir))
-
-
-def post_engagement_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.post_engagement_rank(load_network(spark, base_dir))
-
-
-def avg_engagement_per_post(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.avg_engagement_per_post(load_network(spark, base_dir))
-
-
-def user_engagement_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.user_engagement_rank(load_network(spark, base_dir))
-
-
-def monthly_engagement_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.monthly_engagement_rank(load_network(spark, base_dir))
-
-
-def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.upload_summary(load_network(spark, base_dir))
-
-
-def engagement_by_upload_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.engagement_by_upload_count(load_network(spark, base_dir))
-
-
-def received_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.received_totals(load_network(spark, base_dir))
-
-
-def received_totals_all_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.received_totals_all_posts(load_network(spark, base_dir))
-
-
-def engagement_by_post_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return posts.engagement_by_post_hour(load_network(spark, base_dir))
-
-
-def signup_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.signup_retention(load_network(spark, base_dir))
-
-
-def avg_tags_per_post(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.avg_tags_per_post(load_network(spark, base_dir))
-
-
-def avg_tags_per_post_all_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.avg_tags_per_post_all_posts(load_network(spark, base_dir))
-
-
-def categorize_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.categorize_tags(load_network(spark, base_dir))
-
-
-def user_interests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.user_interests(load_network(spark, base_dir))
-
-
-def best_tags_by_avg_likes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.best_tags_by_avg_likes(load_network(spark, base_dir))
-
-
-def top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.top_tags(load_network(spark, base_dir))
-
-
-def underused_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.underused_tags(load_network(spark, base_dir))
-
-
-def tag_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tags.tag_engagement(load_network(spark, base_dir))
-
-
-def most_followed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.most_followed(load_network(spark, base_dir))
-
-
-def most_following(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.most_following(load_network(spark, base_dir))
-
-
-def follow_backs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.follow_backs(load_network(spark, base_dir))
-
-
-def follower_growth(spark: SparkSession, base_dir: str) -> DataFrame:
-    return graph.follower_growth(load_network(spark, base_dir))
-
-
-def activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.activity_profile(load_network(spark, base_dir))
-
-
-def never_liked(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.never_liked(load_network(spark, base_dir))
-
-
-def inactive_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.inactive_users(load_network(spark, base_dir))
-
-
-def activity_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.activity_status(load_network(spark, base_dir))
-
-
-def bot_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.bot_users(load_network(spark, base_dir))
-
-
-def loyal_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.loyal_users(load_network(spark, base_dir))
-
-
-def influencer_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.influencer_candidates(load_network(spark, base_dir))
-
-
-def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.user_segments(load_network(spark, base_dir))
-
-
-def brand_ambassadors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.brand_ambassadors(load_network(spark, base_dir))
-
-
-def user_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audience.user_scorecard(load_network(spark, base_dir))
-
-
-def cohort_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_engagement(load_network(spark, base_dir))
-
-
-def cohort_engagement_all_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_engagement_all_users(load_network(spark, base_dir))
-
-
-def cohort_top_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_top_tags(load_network(spark, base_dir))
-
-
-def repeated_like_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.repeated_like_pairs(load_network(spark, base_dir))
+def _over_tables(analysis: Callable[[Network], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The analysis with its default parameters, over a folder of exports."""
+    @wraps(analysis)
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        return analysis(load_network(spark, base_dir))
+    return run
+
+
+post_stats = _over_tables(measures.post_stats)
+engagement_received = _over_tables(measures.engagement_received)
+activity_given = _over_tables(measures.activity_given)
+follow_counts = _over_tables(measures.follow_counts)
+post_engagement_rank = _over_tables(posts.post_engagement_rank)
+avg_engagement_per_post = _over_tables(posts.avg_engagement_per_post)
+user_engagement_rank = _over_tables(posts.user_engagement_rank)
+monthly_engagement_rank = _over_tables(posts.monthly_engagement_rank)
+upload_summary = _over_tables(posts.upload_summary)
+engagement_by_upload_count = _over_tables(posts.engagement_by_upload_count)
+received_totals = _over_tables(posts.received_totals)
+received_totals_all_posts = _over_tables(posts.received_totals_all_posts)
+engagement_by_post_hour = _over_tables(posts.engagement_by_post_hour)
+signup_retention = _over_tables(cohorts.signup_retention)
+avg_tags_per_post = _over_tables(tags.avg_tags_per_post)
+avg_tags_per_post_all_posts = _over_tables(tags.avg_tags_per_post_all_posts)
+categorize_tags = _over_tables(tags.categorize_tags)
+user_interests = _over_tables(tags.user_interests)
+best_tags_by_avg_likes = _over_tables(tags.best_tags_by_avg_likes)
+top_tags = _over_tables(tags.top_tags)
+underused_tags = _over_tables(tags.underused_tags)
+tag_engagement = _over_tables(tags.tag_engagement)
+most_followed = _over_tables(graph.most_followed)
+most_following = _over_tables(graph.most_following)
+follow_backs = _over_tables(graph.follow_backs)
+follower_growth = _over_tables(graph.follower_growth)
+activity_profile = _over_tables(audience.activity_profile)
+never_liked = _over_tables(audience.never_liked)
+inactive_users = _over_tables(audience.inactive_users)
+activity_status = _over_tables(audience.activity_status)
+bot_users = _over_tables(audience.bot_users)
+loyal_users = _over_tables(audience.loyal_users)
+influencer_candidates = _over_tables(audience.influencer_candidates)
+user_segments = _over_tables(audience.user_segments)
+brand_ambassadors = _over_tables(audience.brand_ambassadors)
+user_scorecard = _over_tables(audience.user_scorecard)
+cohort_engagement = _over_tables(cohorts.cohort_engagement)
+cohort_engagement_all_users = _over_tables(cohorts.cohort_engagement_all_users)
+cohort_top_tags = _over_tables(cohorts.cohort_top_tags)
+repeated_like_pairs = _over_tables(quality.repeated_like_pairs)
+constraint_violations = _over_tables(quality.constraint_violations)
+orphan_keys = _over_tables(quality.orphan_keys)
+follower_pagerank = _over_tables(iterative.follower_pagerank)
+mutual_follow_components = _over_tables(iterative.mutual_follow_components)
+approx_post_likers = _over_tables(approx.approx_post_likers)
+approx_engagement_quantiles = _over_tables(approx.approx_engagement_quantiles)
+approx_monthly_active_accounts = _over_tables(approx.approx_monthly_active_accounts)
+user_segment_clusters = _over_tables(clusters.user_segment_clusters)
+follow_suggestions = _over_tables(recommend.follow_suggestions)
+personal_post_picks = _over_tables(recommend.personal_post_picks)
+campaign_reach_plan = _over_tables(campaigns.campaign_reach_plan)
+related_tags = _over_tables(tags.related_tags)
+trending_tags = _over_tables(tags.trending_tags)
+upload_engagement_correlation = _over_tables(profiles.upload_engagement_correlation)
+account_recency = _over_tables(profiles.account_recency)
+pasted_comments = _over_tables(audience.pasted_comments)
 
 
 def null_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,14 +104,6 @@ def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_rows(load_network(spark, base_dir).likes)
 
 
-def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.constraint_violations(load_network(spark, base_dir))
-
-
-def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.orphan_keys(load_network(spark, base_dir))
-
-
 def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The users table cleaned: required values present, one row per id."""
     return quality.clean_table(load_network(spark, base_dir).users, "users")
@@ -236,30 +138,6 @@ def engagement_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                                              fresh_location(spark, "reports"))
 
 
-def follower_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return iterative.follower_pagerank(load_network(spark, base_dir))
-
-
-def mutual_follow_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    return iterative.mutual_follow_components(load_network(spark, base_dir))
-
-
-def approx_post_likers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_post_likers(load_network(spark, base_dir))
-
-
-def approx_engagement_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_engagement_quantiles(load_network(spark, base_dir))
-
-
-def approx_monthly_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_monthly_active_accounts(load_network(spark, base_dir))
-
-
-def user_segment_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clusters.user_segment_clusters(load_network(spark, base_dir))
-
-
 def _run_twice(start) -> None:
     """Run a stream to the end of its input, then restart it from its checkpoint."""
     for _ in range(2):

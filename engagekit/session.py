@@ -57,6 +57,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_locations: list[str] = []  # given out by this process and not discarded yet
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/engagekit/{label}/{uuid.uuid4().hex}"
+    _locations.append(f"{checkpoint_root(spark)}/engagekit/{label}/{uuid.uuid4().hex}")
+    return _locations[-1]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has made, on whatever storage it lies; a missing one is no error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def discard_locations(spark: SparkSession) -> None:
+    """Delete all folders that ``fresh_location`` has given out so far.
+
+    For jobs that run in steps: once a step's result is stored elsewhere,
+    its intermediate tables only take up space.
+    """
+    while _locations:
+        remove_folder(spark, _locations.pop())

@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from engagekit.session import remove_folder
+
 T_ = TypeVar("T_")
 
 _LOG_SCHEMA = T.StructType([
@@ -92,6 +94,7 @@ class VersionedStore:
         self.bucket_keys = {name: list(keys) for name, keys in (bucket_keys or {}).items()}
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        self._written: set[int] = set()
 
     def state(self, batch_id: str | None = None) -> tuple[int, bool]:
         """(latest committed version, whether ``batch_id`` was committed), from one
@@ -170,6 +173,7 @@ class VersionedStore:
             else:
                 df.write.mode("overwrite").parquet(self._path(name, target))
 
+        self._written.add(target)
         run_all(write, list(tables.items()), parallel)
         row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.buckets)]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -180,6 +184,17 @@ class VersionedStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name, version)}")
         return target
 
+    def forget_older(self) -> list[int]:
+        """Delete the data of all versions before the latest that this object wrote.
+
+        Returns the older versions that other runs wrote. They are left alone;
+        whoever keeps them has to delete ``data/version=N`` of each.
+        """
+        head = self.head()
+        for version in sorted(v for v in self._written if v != head):
+            remove_folder(self.spark, f"{self.root}/data/version={version}")
+        return [v for v in range(1, head) if v not in self._written]
+
 
 class VersionedTable(VersionedStore):
     """A single stored table updated by whole-version commits."""

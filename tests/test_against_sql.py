@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from engagekit.network import load_network
-from engagekit.operators import audience, cohorts, graph, measures, posts, tags
+from engagekit.operators import audience, cohorts, graph, measures, posts, profiles, recommend, tags
 from tests.support import assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 CASES = {
@@ -53,6 +53,14 @@ CASES = {
     "cohort_engagement_all_users": (cohorts.cohort_engagement_all_users,
                                     cohorts.COHORT_ENGAGEMENT_ALL_USERS_SQL),
     "cohort_top_tags": (cohorts.cohort_top_tags, cohorts.COHORT_TOP_TAGS_SQL),
+    "follow_suggestions": (recommend.follow_suggestions, recommend.FOLLOW_SUGGESTIONS_SQL),
+    "personal_post_picks": (recommend.personal_post_picks, recommend.PERSONAL_POST_PICKS_SQL),
+    "related_tags": (tags.related_tags, tags.RELATED_TAGS_SQL),
+    "trending_tags": (tags.trending_tags, tags.TRENDING_TAGS_SQL),
+    "upload_engagement_correlation": (profiles.upload_engagement_correlation,
+                                      profiles.UPLOAD_ENGAGEMENT_CORRELATION_SQL),
+    "account_recency": (profiles.account_recency, profiles.ACCOUNT_RECENCY_SQL),
+    "pasted_comments": (audience.pasted_comments, audience.PASTED_COMMENTS_SQL),
 }
 
 
