@@ -19,10 +19,15 @@ def _joining_years(net: Network) -> DataFrame:
 
 
 def audience_per_owner(net: Network) -> DataFrame:
-    """Per post owner: posts, distinct commenters and distinct likers across all its posts."""
+    """Per post owner: posts, distinct commenters and distinct likers across all its posts.
+
+    Likes and comments meet the photos table itself, whose ids never repeat:
+    Spark can split the join for a viral post, which it can't beside a
+    grouped table.
+    """
     def build() -> DataFrame:
-        owned = posts(net).select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner"))
-        post_count = owned.groupBy("owner").agg(F.count("*").alias("post_count"))
+        owned = net.photos.select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner"))
+        post_count = posts(net).groupBy(F.col("user_id").alias("owner")).agg(F.count("*").alias("post_count"))
 
         def distinct_actors(facts: DataFrame, name: str) -> DataFrame:
             pairs = facts.select("photo_id", F.col("user_id").alias("actor")).distinct()

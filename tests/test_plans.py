@@ -41,6 +41,27 @@ def test_scans_read_only_needed_columns(net):
     assert "image_url" not in text and "comment_text" not in text
 
 
+def test_cohorts_split_a_viral_post(spark):
+    """With limits lowered to the size of the test data, the join by post runs in parts."""
+    from engagekit.operators import cohorts
+
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    previous = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        likes = spark.range(60_000).selectExpr("id AS user_id", "IF(id % 3 = 0, id % 50, 7) AS photo_id", "CAST(null AS timestamp_ntz) AS created_at")
+        audience = cohorts.audience_per_owner(load_network(spark, data_dir("sf0.001")).with_tables(likes=likes))
+        audience.collect()
+        assert "skew=true" in audience._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_pagerank_iteration_moves_only_partial_sums(spark, scratch):
     """With edges and ranks bucketed alike, one iteration shuffles only the per-destination sums."""
     from pyspark.sql import functions as F
