@@ -97,6 +97,17 @@ def _signatures(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
             for i in range(len(SIGNATURE))]
 
 
+def _by_document(docs: DataFrame) -> DataFrame:
+    """Store the documents in buckets by doc_id, so that their texts are shuffled once for all later joins."""
+    spark = docs.sparkSession
+    path = fresh_location(spark, "documents")
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"documents_{path.rsplit('/', 1)[-1]}"
+    docs.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name: the files stay, and so does the open table
+    return stored
+
+
 def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> DataFrame:
     """(doc_id, line, key, size, prefix, signature) of lines with ``min_words`` words; equal lines have equal keys."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)  # RARITY_BUCKETS numbers
@@ -133,13 +144,12 @@ def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> Dat
         + ", ".join(f"{c} bigint" for c in SIGNATURE))
 
 
-def _shared_shingles(marked: DataFrame, firsts: DataFrame, where: str) -> DataFrame:
+def _shared_shingles(firsts: DataFrame, where: str) -> DataFrame:
     """One row per different line and prefix shingle that another line has in its prefix too."""
-    tokens = marked.select("key", F.posexplode("prefix").alias("place", "token"))
+    tokens = firsts.select("key", F.posexplode("prefix").alias("place", "token"))
     # most shingles are in one line only; without them little is left to join
-    shared = materialize(tokens.groupBy("token").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-                         .where("least < most").select("token"), f"{where}/tokens")
-    return materialize(tokens.join(shared, "token").distinct().join(firsts, "key"), f"{where}/shared")
+    shared = materialize(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), f"{where}/tokens")
+    return materialize(tokens.join(shared, "token").join(firsts.drop("prefix"), "key"), f"{where}/shared")
 
 
 def _candidates(lines: DataFrame, others: DataFrame) -> DataFrame:
@@ -202,8 +212,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     where = fresh_location(docs.sparkSession, "lines")
     marked = materialize(_mark_lines(docs, word_frequencies(docs), min_words), f"{where}/marked")
     firsts = materialize(marked.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), *[F.min(c).alias(c) for c in ("size", *SIGNATURE)]), f"{where}/firsts")
-    lines = _shared_shingles(marked, firsts, where)
+        F.min(F.struct("doc_id", "line")).alias("first"), F.first("prefix").alias("prefix"),
+        *[F.min(c).alias(c) for c in ("size", *SIGNATURE)]), f"{where}/firsts")
+    lines = _shared_shingles(firsts, where)
     earliest = lines.groupBy("token").agg(F.min(F.struct("first", "key", "size", "place", *SIGNATURE)).alias("of")).select(
         "token", "of.*")
     settled = _matched(docs, _candidates(lines, materialize(earliest, f"{where}/earliest")), firsts, f"{where}/settled")
@@ -226,6 +237,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
             return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop)
         return pd.Series([keep(t, g) for t, g in zip(texts, gone)], dtype=object)
 
+    docs = _by_document(docs)
     gone = materialize(repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("__of"))
                        .agg(F.collect_list("line").alias("__gone")), fresh_location(docs.sparkSession, "gone"))
     return docs.join(gone, F.col("doc_id") == F.col("__of"), "left").select(
