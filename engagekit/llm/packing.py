@@ -16,10 +16,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from engagekit.sources.store import materialize
 
 LENGTH = 4096
 END_ID = 2
-_KNOWN_WORDS = 400_000  # words whose ids a task remembers before it drops the less used half
+_KNOWN_WORDS = 200_000  # words whose ids a worker remembers before it drops the less used half
 
 
 class _Numbers(dict):
@@ -98,17 +100,23 @@ class WordTokenizer:
         return ids, np.diff(ends[until + np.arange(len(split))], prepend=0)
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
                                     pa.array(ids.astype(np.int32)))
 
 
-def _slices(texts: list[str | None], chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of about ``chars`` characters, so memory follows neither batch nor table."""
+def _slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of about ``size`` bytes, so memory follows neither batch nor table."""
     start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text or "")
-        if held >= chars:
+    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+        held += length or 0
+        if held >= size:
             yield start, i + 1
             start, held = i + 1, 0
     if start < len(texts):
@@ -122,11 +130,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Data
     before using ``part`` and ``before``: another run may split differently.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = _tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = batch.column("text")
             for start, stop in _slices(texts):
-                ids, sizes = tokenizer.encode(texts[start:stop], end_id)
+                ids, sizes = tokenizer.encode(texts.slice(start, stop - start).to_pylist(), end_id)
                 places = before + np.cumsum(sizes) - sizes
                 before += len(ids)
                 yield pa.RecordBatch.from_arrays(
