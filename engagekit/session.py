@@ -11,6 +11,8 @@ streaming deduplication, and no web UI. On a large cluster also raise
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,26 +59,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-_locations: list[str] = []  # given out by this process and not discarded yet
+_recorded: list[list[str]] = []
 
 
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
-    _locations.append(f"{checkpoint_root(spark)}/engagekit/{label}/{uuid.uuid4().hex}")
-    return _locations[-1]
+    path = f"{checkpoint_root(spark)}/engagekit/{label}/{uuid.uuid4().hex}"
+    for paths in _recorded:
+        paths.append(path)
+    return path
+
+
+@contextmanager
+def record_locations(paths: list[str]) -> Iterator[None]:
+    """Add every folder that ``fresh_location`` gives out meanwhile to ``paths``, to be removed once it isn't read any more."""
+    _recorded.append(paths)
+    try:
+        yield
+    finally:
+        _recorded.pop()
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process has made, on whatever storage it lies; a missing one is no error."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def discard_locations(spark: SparkSession) -> None:
-    """Delete all folders that ``fresh_location`` has given out so far.
-
-    For jobs that run in steps: once a step's result is stored elsewhere,
-    its intermediate tables only take up space.
-    """
-    while _locations:
-        remove_folder(spark, _locations.pop())
