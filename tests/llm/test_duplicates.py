@@ -129,6 +129,48 @@ def test_embedding_links_match_brute_force(spark):
     assert all(r.component_id == 0 for r in got if r.vec_id == 1000)
 
 
+def test_embeddings_that_share_a_direction(spark):
+    """Links and components against brute force where all vectors are alike in part, and some are scaled."""
+    draw = np.random.default_rng(6)
+    shared = 1.5 * np.ones(64)
+    rows = shared + np.repeat(draw.normal(size=(600, 64)), 2, axis=0)
+    rows[1::2] += draw.uniform(0.1, 0.75, size=(600, 1)) * draw.normal(size=(600, 64))
+    rows[::3] *= 40
+    unit = rows.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & ~np.eye(len(rows), dtype=bool)
+    table = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, label int, embedding array<float>")
+    got = {r.vec_id: r for r in embeddings.near_duplicates(table).collect()}
+    assert near.sum() > 600
+    assert 0.95 * near.sum() <= sum(r.n_links for r in got.values()) <= near.sum()
+    group = np.arange(len(rows))
+    while (smaller := np.minimum(group, np.where(near, group, len(rows)).min(axis=1))).tolist() != group.tolist():
+        group = smaller
+    assert np.mean([got[i].component_id == group[i] for i in got]) >= 0.95
+
+
+def test_vectors_of_other_sizes_add_few_candidates(spark):
+    draw = np.random.default_rng(7)
+    vectors = [(i, 0, v.tolist()) for i, v in enumerate(draw.normal(size=(1000, 64)))]
+
+    def candidates(rows):
+        classes = spark.createDataFrame(rows, "class_id bigint, label int, vector array<float>")
+        codes, masks, most = embeddings._encode(classes, 0.93, 20_000)
+        return embeddings._candidates(codes, masks, most).count()
+
+    assert candidates([*vectors, (5000, 0, [1.0] * 100), (5001, 0, [1.0, 2.0])]) <= 1.5 * candidates(vectors) + 100
+
+
+def test_tables_grow_with_the_distance_and_the_number_of_vectors():
+    draw = np.random.default_rng(8)
+    near, far = (np.packbits(draw.random((5000, 64)) < share, axis=1).view("<u8").ravel() for share in (0.1, 0.3))
+    few, many, long = (embeddings.choose_tables(d, n) for d, n in ((near, 1000), (far, 1000), (near, 10 ** 8)))
+    assert len(few) < len(many) <= embeddings.MOST_TABLES and long[0].bit_count() > few[0].bit_count() == 13
+    for masks, differences in ((few, near), (many, far), (long, near)):
+        found = np.any([np.bitwise_count(differences & np.uint64(m)) <= 1 for m in masks], axis=0)
+        assert found.mean() >= 0.98
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs([])
     assert simhash.near_duplicates(none).count() == 0
