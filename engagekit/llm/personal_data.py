@@ -10,7 +10,7 @@ same value therefore always gets the same surrogate, in every document, and
 different values get different ones; case and separators play no part, so
 that two spellings of a phone number still agree. Values of different kinds
 could still meet, so all surrogates are compared before the result is given
-out, and another permutation is taken if two values share one.
+out, and if two values share one, all but one of them get another.
 
 Everything is made of built-in functions.
 """
@@ -48,7 +48,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 # International calling codes: none is the beginning of another.
 _COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-COUNTRY_CODE = rf"^[+](?:\d{{1,3}}(?=[ ./(-])|{_COUNTRY})"
+COUNTRY_CODE = rf"^[+](?:\d{{1,3}}(?=[ ./(-])|{_COUNTRY})(?:[ .-]?[(]0[)])?"  # +44 (0)20 is +44 20
 _DATE = r"\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d)"
 # The more exact forms come first, so that a number next to a phone number isn't taken for a part of it.
 PHONES = (
@@ -97,22 +97,22 @@ def _symbols(word: str, alphabets: tuple[str, ...]) -> str:
     return f"transform({pairs}, x -> {one.replace('p ', 'x.p ').replace(chr(39) + 'c' + chr(39) + ', c', chr(39) + 'c' + chr(39) + ', x.c')})"
 
 
-def _moved(symbols: str, seed: int) -> str:
+def _moved(symbols: str, seed: str) -> str:
     """Move every symbol within its alphabet, by an amount that depends on those before it, and reverse the order."""
     new = "cast(pmod(s.v + pmod(a.h, s.size), s.size) as int)"
-    return f"""aggregate({symbols}, named_struct('h', {seed}L, 'out', cast(array() as array<{_SYMBOL}>)),
+    return f"""aggregate({symbols}, named_struct('h', {seed}, 'out', cast(array() as array<{_SYMBOL}>)),
         (a, s) -> named_struct(
             'h', if(s.size = 1, a.h, xxhash64(a.h, {new})),
             'out', concat(a.out, array(named_struct('c', s.c, 'first', s.first, 'size', s.size, 'v', {new})))),
         a -> reverse(a.out))"""
 
 
-def _permuted(symbols: str, seed: int) -> str:
+def _permuted(symbols: str, seed: str) -> str:
     """Two passes, forth and back, so that every symbol depends on all others."""
-    return _moved(_moved(symbols, seed), seed ^ 0x5555)
+    return _moved(_moved(symbols, seed), f"({seed} ^ 21845L)")
 
 
-def _word(word: str, seed: int, alphabets: tuple[str, ...] = ALPHABETS) -> str:
+def _word(word: str, seed: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
     letters = _quoted("".join(alphabets))
     return (f"array_join(transform({_permuted(_symbols(word, alphabets), seed)}, "
             f"s -> if(s.size = 1, s.c, substr({letters}, s.first + s.v, 1))), '')")
@@ -135,8 +135,8 @@ def _identity(value: str) -> str:
     end"""
 
 
-def surrogate(value: str, seed: int) -> str:
-    """SQL for the surrogate of the detected ``value`` (a SQL expression)."""
+def surrogate(value: str, seed: str) -> str:
+    """SQL for the surrogate of the detected ``value``; both arguments are SQL expressions, ``seed`` a bigint."""
     octets = (f"transform(split({value}, '[.]'), o -> "
               "named_struct('c', o, 'first', 0, 'size', 256, 'v', cast(o as int)))")
     title = f"regexp_extract({value}, {_quoted(f'^(?:{_TITLE})?')}, 0)"
@@ -154,8 +154,8 @@ def surrogate(value: str, seed: int) -> str:
     end"""
 
 
-def _replaced(docs: DataFrame, seed: int) -> DataFrame:
-    """``docs`` with surrogates in text, and __pairs: (digest of the value, surrogate) of each."""
+def _found(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with __row, __values (what is to be replaced, in order), __new (the surrogates) and __rest (the text between)."""
     names = F.expr(f"regexp_extract_all(text, {_quoted(TITLED_NAME)}, 0)")
     # names that follow a title are also found where they stand alone in the same document
     alone = F.expr(f"""array_distinct(flatten(transform(__names, n ->
@@ -166,36 +166,65 @@ def _replaced(docs: DataFrame, seed: int) -> DataFrame:
              .withColumn("__pattern", pattern)
              .withColumn("__values", F.when(F.col("text").rlike("[0-9@]") | (F.size("__names") > 0),
                                             F.expr("regexp_extract_all(text, __pattern, 0)")))
-             .withColumn("__new", F.expr(f"transform(__values, v -> {surrogate('v', seed)})")))
-    text = F.when(F.size("__values") > 0, F.expr(
-        "array_join(transform(split(text, __pattern, -1), (t, i) -> concat(t, coalesce(get(__new, i), ''))), '')"))
-    # spellings that differ in case or separators are one value
-    pairs = F.expr(f"""transform(arrays_zip(__values, __new), p -> named_struct(
-        'value', xxhash64({_identity('p.__values')}), 'surrogate', xxhash64({_identity('p.__new')})))""")
-    return found.select(*[F.coalesce(text, F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                        pairs.alias("__pairs"))
+             .withColumn("__new", F.expr(f"transform(__values, v -> {surrogate('v', f'{seed}L')})"))
+             .withColumn("__rest", F.when(F.size("__values") > 0, F.expr("split(text, __pattern, -1)"))))
+    # a text is stored once, whole or in parts
+    text = F.when(~F.coalesce(F.size("__values") > 0, F.lit(False)), F.col("text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], "__values", "__new", "__rest",
+                        F.monotonically_increasing_id().alias("__row"))
+
+
+def _changes(found: DataFrame, seed: int, where: str) -> DataFrame | None:
+    """(value, new) for the values whose first surrogate belongs to another value; None if there are none.
+
+    Spellings of one value change together. Surrogates are compared by a
+    64-bit hash: if two hashes agree by accident, one value changes without need.
+    """
+    marks = [F.expr(f"xxhash64({_identity('value')})").alias("id"), F.expr(f"xxhash64({_identity('new')})").alias("mark")]
+    values = materialize(
+        found.select(F.explode(F.arrays_zip("__values", "__new")).alias("p")).select(
+            F.col("p.__values").alias("value"), F.col("p.__new").alias("new")).distinct()
+        .select("value", "new", *marks, F.lit(0).alias("turn")), f"{where}/values0")
+    turn = 0
+    while True:
+        shared = (values.groupBy("mark").agg(F.min("id").alias("keeps"), F.max("id").alias("last"))
+                  .where(F.col("keeps") < F.col("last")).select("mark", "keeps"))
+        moving = materialize(values.join(shared, "mark").where(F.col("id") > F.col("keeps")).select("id").distinct(),
+                             f"{where}/moving{turn}")
+        if moving.isEmpty():
+            return values.where("turn > 0").select("value", "new") if turn else None
+        turn += 1
+        again = values.join(moving, "id", "left_semi").select(
+            "value", F.expr(surrogate("value", f"xxhash64({seed}L, {turn})")).alias("new")).select(
+            "value", "new", *marks, F.lit(turn).alias("turn"))
+        values = materialize(values.join(moving, "id", "left_anti").select(*again.columns).unionByName(again),
+                             f"{where}/values{turn}")
 
 
 def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with the same rows and columns, and surrogates for personal data in ``text``.
 
     Also adds n_replaced, the number of surrogates in the text (a column of
-    that name is replaced). With the same ``key``, runs agree with each
-    other; without one, a random key serves this run alone. NULL, empty and
-    clean texts stay as they are, and repeated rows stay equal. An empty
-    table gives an empty result.
+    that name is replaced). With the same ``key``, runs over the same texts
+    agree with each other; without one, a random key serves this run alone.
+    NULL, empty and clean texts stay as they are, and repeated rows stay
+    equal. Texts are searched once, whatever their length and however many
+    surrogates have to be changed. An empty table gives an empty result.
     """
     docs = docs.drop("n_replaced")
-    key = key or secrets.token_hex(16)
-    attempt = 0
-    while True:
-        seed = int.from_bytes(hashlib.blake2b(f"{key}/{attempt}".encode(), digest_size=8).digest(), "big") >> 2
-        done = materialize(_replaced(docs, seed), fresh_location(docs.sparkSession, "surrogates"))
-        shared = (done.select(F.explode("__pairs").alias("p")).select("p.*").distinct()
-                  .groupBy("surrogate").count().where("count > 1"))
-        if shared.isEmpty():
-            return done.select(*docs.columns, F.greatest(F.size("__pairs"), F.lit(0)).alias("n_replaced"))
-        attempt += 1
+    seed = int.from_bytes(hashlib.blake2b((key or secrets.token_hex(16)).encode(), digest_size=8).digest(), "big") >> 2
+    where = fresh_location(docs.sparkSession, "surrogates")
+    found = materialize(_found(docs, seed), f"{where}/found")
+    changes = _changes(found, seed, where)
+    if changes is not None:
+        places = found.select("__row", F.posexplode("__values").alias("at", "value"))
+        changed = places.join(changes, "value").groupBy(F.col("__row").alias("__of")).agg(
+            F.map_from_entries(F.collect_list(F.struct("at", "new"))).alias("__changed"))
+        found = found.join(changed, F.col("__row") == F.col("__of"), "left").withColumn(
+            "__new", F.expr("if(__changed is null, __new, transform(__new, (n, i) -> coalesce(__changed[i], n)))"))
+    text = F.expr("array_join(transform(__rest, (t, i) -> concat(t, coalesce(get(__new, i), ''))), '')")
+    return found.select(*[F.coalesce(text, F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns],
+                        F.greatest(F.size("__values"), F.lit(0)).alias("n_replaced"))
 
 
 def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -191,6 +191,26 @@ def test_spellings_of_an_address_share_a_surrogate(docs):
     assert all(int(x) < 256 for x in got[0].split("."))
 
 
+def test_only_colliding_surrogates_change(docs, monkeypatch):
+    # addresses are made up for this test; those with c first get the surrogate of those with b
+    rows = [(i, f"write to {c}{i % 5}@example.org or {c.upper()}{i % 5}@example.org, not {c}x@example.org") for i, c in enumerate("abc" * 10)]
+    before = {r.doc_id: r.text for r in personal_data.replace_personal_data(docs(rows), "a key").collect()}
+    plain = personal_data.surrogate
+
+    def colliding(value, seed):
+        return plain(value if seed.startswith("xxhash64") else f"translate({value}, 'cC', 'bB')", seed)
+
+    monkeypatch.setattr(personal_data, "surrogate", colliding)
+    after = {r.doc_id: r.text for r in personal_data.replace_personal_data(docs(rows), "a key").collect()}
+    moved = {i for i in before if before[i] != after[i]}
+    assert moved and all(i % 3 for i in moved)
+    new = {}
+    for i, text in rows:
+        for old, mail in zip(re.findall(r"\S+@[a-z.]+", text), re.findall(r"\S+@[\w.]+", after[i])):
+            new.setdefault(old.lower().strip(","), set()).add(mail.lower().strip(","))
+    assert all(len(mails) == 1 for mails in new.values()) and len(set.union(*new.values())) == len(new)
+
+
 def test_phone_numbers_are_found_in_any_grouping(docs):
     # all numbers are made up for this test
     phones = ["+14155550123", "+1 415-555-0123", "4155550123", "(415) 555-0123", "06 12 34 56 78", "0612345678", "06.12.34.56.78",
@@ -207,6 +227,7 @@ def test_phone_numbers_are_found_in_any_grouping(docs):
         assert re.sub(r"\d", "9", x) == re.sub(r"\d", "9", y) and digits[0] != digits[1], (x, y)
     assert new[len(phones):] == others and all(got[i].n_replaced == 1 for i in range(len(phones)))
     assert new[0][2:] == re.sub(r"\D", "", new[1])[1:] == new[2] and new[7].replace(" ", "") == new[8]
+    assert new[16].replace("(0)", "") == new[17]
 
 
 def test_empty_tables_give_empty_results(spark, docs):
