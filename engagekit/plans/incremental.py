@@ -3,22 +3,22 @@
 Distinct counts cannot be summed across batches, so the store keeps the
 distinct facts seen so far (like pairs, commenter pairs, comment ids, tag
 pairs) next to the per-post counts. A batch is reduced to its distinct
-facts, anti-joined with the stored ones (and stored once, as they feed
-three writes), and only the new facts raise the counts; a replayed batch
-therefore finds nothing new and changes nothing. Fact tables and counts
-are stored bucketed by their keys, so no step shuffles the stored facts.
+facts, anti-joined with the stored ones, and only the new facts raise the
+counts; a replayed batch therefore finds nothing new and changes nothing.
 Facts, counts and the published per-post table are committed together as
-one version.
+one version; facts that a batch doesn't touch are not written again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from engagekit.session import fresh_location
-from engagekit.sources.store import VersionedStore, materialize, run_all
+from engagekit.sources.store import VersionedStore, materialize, merge_rows, run_all
 
 _FACTS = {
     "like_pairs": ("likes", ("photo_id", "user_id"), "likers"),
@@ -45,16 +45,12 @@ SCHEMAS["post_stats"] = T.StructType([
 class PostStatsStore:
     """Stored per-post counts under ``root``, updated batch by batch.
 
-    The fact tables are stored bucketed by their columns and the counts by
-    post id, so finding a batch's new facts (an anti-join), adding them (a
-    full outer join with disjoint sides) and raising the counts (a full
-    outer join on the post) read the stored side bucket by bucket: only the
-    batch and its increments are shuffled, never the facts seen so far.
+    A batch small enough to be broadcast finds its new facts and raises the
+    counts without moving the facts and counts stored so far.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        keys = {name: list(cols) for name, (_, cols, _) in _FACTS.items()}
-        self.store = VersionedStore(spark, root, SCHEMAS, {**keys, "counts": ["photo_id"]}, buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = VersionedStore(spark, root, SCHEMAS)
 
     def current(self) -> DataFrame:
         """The published per-post table of the latest committed batch."""
@@ -74,39 +70,24 @@ class PostStatsStore:
             return version
         staging = fresh_location(self.store.spark, "post-stats-batch")
         batch = {"likes": likes, "comments": comments, "photo_tags": photo_tags}
-        tables = {}
-        increments = []
-        pending = []
-        for name, (source, cols, measure) in _FACTS.items():
-            seen = self.store.table(name, version)
-            if batch[source] is None:
-                tables[name] = seen
-                continue
-            pending.append((name, source, cols, measure, seen))
         fresh = {}
 
         def store_new_facts(item) -> None:
-            name, source, cols, _, seen = item
-            fresh[name] = materialize(batch[source].select(*cols).where(F.col(cols[1]).isNotNull())
-                                      .distinct().join(seen, list(cols), "left_anti"),
-                                      f"{staging}/{name}")
-
-        run_all(store_new_facts, pending, parallel)
-        for name, _, cols, measure, seen in pending:
-            # new facts are disjoint from the stored ones, so this join is a
-            # union that leaves every bucket in one task (one file per bucket)
-            tables[name] = seen.join(fresh[name], list(cols), "full_outer")
-            increments.append(fresh[name].groupBy("photo_id").agg(*[
-                (F.count("*") if c == measure else F.lit(0).cast("bigint")).alias(c) for c in _COUNTS]))
+            name, (source, cols, _) = item
+            facts = materialize(batch[source].select(*cols).where(F.col(cols[1]).isNotNull()).distinct(),
+                                f"{staging}/{name}-batch")
+            known = self.store.table(name, version).join(facts, list(cols), "left_semi")
+            fresh[name] = materialize(facts.join(known, list(cols), "left_anti"), f"{staging}/{name}")
+
+        run_all(store_new_facts, [(name, fact) for name, fact in _FACTS.items() if batch[fact[0]] is not None], parallel)
+        tables = {name: self.store.table(name, version).unionByName(new) for name, new in fresh.items()}
         counts = self.store.table("counts", version)
-        if increments:
-            added = increments[0]
-            for inc in increments[1:]:
-                added = added.unionByName(inc)
-            added = added.groupBy("photo_id").agg(*[F.sum(c).alias(f"__add_{c}") for c in _COUNTS])
-            counts = counts.join(added, "photo_id", "full_outer").select(
-                "photo_id", *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"__add_{c}", F.lit(0)))
-                              .cast("bigint").alias(c) for c in _COUNTS])
+        if fresh:
+            added = reduce(DataFrame.unionByName, [
+                new.select("photo_id", *[F.lit(int(c == _FACTS[name][2])).cast("bigint").alias(c) for c in _COUNTS])
+                for name, new in fresh.items()]).groupBy("photo_id").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+            added = materialize(added, f"{staging}/added")
+            counts = merge_rows(counts, added, ["photo_id"], {c: lambda stored, new: stored + new for c in _COUNTS})
         tables["counts"] = counts
         posts = photos.groupBy("id").agg(F.min("user_id").alias("user_id"),
                                          F.min("created_at").alias("created_at"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from engagekit.network import Network
 from engagekit.operators.quality import clean_table
 from engagekit.sources.contracts import SOURCE_TABLES
-from engagekit.sources.store import VersionedTable, run_all
+from engagekit.sources.store import VersionedStore, run_all
 
 
 def clean_tables_publish(net: Network, out_root: str, parallel: int = 4) -> DataFrame:
@@ -25,8 +25,7 @@ def clean_tables_publish(net: Network, out_root: str, parallel: int = 4) -> Data
         # counted apart: an observation below a shuffle counts rows again when a lost task is rerun
         source, rows_out = getattr(net, contract.name), Observation(f"out_{contract.name}")
         cleaned = clean_table(source, contract).observe(rows_out, F.count(F.lit(1)).alias("n"))
-        store = VersionedTable(net.spark, f"{out_root.rstrip('/')}/{contract.name}", contract.schema)
-        store.commit_rows(cleaned)
+        VersionedStore(net.spark, f"{out_root.rstrip('/')}/{contract.name}").commit({contract.name: cleaned})
         counts[contract.name] = (source.count(), int(rows_out.get["n"]))
 
     run_all(publish_one, list(SOURCE_TABLES), parallel)
@@ -36,8 +35,7 @@ def clean_tables_publish(net: Network, out_root: str, parallel: int = 4) -> Data
 
 def published_table(net: Network, out_root: str, name: str) -> DataFrame:
     """The current curated version of one table."""
-    contract = next(c for c in SOURCE_TABLES if c.name == name)
-    return VersionedTable(net.spark, f"{out_root.rstrip('/')}/{name}", contract.schema).current()
+    return VersionedStore(net.spark, f"{out_root.rstrip('/')}/{name}").table(name)
 
 
 def _clean_sql(contract) -> str:

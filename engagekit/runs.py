@@ -149,7 +149,7 @@ def stream_ingest_likes(spark: SparkSession, base_dir: str) -> DataFrame:
     where = fresh_location(spark, "stream-likes")
     source = loader.table_path(base_dir, "likes")
     _run_twice(lambda: stream_jobs.ingest_likes_stream(spark, source, f"{where}/table", f"{where}/state"))
-    return upserts.likes_target(spark, f"{where}/table").current()
+    return upserts.likes_target(spark, f"{where}/table").table("likes")
 
 
 def stream_ingest_comments(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,46 +1,35 @@
 """Stored tables with all-or-nothing updates.
 
 Parquet folders have no transactions, so tables that jobs replace (a merge
-target, a set of published results) are kept as immutable numbered
-versions plus a small append-only commit log::
-
-    <root>/data/version=<n>/<table>/   rows of each table in version n
-    <root>/_log/                       one row per committed version
-
-A version becomes visible only once its log row is appended, which happens
-after all of its tables were written; readers always open the highest
-logged version. A job that fails part-way leaves at most an unlogged folder
-that no reader opens (and that the next attempt overwrites), so the previous
-version stays current. Each version records the id of the batch that
-produced it, so a stream sink can skip a micro-batch it already committed.
+target, a set of published results) are written to a new folder each time,
+and a log then records where the tables of each version lie::
+
+    <root>/data/version=<n>-<id>/<table>/   rows of a table written for version n
+    <root>/_log/<n>.json                    the folders of all tables in version n
+
+A version exists once its log entry does, and an entry is never replaced: of
+two runs that commit the same version, the second fails. A job that fails
+part-way leaves a folder that no reader opens.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import hashlib
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from engagekit.session import remove_folder
+from engagekit.session import fresh_location, remove_folder
 
 T_ = TypeVar("T_")
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("batch_id", T.StringType(), True),
-    T.StructField("committed_at", T.TimestampNTZType(), False),
-    T.StructField("buckets", T.IntegerType(), True),
-])
-
 
 def run_all(action: Callable[[T_], None], items: list[T_], parallel: int = 1) -> None:
     """Apply ``action`` to every item, on up to ``parallel`` threads (each may submit
@@ -66,287 +55,147 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_parquet_or_none(spark: SparkSession, path: str,
-                         schema: T.StructType | None = None) -> DataFrame | None:
-    """Open a stored Parquet table, or None when nothing was stored there."""
+def read_json_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Open a folder of JSON files, or None when it doesn't exist."""
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return spark.read.schema(schema).json(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
+class CommitConflict(RuntimeError):
+    """Another run has committed this version; read the tables again and repeat the update."""
+
+
 class VersionedStore:
-    """A set of named tables under ``root`` replaced together by version commits."""
-
-    def __init__(self, spark: SparkSession, root: str,
-                 schemas: dict[str, T.StructType] | None = None,
-                 bucket_keys: dict[str, Sequence[str]] | None = None, buckets: int | None = None):
-        """``bucket_keys`` names tables stored bucketed by those columns (into
-        ``buckets`` files, default the shuffle partition count; the count of the
-        first commit is kept for later ones): joins on those columns then read
-        the stored side bucket by bucket instead of shuffling it."""
+    """A set of named tables under ``root``, updated together."""
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas or {}
-        self.bucket_keys = {name: list(keys) for name, keys in (bucket_keys or {}).items()}
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:16]
-        self._written: set[int] = set()
+        self._written: dict[str, int] = {}  # folder -> version
+
+    def _log(self) -> DataFrame | None:
+        return read_json_or_none(self.spark, f"{self.root}/_log", "version bigint, batch_id string, folders map<string,string>")
 
     def state(self, batch_id: str | None = None) -> tuple[int, bool]:
-        """(latest committed version, whether ``batch_id`` was committed), from one
-        aggregate over the log; (0, False) before the first commit."""
-        version, seen, buckets = self._log_state(batch_id)
-        if buckets:
-            self.buckets = buckets
-        return version, seen
-
-    def _log_state(self, batch_id: str | None = None) -> tuple[int, bool, int | None]:
-        log = read_parquet_or_none(self.spark, f"{self.root}/_log", _LOG_SCHEMA)
+        """(latest version, whether ``batch_id`` was committed); (0, False) before the first commit."""
+        log = self._log()
         if log is None:
-            return 0, False, None
-        seen = F.lit(False) if batch_id is None else F.col("batch_id") == F.lit(batch_id)
-        row = log.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v"),
-                      F.coalesce(F.max(seen), F.lit(False)).alias("seen"),
-                      F.max_by("buckets", "version").alias("buckets")).first()
-        return row["v"], row["seen"], row["buckets"]
-
-    def _catalog_name(self, name: str, version: int) -> str:
-        return f"engagekit_store_{self._tag}_{name}_v{version}"
-
-    def _register(self, name: str, version: int) -> str:
-        """Name the bucketed folder of ``name`` in ``version`` in the session catalog."""
-        table = self._catalog_name(name, version)
-        if not self.spark.catalog.tableExists(table):
-            schema = self.schemas[name]
-            columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-            keys = ", ".join(_quoted(k) for k in self.bucket_keys[name])
-            where = self._path(name, version).replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-                           f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS "
-                           f"LOCATION '{where}'")
-        return table
-
-    def _path(self, name: str, version: int) -> str:
-        return f"{self.root}/data/version={version}/{name}"
+            return 0, False
+        return tuple(log.agg(F.coalesce(F.max("version"), F.lit(0)),
+                             F.coalesce(F.max(F.col("batch_id") == F.lit(batch_id)), F.lit(False))).first())
 
     def head(self) -> int:
-        """The latest committed version; 0 before the first commit."""
+        """The latest version; 0 before the first commit."""
         return self.state()[0]
 
+    def _folders(self, version: int) -> dict[str, str]:
+        return self._log().where(F.col("version") == version).first()["folders"] if version else {}
+
     def table(self, name: str, version: int | None = None) -> DataFrame:
-        """Table ``name`` of a committed version (default: the latest; empty before any)."""
-        version = self.head() if version is None else version
+        """Table ``name`` in a version (default: the latest); empty before it was first committed."""
+        folder = self._folders(self.head() if version is None else version).get(name)
         schema = self.schemas.get(name)
-        if version == 0:
+        if folder is None:
             if schema is None:
-                raise LookupError(f"nothing committed under {self.root}")
+                raise LookupError(f"no table {name!r} committed under {self.root}")
             return self.spark.createDataFrame([], schema)
-        if name in self.bucket_keys:
-            return self.spark.table(self._register(name, version))
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self._path(name, version))
+        return (self.spark.read.schema(schema) if schema is not None else self.spark.read).parquet(folder)
 
     def commit(self, tables: dict[str, DataFrame], batch_id: str | None = None,
                base_version: int | None = None, parallel: int = 1) -> int:
-        """Write every table as the version after ``base_version`` (default: the latest),
-        then log it; returns the new version number.
+        """Store ``tables`` as the version after ``base_version`` (default: the latest); returns its number.
 
-        With ``parallel`` > 1 the tables are written by that many concurrent
-        Spark jobs, which keeps a cluster busy when each table is small. The
-        log row is appended only after every write succeeded.
+        Tables that are not given stay as they are in ``base_version``. With
+        ``parallel`` > 1, that many are written at the same time, which keeps
+        a cluster busy when each is small. Raises ``CommitConflict`` if the
+        version exists by the time everything is written.
         """
-        version = self.head() if base_version is None else base_version
-        target = version + 1
+        base = self.head() if base_version is None else base_version
+        folder = f"{self.root}/data/version={base + 1}-{uuid.uuid4().hex}"
+        self._written[folder] = base + 1
 
         def write(item: tuple[str, DataFrame]) -> None:
             name, df = item
-            if name in self.schemas:
-                df = df.select(*self.schemas[name].fieldNames())
-            if name in self.bucket_keys:
-                keys = self.bucket_keys[name]
-                (df.write.mode("overwrite").bucketBy(self.buckets, *keys).sortBy(*keys)
-                 .option("path", self._path(name, target)).saveAsTable(self._register(name, target)))
-            else:
-                df.write.mode("overwrite").parquet(self._path(name, target))
-
-        self._written.add(target)
+            columns = self.schemas[name].fieldNames() if name in self.schemas else df.columns
+            df.select(*columns).write.parquet(f"{folder}/{name}")
+
         run_all(write, list(tables.items()), parallel)
-        row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.buckets)]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_log")
-        # catalog entries only name folders (dropping one keeps its files);
-        # an older version is registered again when it is opened
-        for name in self.bucket_keys:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name, version)}")
-        return target
+        folders = self._folders(base) | {name: f"{folder}/{name}" for name in tables}
+        entry = json.dumps({"version": base + 1, "batch_id": batch_id, "folders": folders})
+        if not create_file(self.spark, f"{self.root}/_log/{base + 1}.json", entry):
+            remove_folder(self.spark, folder)
+            raise CommitConflict(f"version {base + 1} of {self.root} was committed by another run")
+        return base + 1
 
     def forget_older(self) -> list[int]:
-        """Delete the data of all versions before the latest that this object wrote.
+        """Delete the folders that this object wrote and that the latest version doesn't use.
 
         Returns the older versions that other runs wrote. They are left alone;
-        whoever keeps them has to delete ``data/version=N`` of each.
+        whoever keeps them has to delete ``data/version=N-*`` of each.
         """
         head = self.head()
-        for version in sorted(v for v in self._written if v != head):
-            remove_folder(self.spark, f"{self.root}/data/version={version}")
-        return [v for v in range(1, head) if v not in self._written]
-
-
-class VersionedTable(VersionedStore):
-    """A single stored table updated by whole-version commits."""
-
-    NAME = "rows"
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        super().__init__(spark, root, {self.NAME: schema})
-        self.schema = schema
+        used = {folder.rsplit("/", 1)[0] for folder in self._folders(head).values()}
+        for folder in self._written.keys() - used:
+            remove_folder(self.spark, folder)
+        return sorted(set(range(1, head)) - set(self._written.values()))
 
-    def current(self, version: int | None = None) -> DataFrame:
-        return self.table(self.NAME, version)
 
-    def commit_rows(self, df: DataFrame, batch_id: str | None = None,
-                    base_version: int | None = None) -> int:
-        return self.commit({self.NAME: df}, batch_id, base_version)
-
-    def merge(self, batch: DataFrame, rule, batch_id: str | None = None) -> int:
-        """Commit ``rule(current rows, batch)`` as the next version, unless ``batch_id``
-        was already committed; returns the current version either way."""
-        version, done = self.state(batch_id)
-        if done:
-            return version
-        return self.commit_rows(rule(self.current(version), batch), batch_id, version)
-
-
-# how a stored value and an incoming value for one key combine:
-# (current value, incoming value, whether the key came in the batch) -> new value
-Combine = Callable[[Column, Column, Column], Column]
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file on whatever storage ``path`` lies; False if it exists already."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    except Py4JJavaError as err:
+        if "AlreadyExists" in err.java_exception.getClass().getName():
+            return False
+        raise
+    out.write(text.encode())
+    out.close()
+    return True
 
 
-def earliest(current: Column, incoming: Column, _present: Column) -> Column:
-    """The smaller non-null value of the two (NULL only when both are NULL)."""
-    return F.least(current, incoming)
+# how a stored and an incoming value of one key combine: (stored, incoming) -> new value
+Combine = Callable[[Column, Column], Column]
 
 
-def incoming_if_not_null(current: Column, incoming: Column, _present: Column) -> Column:
-    return F.coalesce(incoming, current)
+def earliest(stored: Column, incoming: Column) -> Column:
+    """The smaller value that isn't NULL."""
+    return F.least(stored, incoming)
 
 
-def incoming_row(current: Column, incoming: Column, present: Column) -> Column:
-    """The batch's value whenever the batch carries the key, NULL included."""
-    return F.when(present, incoming).otherwise(current)
+def incoming_if_not_null(stored: Column, incoming: Column) -> Column:
+    return F.coalesce(incoming, stored)
 
 
-@dataclass(frozen=True)
-class KeyedMerge:
-    """How a batch folds into a table with one row per key.
+def merge_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], combine: dict[str, Combine] | None = None) -> DataFrame:
+    """``stored`` with ``incoming`` folded in; both have one row per key.
 
-    ``reduce`` turns the batch into one row per key (the table's columns);
-    ``combine`` gives, per value column, how the stored and incoming values
-    combine (columns not named take the incoming row's value).
+    Columns not named in ``combine`` take the incoming value. Every join has
+    the incoming rows, or those that match them, on the side that Spark can
+    broadcast, so that a small batch doesn't move the stored table.
     """
-    reduce: Callable[[DataFrame], DataFrame]
-    combine: dict[str, Combine] = field(default_factory=dict)
-
-
-_KEYED_LOG_SCHEMA = T.StructType(_LOG_SCHEMA.fields + [
-    T.StructField("location", T.StringType(), True),
-])
+    values = [c for c in stored.columns if c not in keys]
+    renamed = incoming.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in values], F.lit(True).alias("__present"))
+    updated = stored.join(renamed, list(keys), "left").select(*keys, *[
+        F.when(F.col("__present"), (combine or {}).get(c, lambda _, new: new)(F.col(c), F.col(f"__new_{c}")))
+        .otherwise(F.col(c)).alias(c) for c in values])
+    known = stored.select(*keys).join(incoming.select(*keys), list(keys), "left_semi")
+    return updated.unionByName(incoming.join(known, list(keys), "left_anti")).select(*stored.columns)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def merge_batch(store: VersionedStore, name: str, batch: DataFrame, keys: Sequence[str],
+                combine: dict[str, Combine] | None = None, batch_id: str | None = None) -> int:
+    """Commit ``batch`` (one row per key) folded into table ``name``; a ``batch_id`` committed before is skipped.
 
-
-class KeyedTable(VersionedStore):
-    """A stored table with one row per key, every version bucketed by the key.
-
-    A merge joins the stored rows with the batch reduced to one row per key
-    (a full outer join on the key) and writes the result bucketed the same
-    way. Because the stored side is already hash-partitioned by the key into
-    ``buckets`` files, only the batch is shuffled: the target, however large,
-    is read bucket by bucket and never moves across the network. Each
-    version is written to a fresh folder named in its log row (with its
-    bucket count), so a failed attempt leaves only an unlogged folder.
-    Choose ``buckets`` so one bucket of the full table is a few hundred MB.
+    Returns the current version either way.
     """
-
-    NAME = "rows"
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 keys: Sequence[str], buckets: int | None = None):
-        super().__init__(spark, root, {self.NAME: schema})
-        self.schema = schema
-        self.keys = list(keys)
-        self.buckets = buckets or self.buckets
-
-    def _keyed_state(self, batch_id: str | None = None) -> tuple[int, bool, int | None, str | None]:
-        """(head version, whether ``batch_id`` was committed, its bucket count, its folder)."""
-        log = read_parquet_or_none(self.spark, f"{self.root}/_log", _KEYED_LOG_SCHEMA)
-        if log is None:
-            return 0, False, None, None
-        seen = F.lit(False) if batch_id is None else F.col("batch_id") == F.lit(batch_id)
-        row = log.agg(F.coalesce(F.max("version"), F.lit(0)).alias("v"),
-                      F.coalesce(F.max(seen), F.lit(False)).alias("seen"),
-                      F.max_by("buckets", "version").alias("buckets"),
-                      F.max_by("location", "version").alias("location")).first()
-        return row["v"], row["seen"], row["buckets"], row["location"]
-
-    def _keyed_name(self, version: int) -> str:
-        return f"engagekit_keyed_{self._tag}_v{version}"
-
-    def _open(self, version: int, buckets: int | None, location: str | None) -> DataFrame:
-        if version == 0 or location is None:
-            return self.spark.createDataFrame([], self.schema)
-        name = self._keyed_name(version)
-        if not self.spark.catalog.tableExists(name):
-            columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in self.schema)
-            keys = ", ".join(_quoted(k) for k in self.keys)
-            where = location.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-                           f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS "
-                           f"LOCATION '{where}'")
-        return self.spark.table(name)
-
-    def current(self) -> DataFrame:
-        """The rows of the latest committed version (empty before the first)."""
-        version, _, buckets, location = self._keyed_state()
-        return self._open(version, buckets, location)
-
-    def commit(self, *args, **kwargs) -> int:
-        raise NotImplementedError("a keyed table changes by merge() only")
-
-    def merged(self, current: DataFrame, batch: DataFrame, rule: KeyedMerge) -> DataFrame:
-        """The rows after folding ``batch`` into ``current`` by ``rule``."""
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        incoming = rule.reduce(batch).select(
-            *self.keys, *[F.col(c).alias(f"__new_{c}") for c in values], F.lit(True).alias("__present"))
-        joined = current.select(*self.schema.fieldNames()).join(incoming, self.keys, "full_outer")
-        present = F.col("__present").isNotNull()
-        return joined.select(*self.keys, *[
-            rule.combine.get(c, incoming_row)(F.col(c), F.col(f"__new_{c}"), present).alias(c)
-            for c in values]).select(*self.schema.fieldNames())
-
-    def merge(self, batch: DataFrame, rule: KeyedMerge, batch_id: str | None = None) -> int:
-        """Commit ``batch`` folded into the current rows as the next version, unless
-        ``batch_id`` was already committed; returns the current version either way."""
-        version, done, buckets, location = self._keyed_state(batch_id)
-        if done:
-            return version
-        buckets = buckets or self.buckets
-        rows = self.merged(self._open(version, buckets, location), batch, rule)
-        target = version + 1
-        name = self._keyed_name(target)
-        where = f"{self.root}/data/version={target}/{self.NAME}-{uuid.uuid4().hex}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        (rows.write.mode("overwrite").bucketBy(buckets, *self.keys).sortBy(*self.keys)
-         .option("path", where).saveAsTable(name))
-        row = [(target, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), buckets, where)]
-        self.spark.createDataFrame(row, _KEYED_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_log")
-        # catalog entries only name folders (dropping one keeps its files)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._keyed_name(version)}")
-        return target
+    version, done = store.state(batch_id)
+    if done:
+        return version
+    incoming = materialize(batch, fresh_location(store.spark, "batch"))  # read several times below
+    return store.commit({name: merge_rows(store.table(name, version), incoming, keys, combine)}, batch_id, version)

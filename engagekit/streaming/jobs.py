@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from engagekit.plans.upserts import LIKES_MERGE, likes_target
+from engagekit.plans.upserts import likes_target, upsert_likes
 from engagekit.sources.contracts import COMMENTS, FOLLOWS, LIKES, TableContract
 from engagekit.sources.loader import conform
-from engagekit.sources.store import KeyedMerge, KeyedTable
+from engagekit.sources.store import VersionedStore, merge_batch
 
 
 def _is_file(spark: SparkSession, source: str) -> bool:
@@ -49,10 +49,10 @@ def _start(frame_writer, checkpoint: str, available_now: bool) -> StreamingQuery
     return writer.start()
 
 
-def _idempotent_merge(target: KeyedTable, merge: KeyedMerge, stream_name: str):
-    """A foreachBatch sink that merges each micro-batch once into ``target``."""
+def _replace_rows(target: VersionedStore, name: str, key: str):
+    """A foreachBatch sink for update mode: a micro-batch has one row per changed key, which replaces the stored one."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target.merge(batch, merge, f"{stream_name}:{batch_id}")
+        merge_batch(target, name, batch, (key,), batch_id=f"{name}:{batch_id}")
     return sink
 
 
@@ -65,7 +65,8 @@ def ingest_likes_stream(spark: SparkSession, source: str, target_root: str, chec
     """
     target = likes_target(spark, target_root)
     likes = stream_table(spark, source, LIKES)
-    writer = likes.writeStream.foreachBatch(_idempotent_merge(target, LIKES_MERGE, "likes"))
+    writer = likes.writeStream.foreachBatch(
+        lambda batch, batch_id: upsert_likes(target, batch, f"likes:{batch_id}"))
     return _start(writer, checkpoint, available_now)
 
 
@@ -94,9 +95,8 @@ ENGAGEMENT_SCHEMA = T.StructType([
 ])
 
 
-# an update-mode micro-batch carries one row per changed key, which replaces
-# the stored row of that key
-REPLACE_ROWS = KeyedMerge(reduce=lambda updates: updates)
+def _counts_target(spark: SparkSession, root: str) -> VersionedStore:
+    return VersionedStore(spark, root, {"follow_counts": COUNTS_SCHEMA, "post_engagement": ENGAGEMENT_SCHEMA})
 
 
 def follow_counts_stream(spark: SparkSession, source: str, target_root: str, checkpoint: str,
@@ -116,9 +116,8 @@ def follow_counts_stream(spark: SparkSession, source: str, target_root: str, che
     counts = ends.groupBy("user_id").agg(
         F.count_if(F.col("side") == "in").alias("follower_count"),
         F.count_if(F.col("side") == "out").alias("following_count"))
-    target = KeyedTable(spark, target_root, COUNTS_SCHEMA, ("user_id",))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        _idempotent_merge(target, REPLACE_ROWS, "follow_counts"))
+        _replace_rows(_counts_target(spark, target_root), "follow_counts", "user_id"))
     return _start(writer, checkpoint, available_now)
 
 
@@ -140,19 +139,18 @@ def post_engagement_stream(spark: SparkSession, likes_source: str, comments_sour
     counts = events.groupBy("photo_id").agg(
         F.count_if(F.col("kind") == "like").alias("likers"),
         F.count_if(F.col("kind") == "comment").alias("commenters"))
-    target = KeyedTable(spark, target_root, ENGAGEMENT_SCHEMA, ("photo_id",))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        _idempotent_merge(target, REPLACE_ROWS, "post_engagement"))
+        _replace_rows(_counts_target(spark, target_root), "post_engagement", "photo_id"))
     return _start(writer, checkpoint, available_now)
 
 
 def follow_counts_result(spark: SparkSession, target_root: str) -> DataFrame:
-    return KeyedTable(spark, target_root, COUNTS_SCHEMA, ("user_id",)).current()
+    return _counts_target(spark, target_root).table("follow_counts")
 
 
 def post_engagement_result(spark: SparkSession, photos: DataFrame, target_root: str) -> DataFrame:
     """Every distinct post with its streamed counts (0 when none) and engagement."""
-    counts = KeyedTable(spark, target_root, ENGAGEMENT_SCHEMA, ("photo_id",)).current()
+    counts = _counts_target(spark, target_root).table("post_engagement")
     ids = photos.select(F.col("id").alias("photo_id")).distinct()
     return (ids.join(counts, "photo_id", "left")
             .select("photo_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)

@@ -96,7 +96,7 @@ def test_upsert_likes_is_split_and_replay_invariant(spark, scratch):
         for i, batch in enumerate(reversed(batches)):
             upserts.upsert_likes(target, batch, f"b{i}")
         upserts.upsert_likes(target, batches[0], "replay")
-        got = target.current()
+        got = target.table("likes")
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
@@ -106,10 +106,10 @@ def test_upsert_users_keeps_earliest_time_and_a_known_name(spark, scratch):
     batches = split(users, 3)
     for i, batch in enumerate(batches):
         upserts.upsert_users(target, batch, f"b{i}")
-    before = target.current().collect()
+    before = target.table("users").collect()
     upserts.upsert_users(target, batches[1], "b1")
     upserts.upsert_users(target, batches[2], "b2-again")
-    after = target.current().collect()
+    after = target.table("users").collect()
     assert sorted(before, key=lambda r: r.id) == sorted(after, key=lambda r: r.id)
     got = {r.id: r for r in after}
     earliest = {r.id: r.t for r in users.groupBy("id").agg(F.min("created_at").alias("t")).collect()}

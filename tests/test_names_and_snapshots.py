@@ -1,10 +1,12 @@
 """Tag names in other scripts, folder exports read as streams, and one snapshot per report refresh."""
 
+import os
+
 import pytest
 from engagekit.network import Network
 from engagekit.operators import tags
 from engagekit.sources.contracts import LIKES
-from engagekit.sources.store import KeyedTable
+from engagekit.sources.store import CommitConflict, VersionedStore
 from engagekit.streaming.jobs import stream_table
 
 
@@ -36,6 +38,14 @@ def test_opened_tables_keep_their_files(spark, scratch):
     assert net.follows.count() == 5
 
 
-def test_keyed_tables_refuse_a_plain_commit(spark, scratch):
-    with pytest.raises(NotImplementedError):
-        KeyedTable(spark, scratch, LIKES.schema, ["user_id", "photo_id"]).commit({})
+def test_a_version_is_committed_once(spark, scratch):
+    """Of two runs that update the same version, the second fails and leaves no trace."""
+    one, two = VersionedStore(spark, scratch), VersionedStore(spark, scratch)
+    one.commit({"a": spark.range(3), "b": spark.range(4)})
+    base = two.head()
+    one.commit({"a": spark.range(5)}, "first", base)
+    with pytest.raises(CommitConflict):
+        two.commit({"a": spark.range(6)}, "second", base)
+    assert two.state("first") == (2, True) and two.state("second") == (2, False)
+    assert two.table("a").count() == 5 and two.table("b").count() == 4 and two.table("a", 1).count() == 3
+    assert len(os.listdir(f"{scratch}/data")) == 2

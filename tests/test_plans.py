@@ -87,37 +87,11 @@ def test_pagerank_iteration_moves_only_partial_sums(spark, scratch):
         spark.sql("DROP TABLE IF EXISTS plan_test_ranks")
 
 
-def test_keyed_merge_shuffles_only_the_batch(spark, scratch):
-    """A merge reads the stored target bucket by bucket; only the incoming batch is shuffled."""
-    from pyspark.sql import functions as F
-    from engagekit.plans import upserts
-
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        target = upserts.likes_target(spark, f"{scratch}/likes")
-        likes = spark.range(200).select((F.col("id") % 13).alias("user_id"), (F.col("id") % 17).alias("photo_id"),
-                                        F.lit(None).cast("timestamp_ntz").alias("created_at"))
-        upserts.upsert_likes(target, likes, "first")
-        text = plan_text(target.merged(target.current(), likes.limit(20), upserts.LIKES_MERGE))
-        assert "Bucketed: true" in text
-        # the batch's own aggregation is the only hash shuffle
-        assert text.count("Arguments: hashpartitioning") == 1
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
-def test_keyed_table_reopens_from_its_log(spark, scratch):
-    """A fresh handle on the same folder (no catalog entry yet) reads the committed rows."""
-    from pyspark.sql import functions as F
-    from engagekit.plans import upserts
-
-    rows = spark.range(50).select((F.col("id") % 5).alias("user_id"), F.col("id").alias("photo_id"),
-                                  F.lit(None).cast("timestamp_ntz").alias("created_at"))
-    first = upserts.likes_target(spark, f"{scratch}/reopen", buckets=3)
-    upserts.upsert_likes(first, rows, "b0")
-    spark.sql(f"DROP TABLE IF EXISTS {first._keyed_name(1)}")
-    again = upserts.likes_target(spark, f"{scratch}/reopen", buckets=11)
-    assert again.current().count() == 50
-    upserts.upsert_likes(again, rows.limit(10), "b1")
-    assert again.current().count() == 50
+def test_a_small_batch_does_not_move_the_stored_table(spark, scratch):
+    from engagekit.sources.store import materialize, merge_rows
+
+    stored = materialize(spark.range(2000).selectExpr("id", "id AS value"), f"{scratch}/stored")
+    batch = materialize(spark.range(1990, 2010).selectExpr("id", "-id AS value"), f"{scratch}/batch")
+    merged = merge_rows(stored, batch, ["id"])
+    assert "hashpartitioning" not in plan_text(merged)
+    assert sorted(tuple(r) for r in merged.collect()) == [(i, i if i < 1990 else -i) for i in range(2010)]

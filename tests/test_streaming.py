@@ -32,7 +32,7 @@ def feed_in_steps(df, folder, parts, run):
 def test_likes_stream_equals_the_batch_merge(spark, net, scratch):
     feed_in_steps(net.likes, f"{scratch}/in", 3, lambda: jobs.ingest_likes_stream(
         spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state"))
-    got = upserts.likes_target(spark, f"{scratch}/out").current()
+    got = upserts.likes_target(spark, f"{scratch}/out").table("likes")
     assert_same_rows(rows_of(got), sql_rows(duck(ODD), jobs.STREAM_INGEST_LIKES_SQL), "likes stream")
 
 

@@ -142,7 +142,7 @@ def test_erasure_survives_failures_and_leaves_no_old_rows(spark, six, scratch, m
     assert {n: (a, b) for n, a, b in rows_of(erase_accounts(kept, requested))} == want
     assert all(b == 0 for _, _, b in rows_of(erase_accounts(kept, requested)))
     assert sorted(r.photo_id for r in kept.table("likes").collect()) == [12, 13]
-    assert os.listdir(f"{scratch}/network/data") == [f"version={kept.head()}"]
+    assert [folder.split("-")[0] for folder in os.listdir(f"{scratch}/network/data")] == [f"version={kept.head()}"]
 
     other = store.VersionedStore(spark, f"{scratch}/network")  # as a later run would open it
     with pytest.raises(RuntimeError, match="written by other runs"):
