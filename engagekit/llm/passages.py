@@ -151,7 +151,9 @@ def near_copies(docs: DataFrame, paragraphs: DataFrame, where: str) -> DataFrame
     bands = bands_needed()
     pairs = materialize(_candidates(_signatures(docs, bands), bands), f"{where}/pairs")
     ends = pairs.select(F.col("a").alias("paragraph")).union(pairs.select("b")).distinct()
-    wanted = materialize(paragraphs.join(ends, "paragraph").dropDuplicates(["paragraph"]), f"{where}/wanted")
+    # one place of each paragraph, chosen before the join: some stand in very many texts
+    places = paragraphs.groupBy("paragraph").agg(F.min(F.struct("doc_id", "start", "n_words")).alias("place"))
+    wanted = materialize(places.join(ends, "paragraph").select("place.*", "paragraph"), f"{where}/wanted")
     sets = materialize(_shingle_sets(docs, wanted), f"{where}/sets")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("tokens").alias("tokens_a")), "a")
