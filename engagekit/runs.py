@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from engagekit.network import Network, load_network
 from engagekit.operators import (
     approx, audience, campaigns, clusters, cohorts, graph, ingest, iterative, measures, posts, profiles, quality,
-    recommend, tags)
-from engagekit.plans import audit, publish, refresh, upserts
+    recommend, tags, timing)
+from engagekit.plans import audit, publish, refresh, upserts, valid
 from engagekit.plans import ingest as plan_ingest
 from engagekit.session import fresh_location
 from engagekit.sources import contracts, loader
@@ -92,6 +92,9 @@ trending_tags = _over_tables(tags.trending_tags)
 upload_engagement_correlation = _over_tables(profiles.upload_engagement_correlation)
 account_recency = _over_tables(profiles.account_recency)
 pasted_comments = _over_tables(audience.pasted_comments)
+activity_sessions = _over_tables(timing.activity_sessions)
+coordinated_likers = _over_tables(timing.coordinated_likers)
+influence_on_likes = _over_tables(timing.influence_on_likes)
 
 
 def null_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,6 +136,11 @@ def clean_tables_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.clean_tables_publish(load_network(spark, base_dir), fresh_location(spark, "curated"))
 
 
+def load_valid_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the valid and the rejected rows of the source tables; returns how many rows broke each rule."""
+    return valid.load_valid_tables(load_network(spark, base_dir), fresh_location(spark, "valid"))
+
+
 def engagement_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.engagement_report_refresh(load_network(spark, base_dir),
                                              fresh_location(spark, "reports"))
@@ -176,3 +184,11 @@ def stream_post_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     _run_twice(lambda: stream_jobs.post_engagement_stream(
         spark, likes, comments, photos, f"{where}/table", f"{where}/state"))
     return stream_jobs.post_engagement_result(spark, photos, f"{where}/table")
+
+
+def stream_viral_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the likes export and keep an alert for every post that draws ten likes within an hour."""
+    where = fresh_location(spark, "stream-viral")
+    source = loader.table_path(base_dir, "likes")
+    _run_twice(lambda: stream_jobs.viral_posts_stream(spark, source, f"{where}/table", f"{where}/state"))
+    return stream_jobs.viral_posts_result(spark, f"{where}/table")

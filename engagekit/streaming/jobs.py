@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from engagekit.operators.timing import dated_likes, viral_posts
 from engagekit.plans.upserts import likes_target, upsert_likes
+from engagekit.session import fresh_location
 from engagekit.sources.contracts import COMMENTS, FOLLOWS, LIKES, TableContract
 from engagekit.sources.loader import conform
-from engagekit.sources.store import VersionedStore, merge_batch
+from engagekit.sources.store import VersionedStore, materialize, merge_batch
 
 
 def _is_file(spark: SparkSession, source: str) -> bool:
@@ -144,6 +146,41 @@ def post_engagement_stream(spark: SparkSession, likes_source: str, comments_sour
     return _start(writer, checkpoint, available_now)
 
 
+ALERTS_SCHEMA = T.StructType([
+    T.StructField("photo_id", T.LongType()),
+    T.StructField("viral_at", T.TimestampNTZType()),
+    T.StructField("peak_likes", T.LongType()),
+])
+
+
+def _alerts_target(spark: SparkSession, root: str) -> VersionedStore:
+    return VersionedStore(spark, root, {"likes": LIKES.schema, "alerts": ALERTS_SCHEMA})
+
+
+def viral_posts_stream(spark: SparkSession, source: str, target_root: str, checkpoint: str, available_now: bool = True,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Alerts for posts that draw many likes within an hour, stored after every micro-batch.
+
+    Likes may arrive late and in any order: each micro-batch is merged into
+    the stored likes, and the posts that it touches are judged anew, which
+    may also take an alert back (its row then has no time).
+    """
+    target = _alerts_target(spark, target_root)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        upsert_likes(target, batch, f"likes:{batch_id}")
+        touched = materialize(batch.select("photo_id").distinct(), fresh_location(spark, "touched-posts"))
+        found = viral_posts(dated_likes(target.table("likes").join(touched, "photo_id", "left_semi")))
+        merge_batch(target, "alerts", touched.join(found, "photo_id", "left"), ("photo_id",), batch_id=f"alerts:{batch_id}")
+
+    return _start(stream_table(spark, source, LIKES, max_files_per_trigger).writeStream.foreachBatch(alert), checkpoint,
+                  available_now)
+
+
+def viral_posts_result(spark: SparkSession, target_root: str) -> DataFrame:
+    return _alerts_target(spark, target_root).table("alerts").where(F.col("viral_at").isNotNull())
+
+
 def follow_counts_result(spark: SparkSession, target_root: str) -> DataFrame:
     return _counts_target(spark, target_root).table("follow_counts")
 

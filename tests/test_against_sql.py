@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from engagekit.network import load_network
-from engagekit.operators import audience, cohorts, graph, measures, posts, profiles, recommend, tags
+from engagekit.operators import audience, cohorts, graph, measures, posts, profiles, recommend, tags, timing
 from tests.support import assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 CASES = {
@@ -61,6 +61,9 @@ CASES = {
                                       profiles.UPLOAD_ENGAGEMENT_CORRELATION_SQL),
     "account_recency": (profiles.account_recency, profiles.ACCOUNT_RECENCY_SQL),
     "pasted_comments": (audience.pasted_comments, audience.PASTED_COMMENTS_SQL),
+    "activity_sessions": (timing.activity_sessions, timing.ACTIVITY_SESSIONS_SQL),
+    "coordinated_likers": (timing.coordinated_likers, timing.COORDINATED_LIKERS_SQL),
+    "influence_on_likes": (timing.influence_on_likes, timing.INFLUENCE_ON_LIKES_SQL),
 }
 
 
