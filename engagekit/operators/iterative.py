@@ -52,7 +52,9 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     Spreading mass evenly only scales the solution, so the loop solves
     ``y = 1 + damping * (flow of y along the edges)`` and divides by the sum
     of ``y`` at the end. No value has to come back to the driver between
-    steps, so ``steps_per_write`` of them run in each stored job.
+    steps, so ``steps_per_write`` of them run in each stored job. After each
+    job ``y`` is scaled to the sum that fits this equation, which otherwise
+    settles last.
 
     The weighted edges are stored once bucketed by source and every rank
     vector is stored bucketed by node with the same bucket count, so the
@@ -78,28 +80,33 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
                              .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
                              "src", buckets, f"{where}/edges", tables[0])
         final = f"{where}/ranks1"
-        ranks = _bucketed(ids.select("node", F.lit(1.0).alias("rank")), "node", buckets, final, tables[2])
-        done = 0
+        ranks = _bucketed(ids.join(out_degree, F.col("node") == F.col("src"), "left")
+                          .select("node", F.col("out").isNull().alias("sink"), F.lit(1.0).alias("rank")),
+                          "node", buckets, final, tables[2])
+        done, scale = 0, 1.0
         while True:
-            step = ranks
+            step = ranks.withColumn("rank", F.col("rank") * F.lit(scale))
             for _ in range(steps_per_write):
                 incoming = (weighted.join(step.select(F.col("node").alias("src"), "rank"), "src", "inner")
                             .groupBy(F.col("dst").alias("node"))
                             .agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
                 step = (step.join(incoming, "node", "left")
-                        .select("node", F.col("rank").alias("previous"),
+                        .select("node", "sink", F.col("rank").alias("previous"),
                                 (F.lit(1.0) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("rank")))
             change = Observation("pagerank_change")
             step = step.observe(
                 change, F.coalesce(F.sum(F.abs(F.col("rank") - F.col("previous"))), F.lit(0.0)).alias("l1"),
-                F.coalesce(F.sum("rank"), F.lit(1.0)).alias("total"))
+                F.coalesce(F.sum("rank"), F.lit(1.0)).alias("total"),
+                F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)).alias("sinks"), F.count("*").alias("nodes"))
             final = f"{where}/ranks{done // steps_per_write % 2}"
-            ranks = _bucketed(step.select("node", "rank"), "node", buckets, final,
+            ranks = _bucketed(step.select("node", "sink", "rank"), "node", buckets, final,
                               tables[1 + done // steps_per_write % 2])
             done += steps_per_write
             total = change.get["total"]
             if change.get["l1"] < tol * total:
                 break
+            # flow along edges carries the rank of all nodes but the sinks
+            scale = change.get["nodes"] / (total - damping * (total - change.get["sinks"]))
             if done >= max_iter:
                 raise NotConverged(f"PageRank still changes by {change.get['l1'] / total:g} after {done} steps")
     finally:

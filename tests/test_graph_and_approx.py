@@ -80,7 +80,7 @@ def test_pagerank_solves_the_linear_system(dataset):
     dangling = (out == 0).astype(float)
     system = 0.85 * (m + np.outer(np.ones(n), dangling) / n)
     exact = np.linalg.solve(np.eye(n) - system, np.full(n, 0.15 / n))
-    got = {r.user_id: r.rank for r in iterative.follower_pagerank(net).collect()}
+    got = {r.user_id: r.rank for r in iterative.follower_pagerank(net, max_iter=60).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[u] - exact[index[u]]) for u in nodes) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
