@@ -54,7 +54,8 @@ def conform(df: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
-    raw = spark.read.option("header", True).csv(path)
+    # texts may hold line breaks, so a file is read by one task: split large exports into several files
+    raw = spark.read.option("header", True).option("multiLine", True).csv(path)
     present = set(raw.columns)
     projected = []
     for name, declared in contract.columns:
