@@ -73,18 +73,30 @@ def influence_on_likes(net: Network) -> DataFrame:
 
     A like is led by an account that the liker already followed and that had
     liked the post before; of several, by the one that liked it last, then by
-    the smaller id. Only likes of posts that the followed account likes as
-    well are compared in time.
+    the smaller id. To find what a follower and the followed account both
+    liked, the shorter of their two lists is looked up in the longer one, so
+    that an account that likes nearly everything costs no more than others.
     """
-    likes = materialize(dated_likes(net.likes), fresh_location(net.spark, "dated-likes"))
+    where = fresh_location(net.spark, "led-likes")
+    likes = materialize(dated_likes(net.likes), f"{where}/likes")
+    lists = likes.groupBy("user_id").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
     follows = (net.follows.where(F.col("follower_id") != F.col("followee_id"))
                .groupBy(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("leader"))
                .agg(F.min("created_at").alias("since")).where(F.col("since").isNotNull()))
-    before = likes.select(F.col("user_id").alias("leader"), "photo_id", F.col("at").alias("led_at"))
-    led = (likes.join(follows, "user_id").where(F.col("since") < F.col("at"))
-           .join(before, ["leader", "photo_id"]).where(F.col("led_at") < F.col("at"))
-           .groupBy("user_id", "photo_id").agg(F.max(F.struct("led_at", (-F.col("leader")).alias("minus"))).alias("last")))
-    return led.groupBy((-F.col("last.minus")).alias("leader"), "user_id").agg(F.count("*").alias("n")).groupBy(
+    leaders = lists.select(F.col("user_id").alias("leader"), F.col("n").alias("leader_n"), F.col("first").alias("led_from"))
+    pairs = materialize(
+        follows.join(lists, "user_id").join(leaders, "leader").where(F.greatest("since", "led_from") < F.col("last"))
+        .select("user_id", "leader", "since", "last", (F.col("leader_n") < F.col("n")).alias("leader_likes_less")),
+        f"{where}/pairs")
+    led = likes.select(F.col("user_id").alias("leader"), "photo_id", F.col("at").alias("led_at"))
+    of_leaders = pairs.where("leader_likes_less").join(led, "leader").where(F.col("led_at") < F.col("last"))
+    of_followers = pairs.where("NOT leader_likes_less").join(likes, "user_id").where(F.col("since") < F.col("at"))
+    columns = ["user_id", "photo_id", "leader", "since", "at", "led_at"]
+    both = of_leaders.join(likes, ["user_id", "photo_id"]).select(columns).unionByName(
+        of_followers.join(led, ["leader", "photo_id"]).select(columns))
+    last = (both.where((F.col("since") < F.col("at")) & (F.col("led_at") < F.col("at"))).groupBy("user_id", "photo_id")
+            .agg(F.max(F.struct("led_at", (-F.col("leader")).alias("minus"))).alias("last")))
+    return last.groupBy((-F.col("last.minus")).alias("leader"), "user_id").agg(F.count("*").alias("n")).groupBy(
         F.col("leader").alias("user_id")).agg(F.sum("n").alias("likes_led"), F.count("*").alias("followers_led"))
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 
@@ -51,3 +53,14 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], label: str = ""
         raise AssertionError(
             f"{label}: {len(actual)} rows vs {len(expected)} expected; "
             f"missing {missing}; unexpected {extra}")
+
+
+@contextmanager
+def within(spark, seconds: float):
+    """Cancel the session's jobs after ``seconds``, so that a block that takes longer fails."""
+    timer = threading.Timer(seconds, spark.sparkContext.cancelAllJobs)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()

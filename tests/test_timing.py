@@ -13,7 +13,7 @@ from engagekit.plans import audit, valid
 from engagekit.sources import contracts
 from engagekit.streaming import jobs
 from tests.fixtures import empty_network, six_user_network
-from tests.support import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from tests.support import assert_same_rows, data_dir, duck, rows_of, sql_rows, within
 
 
 def at(minute, second=0):
@@ -45,6 +45,17 @@ def test_the_latest_liker_that_was_followed_leads(spark):
     assert sorted(rows_of(timing.influence_on_likes(net))) == [(1, 1, 1), (2, 1, 1)]
 
 
+def test_an_account_that_likes_and_follows_nearly_everything(spark):
+    """Account 0 likes 100,000 posts and follows as many accounts, each of which likes one post."""
+    many = spark.range(1, 100_001)
+    likes = many.selectExpr("0L AS user_id", "id AS photo_id", "timestamp_ntz'2024-05-02' AS created_at").unionAll(
+        many.selectExpr("id", "id", "timestamp_ntz'2024-05-01'"))
+    follows = many.selectExpr("0L AS follower_id", "id AS followee_id", "timestamp_ntz'2024-05-01' AS created_at")
+    with within(spark, 60):
+        led = timing.influence_on_likes(empty_network(spark).with_tables(likes=likes, follows=follows))
+        assert led.where("likes_led = 1 AND followers_led = 1").count() == 100_000
+
+
 def test_alerts_are_corrected_by_late_likes(spark, scratch):
     """Post 7 loses its tenth like within the hour to an earlier date, post 8 gains one."""
     steps = [([(u, 7, at(6 * u)) for u in range(10)] + [(u, 8, at(u)) for u in range(9)], [(7, at(54), 10)]),
