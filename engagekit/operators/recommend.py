@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from engagekit.session import fresh_location
 from engagekit.sources.store import materialize
 
 FOLLOWERS_PER_SLICE = 100_000
+IDS_PER_ROW = 1000  # longer lists of followed accounts take several rows
 SHARED_PICKS = 100_000  # rows of the ranked lists' tops that every executor gets
 
 
@@ -23,18 +28,68 @@ def _best_per_account(rows: DataFrame, k: int, value: str, item: str) -> DataFra
         "user_id", "place", item, F.col(value).cast("bigint"))
 
 
+def _best_of_lists(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From rows (user_id, listed, followed) sorted by account, the ``k`` ids that most lists of an account hold.
+
+    The account itself and ids in a list marked ``followed`` are left out.
+    Only one batch and the counts of one account are in memory at a time.
+    """
+    def count(ids: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different ``ids`` in ascending order, each with the sum of its ``paths``."""
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        return ids[starts], np.add.reduceat(paths[order], starts)
+
+    def best(account: int, ids: np.ndarray, paths: np.ndarray) -> np.ndarray:
+        new = (paths > 0) & (ids != account)
+        ids, paths = ids[new], paths[new]
+        if len(ids) > k:
+            enough = paths >= np.partition(paths, -k)[-k]
+            ids, paths = ids[enough], paths[enough]
+        order = np.argsort(-paths, kind="stable")[:k]
+        return np.stack([np.full(len(order), account), np.arange(1, len(order) + 1), ids[order], paths[order]])
+
+    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)],
+                                          ["user_id", "place", "suggested_id", "common_follows"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        account, counted = None, ()
+        for batch in batches:
+            users, lists, found = batch["user_id"].to_numpy(), batch["listed"], []
+            offsets, ids = lists.offsets.to_numpy(), lists.values.to_numpy()
+            each = np.where(batch["followed"].to_numpy(zero_copy_only=False), -(1 << 60), 1)
+            ends = [*(np.flatnonzero(users[1:] != users[:-1]) + 1), len(users)] if len(users) else []
+            for start, end in zip([0, *ends], ends):
+                more = ids[offsets[start]:offsets[end]], each[start:end].repeat(np.diff(offsets[start:end + 1]))
+                if users[start] == account:
+                    more = tuple(np.concatenate(both) for both in zip(counted, more))
+                elif account is not None:
+                    found.append(best(account, *counted))
+                account, counted = users[start], count(*more)
+            if found:
+                yield rows(found)
+        if account is not None:
+            yield rows([best(account, *counted)])
+
+    return run
+
+
 def follow_suggestions(net: Network, k: int = 10, followers_per_slice: int = FOLLOWERS_PER_SLICE) -> DataFrame:
     """The ``k`` accounts that most of the accounts an account follows also follow.
 
-    Every path account -> followed -> candidate counts once; what the account
-    follows already takes part in the same aggregation and drops out there.
-    An account with very many followers would put all their paths into one
-    task, so its followers are dealt into slices and the accounts it follows
-    are repeated for each slice. Slices grow with the follow table such that
-    at most 10,000 accounts have several, which are broadcast.
+    Every account gets the lists of those that it follows, and its own to
+    leave out, and counts how many lists hold each id. Lists stay whole on
+    their way, as one row for each id in them would be many times as large.
+    An account with very many followers would put all copies of its list into
+    one task, so its followers are dealt into slices and the list is repeated
+    for each slice. Slices grow with the follow table such that at most
+    10,000 accounts have several, which are broadcast.
     """
+    where = fresh_location(net.spark, "follow-suggestions")
     edges = materialize(net.follows.where(F.col("follower_id") != F.col("followee_id"))
-                        .select("follower_id", "followee_id").distinct(), fresh_location(net.spark, "follow-pairs"))
+                        .select("follower_id", "followee_id").distinct(), f"{where}/pairs")
     known = accounts(net).select("id")
     size = edges.agg(F.greatest(F.lit(followers_per_slice), F.count("*") / 10_000)).scalar()
     hubs = (edges.groupBy(F.col("followee_id").alias("hub")).agg(F.ceil(F.count("*") / size).alias("slices"))
@@ -43,17 +98,18 @@ def follow_suggestions(net: Network, k: int = 10, followers_per_slice: int = FOL
                 .join(F.broadcast(hubs), F.col("followee_id") == F.col("hub"), "left")
                 .select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("via"),
                         F.pmod(F.xxhash64("follower_id"), F.coalesce("slices", F.lit(1))).alias("slice")))
-    onward = (edges.join(known, F.col("followee_id") == F.col("id"), "left_semi")
-              .join(F.broadcast(hubs), F.col("follower_id") == F.col("hub"), "left")
-              .select(F.col("follower_id").alias("via"), F.col("followee_id").alias("suggested_id"),
+    pieces = F.transform(F.sequence(F.lit(1), F.size("all"), F.lit(IDS_PER_ROW)), lambda i: F.slice("all", i, IDS_PER_ROW))
+    lists = materialize(edges.join(known, F.col("followee_id") == F.col("id"), "left_semi").groupBy("follower_id")
+                        .agg(F.sort_array(F.collect_list("followee_id")).alias("all"))
+                        .select("follower_id", F.explode(pieces).alias("listed")), f"{where}/lists")
+    onward = (lists.join(F.broadcast(hubs), F.col("follower_id") == F.col("hub"), "left")
+              .select(F.col("follower_id").alias("via"), "listed",
                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("slices", F.lit(1)) - 1)).alias("slice")))
-    paths = followed.join(onward, ["via", "slice"]).where(F.col("user_id") != F.col("suggested_id"))
-    already = edges.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("suggested_id"),
-                           F.lit(0).alias("path"))
-    found = (paths.select("user_id", "suggested_id", F.lit(1).alias("path")).unionAll(already)
-             .groupBy("user_id", "suggested_id").agg(F.sum("path").alias("common_follows"), F.min("path").alias("new"))
-             .where(F.col("new") == 1))
-    return _best_per_account(found, k, "common_follows", "suggested_id")
+    own = lists.join(known, F.col("follower_id") == F.col("id"), "left_semi").select(
+        F.col("follower_id").alias("user_id"), "listed", F.lit(True).alias("followed"))
+    gathered = followed.join(onward.hint("merge"), ["via", "slice"]).select("user_id", "listed", F.lit(False).alias("followed"))
+    return gathered.unionAll(own).repartition("user_id").sortWithinPartitions("user_id").mapInArrow(
+        _best_of_lists(k), "user_id bigint, place bigint, suggested_id bigint, common_follows bigint")
 
 
 def personal_post_picks(net: Network, k: int = 10, shared_picks: int = SHARED_PICKS) -> DataFrame:

@@ -30,6 +30,22 @@ def test_followers_of_a_hub_are_dealt_into_slices(spark):
     assert sorted(rows_of(recommend.follow_suggestions(net, followers_per_slice=7))) == sorted(whole)
 
 
+def test_long_lists_are_counted_whole(spark, monkeypatch):
+    """Lists cut into rows, and accounts spread over batches, count as if they were whole; no path becomes a shuffled row."""
+    net = load_network(spark, data_dir("sf0.001"))
+    whole = recommend.follow_suggestions(net)
+    assert "hashpartitioning(user_id#" in (plan := whole._jdf.queryExecution().executedPlan().toString())
+    assert not [line for line in plan.splitlines() if "hashpartitioning(user_id#" in line and ", suggested_id#" in line]
+    want = sorted(rows_of(whole))
+    monkeypatch.setattr(recommend, "IDS_PER_ROW", 2)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert sorted(rows_of(recommend.follow_suggestions(net))) == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
 def test_post_picks_leave_out_own_and_liked_posts(six):
     assert sorted(rows_of(recommend.personal_post_picks(six))) == [(3, 1, 14, 0), (4, 1, 14, 0)]
 
