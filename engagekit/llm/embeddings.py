@@ -154,7 +154,11 @@ def _encode(classes: DataFrame, min_cosine: float, sample_size: int) -> tuple[Da
 
 
 def _candidates(codes: DataFrame, masks: list[int], most_apart: int) -> DataFrame:
-    """Pairs (a, b) of classes with near codes, each once, whatever the number of tables it is found in."""
+    """Pairs (a, b) of classes with near codes, each once, whatever the number of tables it is found in.
+
+    Codes are small when stored but repeated for every table and key, so both
+    sides are always shuffled, never broadcast.
+    """
     keys = [F.col("code").bitwiseAND(F.lit(_signed(mask))) for mask in masks]
     stored = codes.select(F.col("class_id").alias("b"), F.col("label").alias("label_b"), F.col("code").alias("code_b"),
                           F.col("dimensions").alias("dimensions_b"), F.posexplode(F.array(*keys)).alias("table_b", "key_b"))
@@ -168,7 +172,7 @@ def _candidates(codes: DataFrame, masks: list[int], most_apart: int) -> DataFram
     apart = F.col("code").bitwiseXOR(F.col("code_b"))
     found_in = F.coalesce(*[F.when(F.bit_count(apart.bitwiseAND(F.lit(_signed(mask)))) <= 1, F.lit(i))
                             for i, mask in enumerate(masks)])
-    return probes.join(stored, (F.col("label") == F.col("label_b")) & (F.col("table") == F.col("table_b"))
+    return probes.join(stored.hint("merge"), (F.col("label") == F.col("label_b")) & (F.col("table") == F.col("table_b"))
                        & (F.col("key") == F.col("key_b")) & (F.col("dimensions") == F.col("dimensions_b"))).where(
         (F.col("a") < F.col("b")) & (F.bit_count(apart) <= most_apart) & (found_in == F.col("table"))).select("a", "b")
 

@@ -178,3 +178,12 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert passages.repeated_passages(none).count() == 0
     assert embeddings.near_duplicates(
         spark.createDataFrame([], "vec_id bigint, label int, embedding array<float>")).count() == 0
+
+
+def test_codes_repeated_for_every_table_are_not_broadcast(spark, scratch):
+    codes = spark.range(50).selectExpr("id AS class_id", "1 AS label", "64 AS dimensions", "id AS code")
+    codes.write.parquet(f"{scratch}/codes")
+    pairs = embeddings._candidates(spark.read.parquet(f"{scratch}/codes"), [0b111, 0b111000], 1)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {(r.a, r.b) for r in pairs.collect()} == {(a, b) for a in range(50) for b in range(a + 1, 50) if (a ^ b).bit_count() == 1}
