@@ -5,7 +5,8 @@ operator state in a checkpoint folder, and writes to a stored table, so it
 can be stopped and restarted at any point: a restart resumes from the last
 committed micro-batch and re-runs at most the batch in flight, which the
 sinks below apply idempotently. No watermark is set: late rows are never
-dropped for their age, so the deduplication state holds every key seen.
+dropped for their age, so every key seen is kept, in the deduplication state
+or in stored tables.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from engagekit.plans.upserts import likes_target, upsert_likes
 from engagekit.session import fresh_location
 from engagekit.sources.contracts import COMMENTS, FOLLOWS, LIKES, TableContract
 from engagekit.sources.loader import conform
-from engagekit.sources.store import VersionedStore, materialize, merge_batch
+from engagekit.sources.store import VersionedStore, materialize, merge_batch, merge_rows
 
 
 def _is_file(spark: SparkSession, source: str) -> bool:
@@ -96,9 +97,36 @@ ENGAGEMENT_SCHEMA = T.StructType([
     T.StructField("commenters", T.LongType()),
 ])
 
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("photo_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+])
+COUNTED = [f"counted_{i}" for i in range(32)]  # a micro-batch adds to one of these tables, so it rewrites few rows
+
 
 def _counts_target(spark: SparkSession, root: str) -> VersionedStore:
-    return VersionedStore(spark, root, {"follow_counts": COUNTS_SCHEMA, "post_engagement": ENGAGEMENT_SCHEMA})
+    return VersionedStore(spark, root, {"follow_counts": COUNTS_SCHEMA, "post_engagement": ENGAGEMENT_SCHEMA,
+                                        **dict.fromkeys(COUNTED, COUNTED_SCHEMA)})
+
+
+def _count_engagement(target: VersionedStore, batch: DataFrame, batch_id: int) -> None:
+    """Add the (post, account, kind) of ``batch`` that weren't counted before to the counts of their posts."""
+    name = f"post_engagement:{batch_id}"
+    version, done = target.state(name)
+    if done:
+        return
+    where, keys = fresh_location(target.spark, "engagement-batch"), COUNTED_SCHEMA.fieldNames()
+    events = materialize(batch.select(*keys).distinct(), f"{where}/events")
+    known = target.together(COUNTED, version).join(events, keys, "left_semi")
+    new = materialize(events.join(known, keys, "left_anti"), f"{where}/new")
+    added = materialize(new.groupBy("photo_id").agg(
+        F.count_if(F.col("kind") == "like").alias("likers"),
+        F.count_if(F.col("kind") == "comment").alias("commenters")), f"{where}/added")
+    counts = merge_rows(target.table("post_engagement", version), added, ("photo_id",),
+                        {c: lambda stored, more: stored + more for c in ("likers", "commenters")})
+    part = COUNTED[batch_id % len(COUNTED)]
+    target.commit({part: target.table(part, version).unionByName(new), "post_engagement": counts}, name, version)
 
 
 def follow_counts_stream(spark: SparkSession, source: str, target_root: str, checkpoint: str,
@@ -129,21 +157,19 @@ def post_engagement_stream(spark: SparkSession, likes_source: str, comments_sour
     """Running distinct likers and commenters per existing post over two streams.
 
     Events on posts absent from ``photos`` are dropped by a stream-static
-    semi-join; (post, account, kind) is deduplicated before counting.
+    semi-join. What was counted is stored with the counts, in one commit, and
+    each micro-batch is compared with it by a join, so that no task has to
+    hold it in memory.
     """
     likes = stream_table(spark, likes_source, LIKES).select(
         "photo_id", "user_id", F.lit("like").alias("kind"))
     comments = stream_table(spark, comments_source, COMMENTS).select(
         "photo_id", "user_id", F.lit("comment").alias("kind"))
     post_ids = photos.select(F.col("id").alias("photo_id")).distinct()
-    events = (likes.unionByName(comments).join(post_ids, "photo_id", "left_semi")
-              .dropDuplicates(["photo_id", "user_id", "kind"]))
-    counts = events.groupBy("photo_id").agg(
-        F.count_if(F.col("kind") == "like").alias("likers"),
-        F.count_if(F.col("kind") == "comment").alias("commenters"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _replace_rows(_counts_target(spark, target_root), "post_engagement", "photo_id"))
-    return _start(writer, checkpoint, available_now)
+    events = likes.unionByName(comments).join(post_ids, "photo_id", "left_semi")
+    target = _counts_target(spark, target_root)
+    return _start(events.writeStream.foreachBatch(lambda batch, batch_id: _count_engagement(target, batch, batch_id)),
+                  checkpoint, available_now)
 
 
 ALERTS_SCHEMA = T.StructType([

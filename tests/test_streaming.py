@@ -3,6 +3,8 @@ batch answer: nothing lost, nothing counted twice."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +71,4 @@ def test_post_engagement_stream(spark, net, scratch):
     got = jobs.post_engagement_result(spark, net.photos, f"{scratch}/out")
     assert_same_rows(rows_of(got), sql_rows(duck(ODD), jobs.STREAM_POST_ENGAGEMENT_SQL),
                      "engagement stream")
+    assert not os.path.exists(f"{scratch}/state/state")  # no task has to hold all that was counted
