@@ -1,6 +1,6 @@
 """Approximate dashboard measures: sketches instead of exact distinct sets.
 
-HyperLogLog++ sketches (``approx_count_distinct``) and quantile summaries
+HyperLogLog sketches and quantile summaries
 (``percentile_approx``) are aggregation buffers that merge map-side, so a
 post liked by half the network or a month holding a third of all activity
 is summarised on every task before anything is shuffled, and the shuffle
@@ -18,10 +18,15 @@ from engagekit.network import Network
 from engagekit.operators.measures import post_stats
 
 
-def approx_post_likers(net: Network, rsd: float = 0.03) -> DataFrame:
-    """Estimated distinct likers per liked post id (repeated rows never raise an estimate)."""
+def approx_post_likers(net: Network, log_registers: int = 12) -> DataFrame:
+    """Estimated distinct likers per liked post id (repeated rows never raise an estimate).
+
+    Most posts have few likers, so the sketches are of the kind that starts
+    as a short list and grows to ``2 ** log_registers`` registers (1.6%
+    standard error at 12) only for posts with many.
+    """
     return net.likes.groupBy("photo_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_likers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).cast("bigint").alias("approx_likers"))
 
 
 def approx_engagement_quantiles(net: Network, quantiles: Sequence[float] = (0.5, 0.9, 0.99),

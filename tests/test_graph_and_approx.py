@@ -9,7 +9,7 @@ import pytest
 from engagekit.network import load_network
 from engagekit.operators import approx, clusters, iterative, measures
 from engagekit.session import fresh_location
-from tests.support import data_dir, duck
+from tests.support import data_dir, duck, rows_of
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -125,3 +125,12 @@ def test_segments_cover_every_account_and_order_by_engagement(dataset):
              .withColumnRenamed("avg(total_engagement)", "m").collect()}
     assert sorted(means) == [0, 1, 2, 3]
     assert [means[s] for s in sorted(means)] == sorted(means.values())
+
+
+def test_posts_with_few_likers_have_small_sketches(spark):
+    """A buffer of fixed size for every post would fill a task's memory; these are lists until a post has many likers."""
+    likes = spark.range(60_000).selectExpr("id AS user_id", "IF(id < 20000, 0, id % 20000) AS photo_id", "CAST(null AS timestamp_ntz) AS created_at")
+    found = approx.approx_post_likers(load_network(spark, data_dir("sf0.001")).with_tables(likes=likes))
+    assert "approx_count_distinct" not in found._jdf.queryExecution().executedPlan().toString()
+    got = dict(rows_of(found))
+    assert abs(got.pop(0) - 20_002) < 2000 and set(got.values()) == {2}
