@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from engagekit.network import load_network
 from engagekit.operators import audience, campaigns, profiles, recommend, tags
-from engagekit.plans.erasure import ACCOUNTS_IN, erase_accounts
+from engagekit.plans.erasure import ACCOUNTS_IN, _remaining, erase_accounts
 from engagekit.sources import contracts, store
 from tests.fixtures import day, empty_network, six_user_network
 from tests.support import data_dir, rows_of
@@ -164,3 +164,16 @@ def test_erasure_survives_failures_and_leaves_no_old_rows(spark, six, scratch, m
     with pytest.raises(RuntimeError, match="written by other runs"):
         erase_accounts(other, spark.createDataFrame([(2,)], "id bigint"))
     assert other.table("users").where("id = 2").count() == 0
+
+
+def test_erasing_a_few_accounts_does_not_move_the_tables(spark, six, scratch):
+    """With a limit for broadcasts between the sizes of the account table and of the requests."""
+    users = store.materialize(spark.range(20_000).selectExpr("id", "uuid() AS username", "CAST(null AS timestamp_ntz) AS created_at"), f"{scratch}/users")
+    tables = {name: store.materialize(six.table(name), f"{scratch}/{name}") for name in ACCOUNTS_IN if name != "users"} | {"users": users}
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        for name, rows in _remaining(tables, users.where("id % 1000 = 2").select("id"), f"{scratch}/requests").items():
+            assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString(), name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
