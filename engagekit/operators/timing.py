@@ -100,15 +100,18 @@ def influence_on_likes(net: Network) -> DataFrame:
         F.col("leader").alias("user_id")).agg(F.sum("n").alias("likes_led"), F.count("*").alias("followers_led"))
 
 
-def viral_posts(likes: DataFrame, min_likes: int = 10) -> DataFrame:
+def viral_posts(likes: DataFrame, min_likes: int = 10, tasks: int | None = None) -> DataFrame:
     """Posts with a like that was at least the ``min_likes``-th within an hour: photo_id, viral_at and peak_likes.
 
     ``likes`` is made by ``dated_likes``. An hour's likes are put in order
-    together with those of the hour before, never all likes of a post.
+    together with those of the hour before, never all likes of a post, and
+    in ``tasks`` tasks, if given.
     """
     hour = F.window("at", "1 hour")["start"]
     placed = likes.select("photo_id", "at", hour.alias("own")).select(
         "*", F.explode(F.array("own", F.col("own") + _seconds(3600))).alias("hour"))
+    if tasks:
+        placed = placed.repartition(tasks, "photo_id", "hour")
     recent = placed.withColumn("recent", F.expr("""count(*) OVER (PARTITION BY photo_id, hour ORDER BY at
         RANGE BETWEEN INTERVAL '59:59.999999' MINUTE TO SECOND PRECEDING AND CURRENT ROW)"""))
     return (recent.where(F.col("own") == F.col("hour")).groupBy("photo_id")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from engagekit.operators.timing import dated_likes, viral_posts
 from engagekit.plans.upserts import likes_target, upsert_likes
-from engagekit.session import fresh_location
+from engagekit.session import fresh_location, small_tasks
 from engagekit.sources.contracts import COMMENTS, FOLLOWS, LIKES, TableContract
 from engagekit.sources.loader import conform
 from engagekit.sources.store import VersionedStore, materialize, merge_batch, merge_rows
@@ -194,10 +194,14 @@ def viral_posts_stream(spark: SparkSession, source: str, target_root: str, check
     target = _alerts_target(spark, target_root)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        upsert_likes(target, batch, f"likes:{batch_id}")
-        touched = materialize(batch.select("photo_id").distinct(), fresh_location(spark, "touched-posts"))
-        found = viral_posts(dated_likes(target.table("likes").join(touched, "photo_id", "left_semi")))
-        merge_batch(target, "alerts", touched.join(found, "photo_id", "left"), ("photo_id",), batch_id=f"alerts:{batch_id}")
+        rows = batch.count() + target.table("likes").count()
+        # a micro-batch has a session of its own
+        with small_tasks(batch.sparkSession, rows), small_tasks(spark, rows):
+            upsert_likes(target, batch, f"likes:{batch_id}")
+            touched = materialize(batch.select("photo_id").distinct(), fresh_location(spark, "touched-posts"))
+            found = viral_posts(dated_likes(target.table("likes").join(touched, "photo_id", "left_semi")),
+                                tasks=1 + rows // 250_000)
+            merge_batch(target, "alerts", touched.join(found, "photo_id", "left"), ("photo_id",), batch_id=f"alerts:{batch_id}")
 
     return _start(stream_table(spark, source, LIKES, max_files_per_trigger).writeStream.foreachBatch(alert), checkpoint,
                   available_now)

@@ -89,3 +89,13 @@ def test_loaded_tables_pass_the_audit(spark, scratch):
         assert r.rows_in == sum(r[2:]), r
     loaded = Network(spark, **{c.name: spark.read.parquet(f"{scratch}/valid/{c.name}") for c in contracts.SOURCE_TABLES})
     assert audit.audit_report(loaded).where("violations > 0").count() == 0
+
+
+def many_likes(spark):
+    return spark.range(600_000).select(
+        F.col("id").alias("user_id"), F.lit(1).cast("bigint").alias("photo_id"), F.lit(at(0)).alias("created_at"))
+
+
+def test_viral_posts_are_found_in_as_many_tasks_as_asked_for(spark, capsys):
+    timing.viral_posts(timing.dated_likes(many_likes(spark)), tasks=7).explain()
+    assert "7), REPARTITION_BY_NUM" in capsys.readouterr().out
