@@ -18,13 +18,19 @@ PARENTS_FIRST = ("users", "photos", "tags", "comments", "likes", "follows", "pho
 
 def _load(rows: DataFrame, contract: TableContract, parents: dict[str, DataFrame], where: str) -> tuple[DataFrame, DataFrame]:
     """The valid rows and the rejected ones (with ``rule``) of one table, both stored under ``where``."""
-    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in contract.required])
+    empty = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in contract.required])
     long = reduce(lambda a, b: a | b, [F.char_length(c) > n for c, n in contract.max_length], F.lit(False))
-    rule = F.when(missing, "null_value").when(F.coalesce(long, F.lit(False)), "too_long")
+    rule = F.when(empty, "null_value").when(F.coalesce(long, F.lit(False)), "too_long")
     checked = rows.select(*contract.column_names).withColumn("rule", rule)
     sound = checked.where(F.col("rule").isNull()).drop("rule")
-    kept = materialize(clean_table(sound, contract), f"{where}/one-per-key/{contract.name}")
-    rejected = [checked.where(F.col("rule").isNotNull()), sound.exceptAll(kept).withColumn("rule", F.lit("repeated_key"))]
+    key, columns = list(contract.key), contract.column_names
+    counted = materialize(clean_table(sound, contract, count_as="__copies"), f"{where}/one-per-key/{contract.name}")
+    kept = counted.drop("__copies")
+    # rows that repeat a key are few: stored, they are joined without moving the others
+    repeated = materialize(counted.where("__copies > 1").select(*columns), f"{where}/repeated/{contract.name}")
+    copies = sound.join(repeated.select(*key), key, "left_semi").select(*columns)
+    rejected = [checked.where(F.col("rule").isNotNull()),
+                copies.exceptAll(repeated).withColumn("rule", F.lit("repeated_key"))]
 
     judged = kept.withColumn("rule", F.lit(None).cast("string"))
     for column in contract.unique:
@@ -33,8 +39,10 @@ def _load(rows: DataFrame, contract: TableContract, parents: dict[str, DataFrame
             "rule", F.when(F.col(contract.key[0]) != F.col("__first"), "repeated_name")).drop("__name", "__first")
     for ref in (r for r in REFERENCES if r.table == contract.name):
         known = parents[ref.parent].select(F.col(ref.parent_column).alias("__parent"))
-        judged = judged.join(known, F.col(ref.column) == F.col("__parent"), "left").withColumn(
-            "rule", F.coalesce("rule", F.when(F.col("__parent").isNull(), "missing_parent"))).drop("__parent")
+        missing = materialize(kept.select(F.col(ref.column).alias("__parent")).distinct().join(known, "__parent", "left_anti"),
+                              f"{where}/missing/{contract.name}.{ref.column}")
+        judged = judged.join(missing, F.col(ref.column) == F.col("__parent"), "left").withColumn(
+            "rule", F.coalesce("rule", F.when(F.col("__parent").isNotNull(), "missing_parent"))).drop("__parent")
     valid = materialize(judged.where(F.col("rule").isNull()).drop("rule"), f"{where}/valid/{contract.name}")
     rejected.append(judged.where(F.col("rule").isNotNull()))
     return valid, materialize(reduce(DataFrame.unionByName, rejected), f"{where}/rejected/{contract.name}")

@@ -99,3 +99,13 @@ def many_likes(spark):
 def test_viral_posts_are_found_in_as_many_tasks_as_asked_for(spark, capsys):
     timing.viral_posts(timing.dated_likes(many_likes(spark)), tasks=7).explain()
     assert "7), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_only_rows_with_a_repeated_key_are_compared(spark, scratch):
+    rows = [(1, 10, at(5)), (1, 10, at(3)), (1, 10, at(3)), (2, 10, at(1)), (9, 10, at(1))]
+    net = six_user_network(spark).with_tables(likes=spark.createDataFrame(rows, contracts.LIKES.schema))
+    report = {r.table_name: r for r in valid.load_valid_tables(net, scratch).collect()}
+    assert tuple(report["likes"])[1:] == (5, 2, 0, 0, 2, 0, 1)
+    assert rows_of(spark.read.parquet(f"{scratch}/repeated/likes")) == [(1, 10, at(3))]
+    rejected = rows_of(spark.read.parquet(f"{scratch}/rejected/likes"))
+    assert sorted(rejected) == [(1, 10, at(3), "repeated_key"), (1, 10, at(5), "repeated_key"), (9, 10, at(1), "missing_parent")]
