@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.network import Network
+from engagekit.session import fresh_location
+from engagekit.sources.store import materialize
 
 
 def account_records(net: Network, requested: DataFrame) -> DataFrame:
@@ -41,13 +43,19 @@ def account_records(net: Network, requested: DataFrame) -> DataFrame:
 def export_account_data(net: Network, requested: DataFrame, out_root: str) -> DataFrame:
     """Store one export for each requested account, in ``out_root/user_id=<id>``, and return all of them.
 
-    Records are brought together by account first, so that most exports are
-    one file; an account with very many is split over several tasks and files.
+    Most exports are one file, and one with very many records is split over
+    several tasks and files. What takes time is opening files, so a task
+    writes a few hundred accounts, however small, and moves them into place
+    itself. The records returned are read from one table of all accounts.
     """
-    records = account_records(net, requested)
-    records.hint("rebalance", "user_id").write.partitionBy("user_id").parquet(out_root)
-    stored = net.spark.read.schema(records.schema).parquet(out_root)
-    return stored.select(*records.columns)
+    records = materialize(account_records(net, requested), fresh_location(net.spark, "account-records"))
+    sizes = materialize(records.groupBy("user_id").agg(F.ceil(F.count("*") / 1_000_000).alias("files")),
+                        fresh_location(net.spark, "account-sizes"))
+    tasks = 1 + sizes.count() // 200 + records.count() // 1_000_000
+    (records.join(sizes, "user_id").withColumn("file", F.pmod(F.xxhash64("record_id", "photo_id"), "files"))
+     .repartition(tasks, "user_id", "file").select(*records.columns)
+     .write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("user_id").parquet(out_root))
+    return records
 
 
 EXPORT_ACCOUNT_DATA_SQL = """

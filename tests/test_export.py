@@ -35,3 +35,11 @@ def test_csv_texts_may_have_line_breaks(spark, scratch):
     comments = spark.createDataFrame(rows, COMMENTS.schema)
     comments.write.option("header", True).csv(f"{scratch}/comments")
     assert sorted(rows_of(load_table(spark, f"{scratch}/comments", "comments", fmt="csv"))) == rows
+
+
+def test_many_small_exports_are_written_by_several_tasks(spark, scratch):
+    users = spark.range(450).select("id", F.lit("name").alias("username"), F.lit(day(2020, 1)).alias("created_at"))
+    got = export.export_account_data(six_user_network(spark).with_tables(users=users), users.select("id"), f"{scratch}/exports")
+    assert got.where("record_type = 'account'").count() == 450
+    files = [f for _, _, names in os.walk(f"{scratch}/exports") for f in names if f.startswith("part-")]
+    assert len(files) == 450 and len({f.split("-")[1] for f in files}) == 3
