@@ -101,6 +101,17 @@ def test_viral_posts_are_found_in_as_many_tasks_as_asked_for(spark, capsys):
     assert "7), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_an_audit_of_more_rows_has_more_tasks(spark, scratch, monkeypatch):
+    def report(net):
+        seen.append(spark.conf.get(setting))
+        return spark.createDataFrame([], audit.REPORT_SCHEMA)
+    seen, setting = [], "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(audit, "audit_report", report)
+    many = spark.range(6_000_000).select(F.col("id").alias("photo_id"), F.col("id").alias("tag_id"))
+    audit.quality_audit_report(empty_network(spark).with_tables(photo_tags=many), f"{scratch}/audit")
+    assert seen == ["12"] and spark.conf.get(setting, None) is None
+
+
 def test_only_rows_with_a_repeated_key_are_compared(spark, scratch):
     rows = [(1, 10, at(5)), (1, 10, at(3)), (1, 10, at(3)), (2, 10, at(1)), (9, 10, at(1))]
     net = six_user_network(spark).with_tables(likes=spark.createDataFrame(rows, contracts.LIKES.schema))
