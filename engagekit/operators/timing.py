@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +27,18 @@ def activity_sessions(net: Network, gap_minutes: int = 30) -> DataFrame:
     Exact copies of a row count once. Actions within one slice of
     ``gap_minutes`` always belong together, so they are added up before
     anything is put in order: even an account that never rests has no more
-    rows to order than there are slices.
+    rows to order than there are slices. The number of tasks follows that of
+    the rows, so that none needs more memory as the tables grow.
     """
     kinds = {"posts": net.photos, "likes": net.likes, "comments": net.comments}
-    actions = None
-    for kind, rows in kinds.items():
-        found = rows.distinct().where(F.col("created_at").isNotNull()).select(
-            "user_id", F.col("created_at").alias("at"), *[F.lit(int(k == kind)).alias(k) for k in kinds])
-        actions = found if actions is None else actions.unionByName(found)
-    slices = actions.groupBy("user_id", F.window("at", f"{gap_minutes} minutes").alias("slice")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), *[F.sum(k).alias(k) for k in kinds])
+    tasks = 1 + sum(rows.count() for rows in kinds.values()) // 250_000
+    actions = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        rows.where(F.col("created_at").isNotNull()).select("*", *[F.lit(int(k == kind)).alias(k) for k in kinds])
+        for kind, rows in kinds.items()])
+    slices = (actions.withColumn("slice", F.window("created_at", f"{gap_minutes} minutes")["start"])
+              .repartition(tasks, "user_id", "slice").distinct().groupBy("user_id", "slice")
+              .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"), *[F.sum(k).alias(k) for k in kinds])
+              .drop("slice").repartition(tasks, "user_id"))
     begins = F.expr(f"""coalesce(first > lag(last) OVER (PARTITION BY user_id ORDER BY first)
                                          + make_dt_interval(0, 0, {gap_minutes}), true)""")
     numbered = slices.withColumn("begins", begins.cast("int")).withColumn(

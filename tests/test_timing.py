@@ -96,6 +96,11 @@ def many_likes(spark):
         F.col("id").alias("user_id"), F.lit(1).cast("bigint").alias("photo_id"), F.lit(at(0)).alias("created_at"))
 
 
+def test_visits_are_found_in_as_many_tasks_as_the_rows_need(spark, capsys):
+    timing.activity_sessions(empty_network(spark).with_tables(likes=many_likes(spark))).explain()
+    assert capsys.readouterr().out.count("3), REPARTITION_BY_NUM") == 2
+
+
 def test_viral_posts_are_found_in_as_many_tasks_as_asked_for(spark, capsys):
     timing.viral_posts(timing.dated_likes(many_likes(spark)), tasks=7).explain()
     assert "7), REPARTITION_BY_NUM" in capsys.readouterr().out
