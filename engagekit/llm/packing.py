@@ -13,11 +13,13 @@ which ``sequences`` joins.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain, compress
+from itertools import chain, compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,64 +35,105 @@ from engagekit.sources.store import materialize
 
 LENGTH = 4096
 END_ID = 2
-_KNOWN_WORDS = 200_000  # words whose ids a worker remembers before it drops the less used half
+_KNOWN_PIECES = 200_000  # words, or parts of them, whose ids a worker remembers before it drops the less used half
 
 
 class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up; ``new`` lists those since it was emptied."""
+    """Numbers pieces of text in the order in which they are first looked up; ``new`` lists those since it was emptied."""
 
-    def __init__(self, words: Iterable[bytes] = ()):
-        super().__init__((w, i) for i, w in enumerate(words))
-        self.new: list[bytes] = []
+    def __init__(self, pieces: Iterable[str] = ()):
+        super().__init__((p, i) for i, p in enumerate(pieces))
+        self.new: list[str] = []
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
         return number
 
 
+_WORD = re.compile(r"[^ \t-\r]+")
+# What a tokenizer with the rule _SPLIT encodes on its own, in words of ASCII and Latin-1 letters. A word with any other
+# character, or with "|" as in "<|endoftext|>", stays whole.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_ODD = re.compile(rf"[^\x00-{{}}~\x7f{_LETTERS}]")
+_PART = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:[sStTmMdD]|[rRvV][eE]|[lL][lL])|[^ \t-\r0-9{_LETTERS}]+")
+_ODD_WORD_OR_PART = re.compile(
+    rf"(?<![^ \t-\r])[\x00-\x08\x0e-\x1f!-{{}}~\x7f{_LETTERS}]*+[^ \t-\r]+|{_PART.pattern}")
+
+
+def _splits_words(tokenizer: Tokenizer) -> bool:
+    """Whether the parts that ``_PART`` finds are encoded on their own, each closed by a token that ends in ``</w>``."""
+    def steps(part: object, name: str) -> list[dict]:
+        return json.loads(part.__getstate__()).get(name, []) if part else []
+
+    normalizers, splits = steps(tokenizer.normalizer, "normalizers"), steps(tokenizer.pre_tokenizer, "pretokenizers")
+    return ([n["type"] for n in normalizers] == ["NFC", "Replace", "Lowercase"]
+            and [s["type"] for s in splits] == ["Split", "ByteLevel"] and splits[0]["pattern"] == {"Regex": _SPLIT}
+            and not splits[1]["add_prefix_space"] and getattr(tokenizer.model, "end_of_word_suffix", None) == "</w>"
+            and all("|" in t.content for t in tokenizer.get_added_tokens_decoder().values()))
+
+
 class WordTokenizer:
-    """Encodes texts with a tokenizer that drops white space, word by word.
+    """Encodes texts with a tokenizer that drops white space, piece by piece.
 
     Such a tokenizer never looks across a blank, so the ids of a text are
     those of its words in order, and a word that comes again is looked up.
+    If the tokenizer also parts words from punctuation, their parts are
+    looked up, of which there are fewer.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task, one core
         self.tokenizer = Tokenizer.from_file(path)
+        self.closing = None  # whether a token ends a part; None if words are looked up whole
+        if _splits_words(self.tokenizer):
+            tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+            self.closing = np.array([t is not None and t.endswith("</w>") for t in tokens])
         self.numbers = _Numbers()
-        self.sizes, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int64)  # by word number
-        self.ids = np.zeros(0, np.int32)  # of all words, in the order of their numbers
+        self.sizes, self.uses = np.zeros(0, np.int64), np.zeros(0, np.int64)  # by number of the piece
+        self.ids = np.zeros(0, np.int32)  # of all pieces, in the order of their numbers
 
     def _forget_rare(self) -> None:
         kept = np.zeros(len(self.uses), dtype=bool)
-        kept[np.argsort(-self.uses, kind="stable")[:_KNOWN_WORDS // 2]] = True
+        kept[np.argsort(-self.uses, kind="stable")[:_KNOWN_PIECES // 2]] = True
         self.ids = self.ids[np.repeat(kept, self.sizes)]
         self.sizes, self.uses = self.sizes[kept], self.uses[kept]
         self.numbers = _Numbers(compress(self.numbers, kept))
 
+    def _pieces(self, text: str) -> list[str]:
+        if self.closing is None:
+            return _WORD.findall(text)
+        # upper case makes no difference to the tokenizer, but more pieces
+        return _ODD_WORD_OR_PART.findall(text) if _ODD.search(text) else _PART.findall(text.lower())
+
+    def _is_part(self, piece: str) -> bool:
+        return self.closing is not None and not _ODD.search(piece)
+
     def _learn(self) -> None:
         new, self.numbers.new = self.numbers.new, []
         sizes, ids = [self.sizes], [self.ids]
-        for i in range(0, len(new), 8192):  # an encoding holds far more than its ids
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in new[i:i + 8192]], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+        for i in range(0, len(new), 2048):  # an encoding holds far more than its ids
+            for parts, run in groupby(new[i:i + 2048], self._is_part):
+                # parts are encoded as one text, which takes half the time, and told apart by their closing tokens
+                texts = [" ".join(run)] if parts else list(run)
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+                sizes.append(np.diff(np.flatnonzero(self.closing[ids[-1]]), prepend=-1) if parts
+                             else np.fromiter(map(len, found), np.int64, len(found)))
         self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
         self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and the number of ids of each."""
-        if len(self.numbers) > _KNOWN_WORDS:
+        if len(self.numbers) > _KNOWN_PIECES:
             self._forget_rare()
-        split = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
+        split = [self._pieces(t) if t else [] for t in texts]
         until = np.cumsum([len(ws) for ws in split], dtype=np.int64)
         order = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
         self._learn()
         self.uses += np.bincount(order, minlength=len(self.uses))
-        # an end mark after each text is one more "word", numbered after the known ones
+        # an end mark after each text is one more "piece", numbered after the known ones
         order = np.insert(order, until, len(self.sizes))
         sizes, pool = np.append(self.sizes, 1), np.append(self.ids, np.int32(end_id))
         each = sizes[order]
@@ -102,7 +145,7 @@ class WordTokenizer:
 
 @cache
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that later tasks know the words of earlier ones."""
+    """One tokenizer per worker process, so that later tasks know the pieces of earlier ones."""
     return WordTokenizer(path)
 
 

@@ -66,6 +66,18 @@ def test_mix_meets_its_targets(docs, prose):
     assert copies == +Counter({i: sum(r.times for r in got if r.doc_id == i) for i in {r.doc_id for r in got}})
 
 
+def test_tokenizer_remembers_parts_of_words():
+    tokenizer = packing.WordTokenizer(packing.default_tokenizer())
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    made_up = ["Haus haus, HAUS. (haus) haus's", "don'T 'Sé ß×ÿ ½2 x\x1cy a\u0338=\u0338 ΣΑΣ İ|A'll", "a<<|endoftext|>b </w> <|ENDOFTEXT|>", None, " \n"]
+    ids, sizes = tokenizer.encode(made_up[:1], 2)
+    assert set(tokenizer.numbers) == {"haus", ",", ".", "(", ")", "'s"}
+    assert ids.tolist() == plain.encode(made_up[0], add_special_tokens=False).ids + [2] and sizes.tolist() == [len(ids)]
+    for _ in range(2):  # new parts, then known ones
+        ids, _ = tokenizer.encode(made_up, 2)
+        assert ids.tolist() == [i for t in made_up for i in [*plain.encode(t or "", add_special_tokens=False).ids, 2]]
+
+
 def test_packing_round_trip(docs, prose):
     path = packing.default_tokenizer()
     plain = Tokenizer.from_file(path)
