@@ -59,13 +59,15 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     The weighted edges are stored once bucketed by source and every rank
     vector is stored bucketed by node with the same bucket count, so the
     edge list never moves again, whatever its size; a step shuffles only the
-    per-destination partial sums.
+    per-destination partial sums. The constant 1 is one more summand of every
+    node, so that a step reads the one before it once: a plan of several steps
+    grows with their number, not with a power of it.
     """
     spark = net.spark
     where = fresh_location(spark, "pagerank")
     tag = where.rstrip("/").rsplit("/", 1)[-1]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tables = [f"engagekit_pagerank_{tag}_{part}" for part in ("edges", "ranks0", "ranks1")]
+    tables = [f"engagekit_pagerank_{tag}_{part}" for part in ("edges", "nodes", "ranks0", "ranks1")]
     ids = (accounts(net).select(F.col("id").alias("node"))
            .unionByName(net.follows.select(F.col("follower_id").alias("node")))
            .unionByName(net.follows.select(F.col("followee_id").alias("node")))
@@ -77,30 +79,28 @@ def follower_pagerank(net: Network, damping: float = 0.85, tol: float = 1e-10,
     out_degree = edges.groupBy("src").agg(F.count("*").alias("out"))
     try:
         weighted = _bucketed(edges.join(out_degree, "src", "inner")
-                             .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")),
+                             .select("src", "dst", (F.lit(damping) / F.col("out")).alias("w")),
                              "src", buckets, f"{where}/edges", tables[0])
-        final = f"{where}/ranks1"
-        ranks = _bucketed(ids.join(out_degree, F.col("node") == F.col("src"), "left")
+        nodes = _bucketed(ids.join(out_degree, F.col("node") == F.col("src"), "left")
                           .select("node", F.col("out").isNull().alias("sink"), F.lit(1.0).alias("rank")),
-                          "node", buckets, final, tables[2])
-        done, scale = 0, 1.0
+                          "node", buckets, f"{where}/nodes", tables[1])
+        start = nodes.select("node", "rank")
+        ranks, done, scale = start, 0, 1.0
         while True:
             step = ranks.withColumn("rank", F.col("rank") * F.lit(scale))
             for _ in range(steps_per_write):
-                incoming = (weighted.join(step.select(F.col("node").alias("src"), "rank"), "src", "inner")
-                            .groupBy(F.col("dst").alias("node"))
-                            .agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
-                step = (step.join(incoming, "node", "left")
-                        .select("node", "sink", F.col("rank").alias("previous"),
-                                (F.lit(1.0) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("rank")))
+                previous = step
+                step = (weighted.join(previous, F.col("src") == F.col("node"))
+                        .select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("rank"))
+                        .unionByName(start).groupBy("node").agg(F.sum("rank").alias("rank")))
             change = Observation("pagerank_change")
-            step = step.observe(
-                change, F.coalesce(F.sum(F.abs(F.col("rank") - F.col("previous"))), F.lit(0.0)).alias("l1"),
-                F.coalesce(F.sum("rank"), F.lit(1.0)).alias("total"),
-                F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)).alias("sinks"), F.count("*").alias("nodes"))
+            step = (step.join(previous.withColumnRenamed("rank", "previous"), "node").join(nodes.drop("rank"), "node")
+                    .observe(change, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("l1"), F.sum("rank").alias("total"),
+                             F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)).alias("sinks"),
+                             F.count("*").alias("nodes")))
             final = f"{where}/ranks{done // steps_per_write % 2}"
-            ranks = _bucketed(step.select("node", "sink", "rank"), "node", buckets, final,
-                              tables[1 + done // steps_per_write % 2])
+            ranks = _bucketed(step.select("node", "rank"), "node", buckets, final,
+                              tables[2 + done // steps_per_write % 2])
             done += steps_per_write
             total = change.get["total"]
             if change.get["l1"] < tol * total:

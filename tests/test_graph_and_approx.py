@@ -62,6 +62,23 @@ def test_pagerank_says_when_it_has_not_settled(spark):
         iterative.follower_pagerank(net, max_iter=6)
 
 
+def test_pagerank_plan_grows_in_proportion_to_its_steps(spark, monkeypatch):
+    net = load_network(spark, data_dir("sf0.001"))
+    store, joins = iterative._bucketed, []
+
+    def count_joins(df, key, buckets, path, name):
+        if "/ranks" in path:
+            joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df, key, buckets, path, name)
+
+    monkeypatch.setattr(iterative, "_bucketed", count_joins)
+    for steps in (2, 4, 6):
+        joins.clear()
+        with pytest.raises(iterative.NotConverged):
+            iterative.follower_pagerank(net, max_iter=steps, steps_per_write=steps)
+        assert 0 < joins[-1] <= 2 * steps + 2
+
+
 def test_pagerank_solves_the_linear_system(dataset):
     net, con = dataset
     nodes = [r[0] for r in con.execute(
