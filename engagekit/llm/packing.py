@@ -204,6 +204,25 @@ def _checksums(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array([zlib.crc32(ids[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist())], pa.int64())
 
 
+def _cut_batch(batch: pa.RecordBatch, length: int, checksums: bool = False) -> pa.RecordBatch:
+    places = batch.column("place").to_numpy()
+    lists = batch.column("ids")
+    bounds = lists.offsets.to_numpy().astype(np.int64)
+    sizes = np.diff(bounds)
+    first = places // length
+    count = (places + sizes - 1) // length - first + 1
+    row = np.repeat(np.arange(len(sizes)), count)
+    sequence = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    begin = np.maximum(sequence * length, places[row])
+    end = np.minimum((sequence + 1) * length, places[row] + sizes[row])
+    values = lists.values.to_numpy()[bounds[0]:bounds[-1]]  # pieces of a batch are as contiguous as its documents
+    size = end - begin
+    ids = {"length": pa.array(size), "ids_crc32": _checksums(values, size)} if checksums else {"ids": _lists(values, size)}
+    return pa.RecordBatch.from_pydict(
+        {"doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(begin - places[row]), **ids,
+         "doc_tokens": pa.array(sizes[row]), "sequence_id": pa.array(sequence), "offset": pa.array(begin - sequence * length)})
+
+
 def cut(placed: DataFrame, length: int = LENGTH, checksums: bool = False) -> DataFrame:
     """One row per piece of a document in a sequence.
 
@@ -216,53 +235,39 @@ def cut(placed: DataFrame, length: int = LENGTH, checksums: bool = False) -> Dat
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column("place").to_numpy()
-            lists = batch.column("ids")
-            bounds = lists.offsets.to_numpy().astype(np.int64)
-            sizes = np.diff(bounds)
-            first = places // length
-            count = (places + sizes - 1) // length - first + 1
-            row = np.repeat(np.arange(len(sizes)), count)
-            sequence = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            begin = np.maximum(sequence * length, places[row])
-            end = np.minimum((sequence + 1) * length, places[row] + sizes[row])
-            values = lists.values.to_numpy()[bounds[0]:bounds[-1]]  # pieces of a batch are as contiguous as its documents
-            size = end - begin
-            ids = {"length": pa.array(size), "ids_crc32": _checksums(values, size)} if checksums else {"ids": _lists(values, size)}
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(begin - places[row]), **ids,
-                 "doc_tokens": pa.array(sizes[row]), "sequence_id": pa.array(sequence), "offset": pa.array(begin - sequence * length)})
+            yield _cut_batch(batch, length, checksums)
 
     return placed.mapInArrow(
         pieces, f"doc_id bigint, start bigint, {described}, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
+def _join_neighbours(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Pieces that follow each other in a sequence as one row."""
+    sequence, offset = pieces.column("sequence_id").to_numpy(), pieces.column("offset").to_numpy()
+    bounds = pieces.column("ids").offsets.to_numpy().astype(np.int64)
+    sizes = np.diff(bounds)
+    fresh = np.ones(len(sizes), dtype=bool)
+    fresh[1:] = (sequence[1:] != sequence[:-1]) | (offset[1:] != offset[:-1] + sizes[:-1])
+    first = np.flatnonzero(fresh)
+    ends = np.append(first[1:], len(sizes))
+    doc_ids = pa.ListArray.from_arrays(pa.array(np.append(first, len(sizes)).astype(np.int32)), pieces.column("doc_id"))
+    values = pieces.column("ids").values.to_numpy()[bounds[0]:bounds[-1]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(sequence[first]), pa.array(offset[first]), doc_ids, _lists(values, bounds[ends] - bounds[first])],
+        names=["sequence_id", "offset", "doc_ids", "ids"])
+
+
 def sequences(placed: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per sequence: sequence_id, doc_ids (of its pieces in order) and ids.
 
     Sequences that lie within one batch of one task come out whole, without
     a shuffle; only the parts of those that don't are brought together.
     """
-    pieces = cut(placed, length)
+    def cut_and_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # both steps in one function, since Spark starts a Python process for each
+            yield _join_neighbours(_cut_batch(batch, length))
 
-    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = batch.column("sequence_id").to_numpy(), batch.column("offset").to_numpy()
-            bounds = batch.column("ids").offsets.to_numpy().astype(np.int64)
-            sizes = np.diff(bounds)
-            fresh = np.ones(len(sizes), dtype=bool)
-            fresh[1:] = (sequence[1:] != sequence[:-1]) | (offset[1:] != offset[:-1] + sizes[:-1])
-            first = np.flatnonzero(fresh)
-            ends = np.append(first[1:], len(sizes))
-            doc_ids = pa.ListArray.from_arrays(pa.array(np.append(first, len(sizes)).astype(np.int32)),
-                                               batch.column("doc_id"))
-            values = batch.column("ids").values.to_numpy()[bounds[0]:bounds[-1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sequence[first]), pa.array(offset[first]), doc_ids,
-                 _lists(values, bounds[ends] - bounds[first])], names=["sequence_id", "offset", "doc_ids", "ids"])
-
-    parts = pieces.mapInArrow(join_neighbours,
-                              "sequence_id bigint, offset bigint, doc_ids array<bigint>, ids array<int>")
+    parts = placed.mapInArrow(cut_and_join, "sequence_id bigint, offset bigint, doc_ids array<bigint>, ids array<int>")
     whole = F.size("ids") == length
     joined = parts.where(~whole).groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_ids", "ids"))).alias("parts"))  # at most `length` ids

@@ -78,6 +78,14 @@ def test_tokenizer_remembers_parts_of_words():
         assert ids.tolist() == [i for t in made_up for i in [*plain.encode(t or "", add_special_tokens=False).ids, 2]]
 
 
+def test_sequences_are_cut_in_one_python_process_per_task(spark):
+    placed = spark.createDataFrame([(1, 0, [5, 6, 7]), (2, 3, [8, 9, 2])], "doc_id bigint, place bigint, ids array<int>")
+    found = packing.sequences(placed, length=4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # one for whole sequences, one for parts that are joined
+    assert {r.sequence_id: (r.doc_ids, r.ids) for r in found.collect()} == {0: ([1, 2], [5, 6, 7, 8]), 1: ([2], [9, 2])}
+
+
 def test_packing_round_trip(docs, prose):
     path = packing.default_tokenizer()
     plain = Tokenizer.from_file(path)
