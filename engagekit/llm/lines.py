@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm import shingles
-from engagekit.llm.text import read
-from engagekit.session import fresh_location
+from engagekit.llm.text import parted, read
+from engagekit.session import fresh_location, freed_shuffles, record_locations, remove_folder
 from engagekit.sources.store import materialize
 
 SHINGLE_WORDS = 5
@@ -97,17 +97,6 @@ def _signatures(tokens: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
             for i in range(len(SIGNATURE))]
 
 
-def _by_document(docs: DataFrame) -> DataFrame:
-    """Store the documents in buckets by doc_id, so that their texts are shuffled once for all later joins."""
-    spark = docs.sparkSession
-    path = fresh_location(spark, "documents")
-    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"documents_{path.rsplit('/', 1)[-1]}"
-    docs.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id").option("path", path).saveAsTable(name)
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # only its name: the files stay, and so does the open table
-    return stored
-
-
 def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> DataFrame:
     """(doc_id, line, key, size, prefix, signature) of lines with ``min_words`` words; equal lines have equal keys."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)  # RARITY_BUCKETS numbers
@@ -149,7 +138,7 @@ def _shared_shingles(firsts: DataFrame, where: str) -> DataFrame:
     tokens = firsts.select("key", F.posexplode("prefix").alias("place", "token"))
     # most shingles are in one line only; without them little is left to join
     shared = materialize(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), f"{where}/tokens")
-    return materialize(tokens.join(shared, "token").join(firsts.drop("prefix"), "key"), f"{where}/shared")
+    return materialize(parted(tokens, shared, "token")[0].join(shared, "token").join(firsts.drop("prefix"), "key"), f"{where}/shared")
 
 
 def _candidates(lines: DataFrame, others: DataFrame) -> DataFrame:
@@ -181,7 +170,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                                 .view(np.int64))
             yield pd.DataFrame({"key": keys, "tokens": sets})
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "lines").mapInPandas(
+    return parted(docs.select("doc_id", "text"), wanted)[0].join(wanted, "doc_id").select("text", "lines").mapInPandas(
         cut, "key bigint, tokens array<bigint>").dropDuplicates(["key"])
 
 
@@ -214,6 +203,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     firsts = materialize(marked.groupBy("key").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.first("prefix").alias("prefix"),
         *[F.min(c).alias(c) for c in ("size", *SIGNATURE)]), f"{where}/firsts")
+    places = materialize(marked.select("doc_id", "line", "key"), f"{where}/places")
+    remove_folder(docs.sparkSession, f"{where}/marked")  # ``firsts`` has the shingles of all different lines
     lines = _shared_shingles(firsts, where)
     earliest = lines.groupBy("token").agg(F.min(F.struct("first", "key", "size", "place", *SIGNATURE)).alias("of")).select(
         "token", "of.*")
@@ -222,12 +213,15 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     later = settled.union(rest).select(F.col("key").alias("later"))
     verdicts = materialize(firsts.join(later, F.col("key") == F.col("later"), "left")
                            .select("key", "first", F.col("later").isNotNull().alias("goes")), f"{where}/verdicts")
-    return marked.select("doc_id", "line", "key").join(verdicts, "key").where(
+    return places.join(verdicts, "key").where(
         F.col("goes") | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
-    """``docs`` with the same rows and columns, and texts without the lines that repeat earlier ones."""
+    """``docs`` with the same rows and columns, and texts without the lines that repeat earlier ones.
+
+    ``docs`` is read several times; store it first if it takes long to compute or differs between runs.
+    """
     @F.pandas_udf("string")
     def rest(texts: pd.Series, gone: pd.Series) -> pd.Series:
         def keep(text, lines):
@@ -237,11 +231,16 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
             return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in drop)
         return pd.Series([keep(t, g) for t, g in zip(texts, gone)], dtype=object)
 
-    docs = _by_document(docs)
-    gone = materialize(repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("__of"))
-                       .agg(F.collect_list("line").alias("__gone")), fresh_location(docs.sparkSession, "gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("__of"), "left").select(
-        *[rest("text", "__gone").alias(c) if c == "text" else docs[c] for c in docs.columns])
+    spark, steps = docs.sparkSession, []
+    path = fresh_location(spark, "gone")
+    with record_locations(steps), freed_shuffles(spark):
+        gone = materialize(repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("__of"))
+                           .agg(F.collect_list("line").alias("__gone")), path)
+    for step in steps:  # stored only to find these lines
+        remove_folder(spark, step)
+    shortened, whole = parted(docs, gone.select(F.col("__of").alias("doc_id")))
+    return shortened.join(gone, F.col("doc_id") == F.col("__of"), "left").select(
+        *[rest("text", "__gone").alias(c) if c == "text" else c for c in docs.columns]).unionByName(whole)
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

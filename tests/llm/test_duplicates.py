@@ -1,8 +1,12 @@
 """Near-duplicate operators against brute force on small made-up tables."""
 
+import os
+
 import numpy as np
 import xxhash
 from engagekit.llm import embeddings, lines, passages, simhash
+from engagekit.llm.text import parted
+from engagekit.session import record_locations
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "one"), (903, "one"), (904, "two words")]
 
@@ -187,3 +191,47 @@ def test_codes_repeated_for_every_table_are_not_broadcast(spark, scratch):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert {(r.a, r.b) for r in pairs.collect()} == {(a, b) for a in range(50) for b in range(a + 1, 50) if (a ^ b).bit_count() == 1}
+
+
+def test_rows_are_parted_by_keys_that_may_be_wanted(spark):
+    rows = spark.range(20_000).selectExpr("id - 10000 AS doc_id").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    wanted = {*range(-9000, 9000, 90)}
+    maybe, never = ([r.doc_id for r in part.collect()] for part in parted(
+        rows, spark.createDataFrame([(i,) for i in [*wanted, None]], "doc_id bigint")))
+    assert wanted <= set(maybe) and len(maybe) < 20_000 / 5
+    assert sorted(maybe + [i for i in never if i is not None]) == [*range(-10_000, 10_000)] and never.count(None) == 1
+    nothing, everything = parted(rows, spark.createDataFrame([], "doc_id bigint"))
+    assert nothing.isEmpty() and everything.count() == 20_001
+
+
+def _moved_texts(monkeypatch, module, run):
+    """The number of documents that ``module`` joins with what it found in them."""
+    moved = []
+
+    def counted(rows, wanted, key="doc_id"):
+        parts = parted(rows, wanted, key)
+        if "text" in rows.columns:
+            moved.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(module, "parted", counted)
+    run()
+    return moved
+
+
+def test_texts_without_near_copies_do_not_move(docs, prose, monkeypatch):
+    unlike = [(i, prose(i, 40)) for i in range(10, 400)]
+    near = prose(1, 40)
+    rows = docs([(0, near), (1, near + " more"), *unlike])
+    for module, run in ((lines, lambda: lines.without_repeated_lines(rows).count()),):
+        moved = _moved_texts(monkeypatch, module, run)
+        assert moved and max(moved) < 100
+
+
+def test_only_the_repeated_lines_stay_stored(spark, docs, prose, tmp_path):
+    made = []
+    with record_locations(made):
+        got = lines.without_repeated_lines(docs([(1, prose(1, 9)), (2, prose(1, 9) + "\n" + prose(2, 9))])).collect()
+    assert {r.doc_id: r.text for r in got} == {1: prose(1, 9), 2: prose(2, 9)}
+    left = [p for p in made if os.path.exists(p.removeprefix("file:"))]
+    assert len(made) > 1 and [p.rsplit("/", 2)[1] for p in left] == ["gone"]
