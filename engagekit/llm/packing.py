@@ -60,6 +60,34 @@ _ODD = re.compile(rf"[^\x00-{{}}~\x7f{_LETTERS}]")
 _PART = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:[sStTmMdD]|[rRvV][eE]|[lL][lL])|[^ \t-\r0-9{_LETTERS}]+")
 _ODD_WORD_OR_PART = re.compile(
     rf"(?<![^ \t-\r])[\x00-\x08\x0e-\x1f!-{{}}~\x7f{_LETTERS}]*+[^ \t-\r]+|{_PART.pattern}")
+_BLANK, _LETTER, _DIGIT, _SIGN = range(4)
+_KINDS = np.array([_BLANK if c in " \t\n\v\f\r" else _DIGIT if c in "0123456789" else _LETTER if re.match(f"[{_LETTERS}]", c)
+                   else _SIGN for c in map(chr, range(256))], dtype=np.uint8)
+
+
+def _parts(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """What ``_PART`` finds in texts without an ``_ODD`` character, as lower-case Latin-1, and the number of parts of each.
+
+    All texts are cut at once, where the kind of character changes.
+    """
+    data = np.frombuffer("\n".join([*texts, "\n"]).lower().encode("latin-1"), np.uint8)  # two more characters at least
+    kinds = _KINDS[data]
+    begins = kinds == _DIGIT
+    begins[0] = True
+    begins[1:] |= kinds[1:] != kinds[:-1]
+    # an apostrophe that starts a part takes s, t, m, d, re, ve or ll with it
+    marks = np.flatnonzero(begins & (data == ord("'")))
+    after, then = data[marks + 1], data[marks + 2]
+    two = np.isin(after, np.frombuffer(b"stmd", np.uint8))
+    three = np.isin(after, np.frombuffer(b"rv", np.uint8)) & (then == ord("e")) | (after == ord("l")) & (then == ord("l"))
+    begins[marks[two | three] + 1] = False
+    begins[marks[two] + 2] = True
+    begins[marks[three] + 3] = True
+    filled = kinds != _BLANK
+    bounds = np.append(np.flatnonzero(begins[filled]), np.count_nonzero(filled)).astype(np.int32)
+    found = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data[filled])])
+    ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+    return found, np.diff(np.searchsorted(np.flatnonzero(begins & filled), ends), prepend=0)
 
 
 def _splits_words(tokenizer: Tokenizer) -> bool:
@@ -101,11 +129,22 @@ class WordTokenizer:
         self.sizes, self.uses = self.sizes[kept], self.uses[kept]
         self.numbers = _Numbers(compress(self.numbers, kept))
 
-    def _pieces(self, text: str) -> list[str]:
-        if self.closing is None:
-            return _WORD.findall(text)
+    def _number(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pieces of the texts in order, and how many pieces each text has."""
+        odd = np.array([self.closing is None or not t or _ODD.search(t) is not None for t in texts], dtype=bool)
         # upper case makes no difference to the tokenizer, but more pieces
-        return _ODD_WORD_OR_PART.findall(text) if _ODD.search(text) else _PART.findall(text.lower())
+        parts, sizes = _parts([t for t, o in zip(texts, odd) if not o])
+        parts = parts.dictionary_encode()  # so that each part is looked up once
+        known = np.fromiter((self.numbers[p.decode("latin-1")] for p in parts.dictionary.to_pylist()), np.int64)
+        find = _WORD.findall if self.closing is None else _ODD_WORD_OR_PART.findall
+        split = [find(t) if t else [] for t, o in zip(texts, odd) if o]
+        counts = np.zeros(len(texts), dtype=np.int64)
+        counts[~odd], counts[odd] = sizes, [len(ws) for ws in split]
+        order = np.empty(counts.sum(), dtype=np.int64)
+        of_odd = np.repeat(odd, counts)
+        order[~of_odd] = known[parts.indices.to_numpy()]
+        order[of_odd] = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        return order, counts
 
     def _is_part(self, piece: str) -> bool:
         return self.closing is not None and not _ODD.search(piece)
@@ -128,9 +167,8 @@ class WordTokenizer:
         """All ids of the texts, each followed by ``end_id``, and the number of ids of each."""
         if len(self.numbers) > _KNOWN_PIECES:
             self._forget_rare()
-        split = [self._pieces(t) if t else [] for t in texts]
-        until = np.cumsum([len(ws) for ws in split], dtype=np.int64)
-        order = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        order, counts = self._number(texts)
+        until = np.cumsum(counts)
         self._learn()
         self.uses += np.bincount(order, minlength=len(self.uses))
         # an end mark after each text is one more "piece", numbered after the known ones
@@ -140,7 +178,7 @@ class WordTokenizer:
         ends = np.cumsum(each)
         starts = (np.cumsum(sizes) - sizes)[order]
         ids = pool[np.repeat(starts - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.diff(ends[until + np.arange(len(split))], prepend=0)
+        return ids, np.diff(ends[until + np.arange(len(texts))], prepend=0)
 
 
 @cache

@@ -1,6 +1,7 @@
 """Quality rules, mixing, packing, sharding, licences and surrogates on small made-up tables."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -78,6 +79,32 @@ def test_tokenizer_remembers_parts_of_words():
         assert ids.tolist() == [i for t in made_up for i in [*plain.encode(t or "", add_special_tokens=False).ids, 2]]
 
 
+def test_a_part_that_repeats_is_looked_up_once():
+    class Counted(packing._Numbers):
+        looked_up = 0
+
+        def __getitem__(self, piece):
+            Counted.looked_up += 1
+            return super().__getitem__(piece)
+
+    tokenizer = packing.WordTokenizer(packing.default_tokenizer())
+    tokenizer.numbers = Counted()
+    ids, _ = tokenizer.encode(["Été, haus's " * 500, "haus"], 2)
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    assert ids.tolist() == plain.encode("Été, haus's " * 500).ids + [2] + plain.encode("haus").ids + [2]
+    assert Counted.looked_up == 4
+
+
+def test_parts_of_texts_cut_at_once_are_those_of_each_text():
+    draw = random.Random(5)
+    pieces = ["'", "''", "'s", "'RE", "'ve", "'l", "'ll", "r", "e", "É", "ß", "×", "7", "42", ".", "\x1c", " ", "\n", "\t", "\x00"]
+    made_up = ["".join(draw.choices(pieces, k=draw.randint(1, 30))) for _ in range(3000)]
+    parts, sizes = packing._parts(made_up)
+    want = [packing._PART.findall(t.lower()) for t in made_up]
+    assert sizes.tolist() == [len(w) for w in want]
+    assert [p.decode("latin-1") for p in parts.to_pylist()] == [p for w in want for p in w]
+
+
 def test_sequences_are_cut_in_one_python_process_per_task(spark):
     placed = spark.createDataFrame([(1, 0, [5, 6, 7]), (2, 3, [8, 9, 2])], "doc_id bigint, place bigint, ids array<int>")
     found = packing.sequences(placed, length=4)
