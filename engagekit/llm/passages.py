@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm import shingles
-from engagekit.llm.text import read
+from engagekit.llm.text import parted, read
 from engagekit.operators.iterative import connected_components
 from engagekit.session import fresh_location
 from engagekit.sources.store import materialize
@@ -142,7 +142,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pd.DataFrame({"paragraph": keys, "tokens": sets})
 
     parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words", "paragraph")).alias("parts"))
-    return _texts(docs).where(F.col("text").isNotNull()).join(parts, "doc_id").select("text", "parts").mapInPandas(
+    return parted(_texts(docs).where(F.col("text").isNotNull()), wanted)[0].join(parts, "doc_id").select("text", "parts").mapInPandas(
         read_sets, "paragraph bigint, tokens array<bigint>").dropDuplicates(["paragraph"])
 
 

@@ -223,7 +223,8 @@ def test_texts_without_near_copies_do_not_move(docs, prose, monkeypatch):
     unlike = [(i, prose(i, 40)) for i in range(10, 400)]
     near = prose(1, 40)
     rows = docs([(0, near), (1, near + " more"), *unlike])
-    for module, run in ((lines, lambda: lines.without_repeated_lines(rows).count()),):
+    for module, run in ((lines, lambda: lines.without_repeated_lines(rows).count()),
+                        (passages, lambda: passages.repeated_passages(rows).count())):
         moved = _moved_texts(monkeypatch, module, run)
         assert moved and max(moved) < 100
 
