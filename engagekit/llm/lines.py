@@ -39,24 +39,45 @@ RARITY_BUCKETS = 1 << 16
 SIGNATURE = [f"bits{i}" for i in range(4)]  # 64 bits each
 
 
-def word_frequencies(docs: DataFrame) -> np.ndarray:
-    """About the binary logarithm of how often the words of each hash bucket occur in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines_of(found: shingles.Words, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each line with a word: its text's number, its number there, its hash and its number of words."""
+    lines, firsts, n_words = np.unique(found.lines, return_index=True, return_counts=True)
+    until = np.cumsum([t.count(b"\n") + 1 for t in texts])
+    doc = np.searchsorted(until, lines, side="right")
+    keys = shingles.sequence_hashes(found.hashes, firsts, n_words).view(np.int64)
+    return doc, (lines - np.concatenate([[0], until])[doc]).astype(np.int32), keys, n_words
+
+
+def _places(docs: DataFrame, min_words: int, path: str) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, line, key) of lines with ``min_words`` words, stored at ``path``, and how common the words of all texts are.
+
+    The second is about the binary logarithm of how often the words of each
+    hash bucket occur. Both come from one reading of the texts.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "line", "key", "n"]
         counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in batches:
-            for _, texts in shingles.blocks(batch.column("text").to_pylist()):
+            for start, texts in shingles.blocks(batch.column("text").to_pylist()):
                 found = shingles.find_words(b"\n".join(texts))
                 counts += np.bincount((found.hashes % np.uint64(RARITY_BUCKETS)).astype(np.int64),
                                       minlength=RARITY_BUCKETS)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["bucket", "n"])
-
+                doc, line, keys, n_words = _lines_of(found, texts)
+                kept = n_words >= min_words
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array(start + doc[kept])), pa.array(line[kept]), pa.array(keys[kept]),
+                    pa.nulls(np.count_nonzero(kept), pa.int64())], names=names)
+        seen = np.flatnonzero(counts)  # the buckets follow the lines, as rows with a count
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(seen.astype(np.int32)),
+                                          pa.nulls(len(seen), pa.int64()), pa.array(counts[seen])], names=names)
+
+    found = materialize(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        find, "doc_id bigint, line int, key bigint, n bigint"), path)
     # one row per bucket at most, so the table has a fixed size
-    rows = (docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket bigint, n bigint")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    rows = found.where("n IS NOT NULL").groupBy(F.col("line").alias("bucket")).agg(F.sum("n").alias("n")).toPandas()
     logs = np.zeros(RARITY_BUCKETS)
     logs[rows["bucket"].to_numpy(dtype=np.int64)] = np.log2(rows["n"].to_numpy(dtype=float) + 1)
-    return logs
+    return found.where("doc_id IS NOT NULL").select("doc_id", "line", "key"), logs
 
 
 def _ordered_sets(found: shingles.Words, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,19 +130,15 @@ def _mark_lines(docs: DataFrame, frequencies: np.ndarray, min_words: int) -> Dat
                 if not len(found.lines):
                     continue
                 tokens, of = _ordered_sets(found, shared.value)
-                lines, firsts, n_words = np.unique(found.lines, return_index=True, return_counts=True)
+                doc, line, keys, n_words = _lines_of(found, texts)
                 sizes = np.unique(of, return_counts=True)[1]
-                keys = shingles.sequence_hashes(found.hashes, firsts, n_words)
-                until = np.cumsum([t.count(b"\n") + 1 for t in texts])
-                doc = np.searchsorted(until, lines, side="right")
-                line_no = lines - np.concatenate([[0], until])[doc]
                 kept = n_words >= min_words
                 prefix = sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1
                 begin = np.cumsum(sizes) - sizes
                 taken = (np.arange(len(tokens)) - np.repeat(begin, sizes)) < np.repeat(np.where(kept, prefix, 0), sizes)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[start + doc][kept]), pa.array(line_no[kept].astype(np.int32)),
-                    pa.array(keys[kept].view(np.int64)), pa.array(sizes[kept].astype(np.int32)),
+                    pa.array(ids[start + doc][kept]), pa.array(line[kept]),
+                    pa.array(keys[kept]), pa.array(sizes[kept].astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix[kept])]).astype(np.int32)),
                                              pa.array(tokens[taken].view(np.int64))),
                     *[pa.array(bits[kept]) for bits in _signatures(tokens, begin)]],
@@ -199,13 +216,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     their lines keep or lose their places together.
     """
     where = fresh_location(docs.sparkSession, "lines")
-    marked = materialize(_mark_lines(docs, word_frequencies(docs), min_words), f"{where}/marked")
-    firsts = materialize(marked.groupBy("key").agg(
+    places, frequencies = _places(docs, min_words, f"{where}/places")
+    firsts = materialize(_mark_lines(docs, frequencies, min_words).groupBy("key").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.first("prefix").alias("prefix"),
         *[F.min(c).alias(c) for c in ("size", *SIGNATURE)]), f"{where}/firsts")
-    places = materialize(marked.select("doc_id", "line", "key"), f"{where}/places")
-    remove_folder(docs.sparkSession, f"{where}/marked")  # ``firsts`` has the shingles of all different lines
     lines = _shared_shingles(firsts, where)
+    firsts = materialize(firsts.select("key", "first"), f"{where}/first_places")
+    remove_folder(docs.sparkSession, f"{where}/firsts")  # its shingles aren't needed any more
     earliest = lines.groupBy("token").agg(F.min(F.struct("first", "key", "size", "place", *SIGNATURE)).alias("of")).select(
         "token", "of.*")
     settled = _matched(docs, _candidates(lines, materialize(earliest, f"{where}/earliest")), firsts, f"{where}/settled")
